@@ -24,7 +24,7 @@ def parse_judgment_date(date: Column) -> Column:
     day = F.coalesce(F.nullif(grp(3), F.lit("")), F.nullif(grp(5), F.lit("")),
                      F.nullif(grp(7), F.lit(""))).cast("int")
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    parsed = F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(iso, "yyyy-MM-dd")
     # try_to_date accepts only real calendar dates; round-trip to be sure
     # that no lenient correction took place.
     return F.when(ok & (F.date_format(parsed, "yyyy-MM-dd") == iso), parsed)
@@ -33,4 +33,4 @@ def parse_judgment_date(date: Column) -> Column:
 def crawl_date(source_file: Column) -> Column:
     """The crawl batch date of the dt=YYYY-MM-DD segment of a file path."""
     return F.try_to_date(F.nullif(F.regexp_extract(source_file, CRAWL_DATE_RE, 1), F.lit("")),
-                         F.lit("yyyy-MM-dd"))
+                         "yyyy-MM-dd")

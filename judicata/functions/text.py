@@ -91,3 +91,49 @@ def after_first(col: Column, word: str) -> Column:
 def first_true_index(flags: Column) -> Column:
     """1-based position of the first true element of a boolean array, 0 if none."""
     return F.array_position(flags, True)
+
+
+def explode_rows(df, array_col, alias: str, *keep, pos: str | None = None):
+    """One row per element of ``array_col``, keeping the ``keep`` columns.
+
+    Uses the outer generator and drops the NULL row of an empty array above
+    the generator.  A plain explode would make the optimizer infer a
+    ``size(array) > 0`` filter and push it below the projections that build
+    the array, computing the whole array expression a second time there.
+    """
+    arr = F.col(array_col) if isinstance(array_col, str) else array_col
+    if pos:
+        out = df.select(*keep, F.posexplode_outer(arr).alias(pos, alias)).where(F.col(pos).isNotNull())
+        return out.withColumn(pos, F.col(pos).cast("int"))
+    marked = F.transform(arr, lambda x: F.struct(F.lit(True).alias("__present"), x.alias("v")))
+    return (df.select(*keep, F.explode_outer(marked).alias("__e"))
+            .where(F.col("__e.__present").isNotNull())
+            .select(*keep, F.col("__e.v").alias(alias)))
+
+
+def where_once(df, cond):
+    """``df.where(cond)`` with ``cond`` evaluated once, above the projections.
+
+    A plain filter on a computed column is pushed below the projection that
+    computes it, so the optimizer substitutes the whole expression into the
+    filter and evaluates it twice.  Expressing the filter as a generator of
+    zero or one row keeps it where it is.
+    """
+    cols = df.columns
+    one = F.when(cond, F.array(F.lit(True)))
+    return (df.select(*cols, F.explode_outer(one).alias("__keep"))
+            .where(F.col("__keep").isNotNull()).select(*cols))
+
+
+def fence(df):
+    """Re-emit ``df``'s columns through a one-row generator.
+
+    Filters written later, and the not-null filters the optimizer infers
+    from joins, cannot be pushed below a generator's own output.  Ending an
+    expensive per-document projection with a fence keeps the optimizer from
+    substituting the projection into such filters, which would evaluate the
+    whole text pipeline again.
+    """
+    cols = df.columns
+    row = F.array(F.struct(*[F.col(c) for c in cols]))
+    return df.select(F.explode_outer(row).alias("__row")).select(*[F.col("__row." + c).alias(c) for c in cols])

@@ -51,7 +51,7 @@ def with_preamble(docs: DataFrame) -> DataFrame:
 def split_sentences(judgments: DataFrame) -> DataFrame:
     """One row per sentence, numbered from 0."""
     docs = with_sentences(judgments)
-    return docs.select(*KEY, "doc_id", F.posexplode("sentences").alias("sentence_no", "sentence")) \
+    return docs.select(*KEY, "doc_id", F.posexplode_outer("sentences").alias("sentence_no", "sentence")).where(F.col("sentence").isNotNull()) \
         .withColumn("sentence_no", F.col("sentence_no").cast("int"))
 
 
@@ -68,5 +68,5 @@ def select_preamble(judgments: DataFrame) -> DataFrame:
     """One row per preamble sentence, with whether the document has an anchor."""
     docs = with_preamble(with_sentences(judgments))
     return docs.select(*KEY, "doc_id", F.col("anchor_no").isNotNull().alias("has_anchor"),
-                       F.posexplode("preamble").alias("sentence_no", "sentence")) \
+                       F.posexplode_outer("preamble").alias("sentence_no", "sentence")).where(F.col("sentence").isNotNull()) \
         .select(*KEY, "doc_id", F.col("sentence_no").cast("int"), "sentence", "has_anchor")

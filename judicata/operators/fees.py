@@ -136,7 +136,7 @@ def fee_frame(judgments: DataFrame) -> DataFrame:
     Lines without a fee sentence are dropped; the burden-text length test is
     left to the caller (``court_fee_rows``).
     """
-    docs = find_fee_sentence(D.with_sentences(judgments)).where(F.col("fee_sentence").isNotNull())
+    docs = T.where_once(find_fee_sentence(D.with_sentences(judgments)), F.col("fee_sentence").isNotNull())
     fee, found = acceptance_fee(F.col("fee_sentence"))
     docs = docs.select(*KEY, "doc_id", "fee_sentence_no", "fee_sentence",
                        fee.alias("acceptance_fee"), found.alias("fee_found"))
@@ -146,12 +146,12 @@ def fee_frame(judgments: DataFrame) -> DataFrame:
     cost, payer = split_cost_payer(F.col("trimmed"))
     docs = docs.withColumn("cost_text", cost).withColumn("payer_base", payer)
     rule, amount = resolve_payer(F.col("acceptance_fee"), F.col("cost_text"), F.col("payer_base"))
-    return docs.withColumn("amount_rule", rule).withColumn("implied_amount", amount)
+    return T.fence(docs.withColumn("amount_rule", rule).withColumn("implied_amount", amount))
 
 
 def court_fee_rows(judgments: DataFrame) -> DataFrame:
     """Fee rows whose burden text is longer than 2 characters, all columns."""
-    docs = fee_frame(judgments).where(F.length("burden_text") > R.MIN_BURDEN_CHARS_EXCLUSIVE)
+    docs = T.where_once(fee_frame(judgments), F.length("burden_text") > R.MIN_BURDEN_CHARS_EXCLUSIVE)
     payer = F.when(F.col("implied_amount").isNotNull(),
                    F.concat(F.col("payer_base"), F.col("implied_amount").cast("string"), F.lit("元"))) \
         .otherwise(F.col("payer_base"))

@@ -192,18 +192,18 @@ def party_frame(judgments: DataFrame) -> DataFrame:
     """Per line: sentences, preamble, mentions and the cause phrase."""
     docs = D.with_preamble(D.with_sentences(judgments))
     docs = with_party_mentions(docs)
-    return with_cause_phrase(docs)
+    return T.fence(with_cause_phrase(docs))
 
 
 def mention_rows(frame: DataFrame) -> DataFrame:
     """One row per preamble sentence holding a role word."""
-    return (frame.select(*KEY, "doc_id", F.explode("mentions").alias("m"))
+    return (frame.select(*KEY, "doc_id", F.explode_outer("mentions").alias("m")).where(F.col("m").isNotNull())
             .select(*KEY, "doc_id", "m.*"))
 
 
-def case_parties(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame,
-                 companies: DataFrame) -> DataFrame:
-    """Typed parties and matched cause, one row per kept judgment line."""
+def case_party_rows(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame,
+                    companies: DataFrame) -> DataFrame:
+    """``case_parties`` plus ``cause_level``, the taxonomy level of the cause."""
     frame = party_frame(judgments)
     eligible = F.col("n_sentences") >= R.MIN_SENTENCES_FOR_PARTIES
     kept = F.filter(F.col("mentions"), lambda x: x["keep"])
@@ -222,4 +222,10 @@ def case_parties(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame,
     parties = F.transform(F.array_sort(F.col("plist")), lambda x: F.struct(
         x["role"].alias("role"), x["name"].alias("name"), x["party_type"].alias("party_type")))
     with_cause = match_cause(grouped, taxonomy)
-    return with_cause.select(*KEY, "doc_id", "cause", parties.alias("parties"))
+    return with_cause.select(*KEY, "doc_id", "cause", "cause_level", parties.alias("parties"))
+
+
+def case_parties(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame,
+                 companies: DataFrame) -> DataFrame:
+    """Typed parties and matched cause, one row per kept judgment line."""
+    return case_party_rows(judgments, taxonomy, surnames, companies).drop("cause_level")

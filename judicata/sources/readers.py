@@ -110,7 +110,7 @@ def read_cause_taxonomy(cause_lines: DataFrame) -> DataFrame:
     gives the levels it has, empty names are skipped.
     """
     fields = F.split(F.col("line"), "\\|", -1)
-    levels = cause_lines.select(F.posexplode(F.slice(fields, 3, TAXONOMY_LEVELS)).alias("pos", "cause"))
+    levels = cause_lines.select(F.posexplode_outer(F.slice(fields, 3, TAXONOMY_LEVELS)).alias("pos", "cause")).where(F.col("cause").isNotNull())
     return (levels.where(F.col("cause") != "")
             .select((F.col("pos") + 1).cast("int").alias("level"), "cause")
             .distinct())
@@ -146,7 +146,7 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> D
     lines = F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n", -1)
     relative = F.regexp_extract(F.url_decode(F.col("path")), "^(?:file:)?/*" + _strip_slashes(root) + "/(.*)$", 1)
     return files.select(relative.alias("source_file"),
-                        F.posexplode(lines).alias("pos", "line")).select(
+                        F.posexplode_outer(lines).alias("pos", "line")).where(F.col("line").isNotNull()).select(
         "source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
