@@ -10,6 +10,7 @@ from judicata.functions.dates import parse_judgment_date
 from judicata.operators import graph as G
 from judicata.operators import lawyers as L
 from judicata.operators import officers as O
+from judicata.operators import sequences as Q
 from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
 
@@ -171,31 +172,13 @@ def co_counsel_firm_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def firm_case_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each firm's cases in date order with the days since its previous case.
-
-    The order is computed in two levels so a firm with a large share of all
-    cases is never one window partition: per (firm, date) the documents are
-    numbered by doc_id, and a per-firm window over the (bounded) list of its
-    dates supplies each date's offset and the last document before it.
-    """
+    """Each firm's cases in judgment-date order with the days since its previous case."""
     inp = Inputs(spark, base_dir)
-    dated = inp.metadata_upsert.select("doc_id", parse_judgment_date(F.col("date")).alias("d")) \
-        .where(F.col("d").isNotNull())
+    dated = inp.metadata_upsert.select("doc_id", parse_judgment_date(F.col("date")).alias("judgment_date")) \
+        .where(F.col("judgment_date").isNotNull())
     rows = _firm_rows(inp).select("firm", "doc_id").distinct().join(dated, "doc_id")
-    per_day = rows.groupBy("firm", "d").agg(F.count(F.lit(1)).alias("cnt"), F.max("doc_id").alias("last_doc"))
-    wf = Window.partitionBy("firm").orderBy("d")
-    per_day = (per_day.withColumn("offset", F.coalesce(F.sum("cnt").over(wf.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("prev_day", F.lag("d").over(wf))
-               .withColumn("prev_last_doc", F.lag("last_doc").over(wf)))
-    wd = Window.partitionBy("firm", "d").orderBy("doc_id")
-    ranked = rows.withColumn("rn", F.row_number().over(wd)).withColumn("lag_doc", F.lag("doc_id").over(wd))
-    out = ranked.join(per_day.select("firm", "d", "offset", "prev_day", "prev_last_doc"), ["firm", "d"])
-    first_of_day = F.col("rn") == 1
-    return out.select(
-        "firm", "doc_id", F.col("d").alias("judgment_date"),
-        (F.col("offset") + F.col("rn")).cast("int").alias("seq"),
-        F.when(first_of_day, F.col("prev_last_doc")).otherwise(F.col("lag_doc")).alias("prev_doc_id"),
-        F.when(first_of_day, F.datediff("d", "prev_day")).otherwise(F.lit(0)).cast("int").alias("gap_days"))
+    return Q.dated_sequence(rows, "firm", "doc_id", "judgment_date").select(
+        "firm", "doc_id", "judgment_date", "seq", "prev_doc_id", "gap_days")
 
 
 def firm_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
