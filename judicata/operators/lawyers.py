@@ -157,7 +157,9 @@ def lawyer_frame(judgments: DataFrame, with_panel: bool = False) -> DataFrame:
     docs = D.with_preamble(D.with_sentences(judgments))
     if with_panel:
         docs = O.with_officers(docs)
-    return T.fence(with_counsel_lists(with_counsel(docs)))
+    docs = with_counsel_lists(with_counsel(docs))
+    cols = [*KEY, "doc_id", "anchor_no", "sides", "counsel", "lawyers", "counsel_lists"]
+    return T.fence(docs.select(*cols, *(["panel"] if with_panel else [])))
 
 
 def assign_sides(judgments: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ def normalize_law_firms(judgments: DataFrame) -> DataFrame:
 def extract_lawyer_names(judgments: DataFrame) -> DataFrame:
     """Every lawyer name found, before deduplication, in mention order."""
     docs = D.with_preamble(D.with_sentences(judgments))
-    docs = T.fence(with_counsel(docs))
+    docs = T.fence(with_counsel(docs).select(*KEY, "doc_id", "counsel"))
     valid = F.filter(F.col("counsel"), lambda x: x["firm"].isNotNull())
     per_token = F.flatten(F.transform(valid, lambda x: F.transform(
         F.reverse(F.slice(x["tokens"], 1, F.size(x["tokens"]) - 1)),

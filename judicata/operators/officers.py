@@ -82,7 +82,8 @@ def with_officers(docs: DataFrame) -> DataFrame:
 
 
 def officer_frame(judgments: DataFrame) -> DataFrame:
-    return T.fence(with_officers(D.with_sentences(judgments)))
+    docs = with_officers(D.with_sentences(judgments))
+    return T.fence(docs.select(*KEY, "doc_id", "anchor_no", "officers", "panel"))
 
 
 def extract_court_officers(judgments: DataFrame) -> DataFrame:

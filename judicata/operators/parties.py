@@ -6,9 +6,10 @@ shuffle).  Typing a party needs the company and surname dictionaries; the
 candidate parties are exploded into small rows, typed with broadcast hash
 joins against the (fixed-size, size-checked) dictionaries and gathered back
 per line with one shuffle of those small rows.  Cause matching has no
-equi-join key (it is two-way containment), so it runs on the distinct
-phrases only: a broadcast nested-loop join against the taxonomy, a top-1
-per phrase, then an equi-join back on the phrase.
+equi-join key (it is two-way containment): each line's phrase row is
+tested against the broadcast taxonomy in a nested-loop left join and the
+best candidate is picked in the same regroup, so the text pipeline runs
+once and only small rows are shuffled.
 """
 
 from __future__ import annotations
@@ -134,29 +135,41 @@ def with_cause_phrase(docs: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- P6 --
 
-def best_cause_per_phrase(phrases: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """(phrase, cause, cause_level) for distinct phrases with a taxonomy match.
+def with_cause_candidates(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Left-join rows holding a ``phrase`` to every taxonomy name it contains or
+    that contains it (adds ``cand_level``, ``cand_cause``).
 
-    Candidates contain the phrase or are contained in it.  The deepest level
-    wins, then an exact match, the longest name and the smallest name.
+    The taxonomy is a fixed-size dictionary, broadcast after a size check, and
+    the containment test runs as a broadcast nested-loop join on the streamed
+    rows; rows with a NULL phrase keep exactly one row with no candidate.
     """
-    tax = broadcast_bounded(taxonomy.select("level", "cause"), MAX_BROADCAST_DICTIONARY_ROWS)
-    distinct = phrases.where(F.col("phrase").isNotNull() & (F.col("phrase") != "")).select("phrase").distinct()
-    cond = F.contains(tax["cause"], distinct["phrase"]) | F.contains(distinct["phrase"], tax["cause"])
-    cands = distinct.join(tax, cond, "inner")
-    rank = F.struct((-F.col("level")).alias("neg_level"),
-                    (F.col("cause") != F.col("phrase")).alias("not_exact"),
-                    (-F.length("cause")).alias("neg_len"), F.col("cause").alias("cause"),
-                    F.col("level").alias("level"))
-    return (cands.groupBy("phrase").agg(F.min(rank).alias("best"))
-            .select("phrase", F.col("best.cause").alias("cause"),
-                    F.col("best.level").cast("int").alias("cause_level")))
+    tax = broadcast_bounded(taxonomy.select(F.col("level").alias("cand_level"), F.col("cause").alias("cand_cause")),
+                            MAX_BROADCAST_DICTIONARY_ROWS)
+    phrase = rows["phrase"]
+    cond = phrase.isNotNull() & (F.contains(tax["cand_cause"], phrase) | F.contains(phrase, tax["cand_cause"]))
+    return rows.join(tax, cond, "left")
+
+
+def best_cause() -> Column:
+    """Aggregate picking the best candidate: deepest level, then an exact
+    match, then the longest name, then the smallest name."""
+    rank = F.struct((-F.col("cand_level")).alias("neg_level"),
+                    (F.col("cand_cause") != F.col("phrase")).alias("not_exact"),
+                    (-F.length("cand_cause")).alias("neg_len"), F.col("cand_cause").alias("cause"),
+                    F.col("cand_level").alias("level"))
+    return F.min(F.when(F.col("cand_cause").isNotNull(), rank))
 
 
 def match_cause(phrases: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Left-join each row's ``phrase`` to its best taxonomy cause."""
-    best = best_cause_per_phrase(phrases, taxonomy)
-    return phrases.join(best, "phrase", "left")
+    """Add ``cause`` and ``cause_level`` to each row holding a ``phrase``.
+
+    One output row per input row; the rows are grouped back on all their
+    own columns after the candidate join.
+    """
+    cols = phrases.columns
+    cands = with_cause_candidates(phrases, taxonomy)
+    return (cands.groupBy(*cols).agg(best_cause().alias("best"))
+            .select(*cols, F.col("best.cause").alias("cause"), F.col("best.level").cast("int").alias("cause_level")))
 
 
 # -------------------------------------------------------------------- P4 --
@@ -192,7 +205,8 @@ def party_frame(judgments: DataFrame) -> DataFrame:
     """Per line: sentences, preamble, mentions and the cause phrase."""
     docs = D.with_preamble(D.with_sentences(judgments))
     docs = with_party_mentions(docs)
-    return T.fence(with_cause_phrase(docs))
+    docs = with_cause_phrase(docs)
+    return T.fence(docs.select(*KEY, "doc_id", "n_sentences", "anchor_no", "mentions", "phrase"))
 
 
 def mention_rows(frame: DataFrame) -> DataFrame:
@@ -201,28 +215,61 @@ def mention_rows(frame: DataFrame) -> DataFrame:
             .select(*KEY, "doc_id", "m.*"))
 
 
-def case_party_rows(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame,
-                    companies: DataFrame) -> DataFrame:
-    """``case_parties`` plus ``cause_level``, the taxonomy level of the cause."""
-    frame = party_frame(judgments)
+PARTY_CANDIDATES_TYPE = "array<struct<sentence_no:int,role:string,name:string>>"
+
+
+def line_entries(frame: DataFrame, extra: dict | None = None) -> DataFrame:
+    """Explode each line into its party candidates plus one line row.
+
+    Party rows carry sentence_no, role and name; the line row carries the
+    cause phrase and the ``extra`` per-line columns.  Everything for one line
+    then travels through the dictionary joins and a single regroup, so the
+    text pipeline above runs once.
+    """
+    extra = extra or {}
     eligible = F.col("n_sentences") >= R.MIN_SENTENCES_FOR_PARTIES
     kept = F.filter(F.col("mentions"), lambda x: x["keep"])
-    small = frame.select(
-        *KEY, "doc_id",
-        F.when(eligible, F.col("phrase")).alias("phrase"),
-        F.when(eligible, F.transform(kept, lambda x: F.struct(
-            x["sentence_no"].alias("sentence_no"), x["role"].alias("role"), x["name"].alias("name"))))
-        .otherwise(F.array().cast("array<struct<sentence_no:int,role:string,name:string>>"))
-        .alias("cands"))
-    rows = small.select(*KEY, "doc_id", "phrase", F.explode_outer("cands").alias("p")) \
-        .select(*KEY, "doc_id", "phrase", "p.sentence_no", "p.role", "p.name")
-    typed = classify_party_rows(rows, surnames, companies)
+    cands = F.when(eligible, F.transform(kept, lambda x: F.struct(
+        x["sentence_no"].alias("sentence_no"), x["role"].alias("role"), x["name"].alias("name")))) \
+        .otherwise(F.array().cast(PARTY_CANDIDATES_TYPE))
+    phrase = F.when(eligible, F.col("phrase"))
+    small = frame.select(*KEY, "doc_id", cands.alias("cands"), phrase.alias("line_phrase"),
+                         *[c.alias(n) for n, c in extra.items()])
+    extra_types = {f.name: f.dataType.simpleString() for f in small.schema.fields if f.name in extra}
+
+    def null_extra():
+        return [F.lit(None).cast(t).alias(n) for n, t in extra_types.items()]
+
+    party_rows = F.transform("cands", lambda p: F.struct(
+        p["sentence_no"].alias("sentence_no"), p["role"].alias("role"), p["name"].alias("name"),
+        F.lit(None).cast("string").alias("phrase"), *null_extra()))
+    line_row = F.array(F.struct(
+        F.lit(None).cast("int").alias("sentence_no"), F.lit(None).cast("string").alias("role"),
+        F.lit(None).cast("string").alias("name"), F.col("line_phrase").alias("phrase"),
+        *[F.col(n).alias(n) for n in extra_types]))
+    rows = T.explode_rows(small, F.concat(party_rows, line_row), "e", *KEY, "doc_id")
+    return rows.select(*KEY, "doc_id", "e.*")
+
+
+def gather_lines(typed: DataFrame, extra_cols=()) -> DataFrame:
+    """Group exploded line entries back into one row per line."""
     entry = F.when(F.col("name").isNotNull(), F.struct("sentence_no", "role", "name", "party_type"))
-    grouped = typed.groupBy(*KEY, "doc_id", "phrase").agg(F.collect_list(entry).alias("plist"))
+    aggs = [F.collect_list(entry).alias("plist"), best_cause().alias("best")]
+    aggs += [F.first(c, ignorenulls=True).alias(c) for c in extra_cols]
+    grouped = typed.groupBy(*KEY, "doc_id").agg(*aggs)
     parties = F.transform(F.array_sort(F.col("plist")), lambda x: F.struct(
         x["role"].alias("role"), x["name"].alias("name"), x["party_type"].alias("party_type")))
-    with_cause = match_cause(grouped, taxonomy)
-    return with_cause.select(*KEY, "doc_id", "cause", "cause_level", parties.alias("parties"))
+    return grouped.select(*KEY, "doc_id", F.col("best.cause").alias("cause"),
+                          F.col("best.level").cast("int").alias("cause_level"), parties.alias("parties"),
+                          *extra_cols)
+
+
+def case_party_rows(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame,
+                    companies: DataFrame) -> DataFrame:
+    """``case_parties`` plus ``cause_level``, the taxonomy level of the cause."""
+    rows = line_entries(party_frame(judgments))
+    typed = with_cause_candidates(classify_party_rows(rows, surnames, companies), taxonomy)
+    return gather_lines(typed)
 
 
 def case_parties(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame,

@@ -13,6 +13,8 @@ from judicata.operators import officers as O
 from judicata.operators import sequences as Q
 from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
+from judicata.session import fresh_path
+from judicata.sources import sinks as SK
 
 KEY = ["source_file", "line_no"]
 
@@ -58,8 +60,11 @@ def list_opposing_counsel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lawyer_judge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per lawyer per judgment line with firm, panel and counsel lists."""
-    return L.lawyer_judge(Inputs(spark, base_dir).judgments)
+    """One row per lawyer per judgment line with firm, panel and counsel lists,
+    also written as text lines doc_id|lawyer|firm|title-name,…|lawyer-firm,…|lawyer-firm,…"""
+    rows = L.lawyer_judge(Inputs(spark, base_dir).judgments)
+    SK.write_lines(rows.select(SK.lawyer_judge_line(rows).alias("line")), fresh_path(spark, "lawyer_judge_text"))
+    return rows
 
 
 # ------------------------------------------------------------ per document --

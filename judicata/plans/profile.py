@@ -1,8 +1,11 @@
 """One wide row per judgment: metadata, parties and cause, fees, lawyers, panel.
 
 All extractors run in one pass over each judgment line (one projection),
-so the corpus is scanned and split into sentences once.  Only small rows
-are shuffled: the party regroup, the cause lookup and the joins on doc_id.
+so the corpus is scanned and split into sentences once.  Each line is then
+exploded into its party candidates plus one row with the cause phrase and
+the other per-line results; dictionary and taxonomy joins run on those
+small rows, one regroup gathers them per line, and the metadata joins on
+doc_id.
 """
 
 from __future__ import annotations
@@ -45,33 +48,23 @@ def case_profile_frame(judgments: DataFrame, metadata_upsert: DataFrame, current
         F.col("acceptance_fee").alias("acceptance_fee"), F.col("burden_text").alias("burden_text"),
         F.col("cost_text").alias("cost_text"), payer_text.alias("payer_text"),
         rule.alias("amount_rule")))
-    eligible = F.col("n_sentences") >= R.MIN_SENTENCES_FOR_PARTIES
-    kept = F.filter(F.col("mentions"), lambda x: x["keep"])
-    small = docs.select(
-        *KEY, "doc_id", F.when(eligible, F.col("phrase")).alias("phrase"),
-        F.when(eligible, F.transform(kept, lambda x: F.struct(
-            x["sentence_no"].alias("sentence_no"), x["role"].alias("role"), x["name"].alias("name"))))
-        .otherwise(F.array().cast("array<struct<sentence_no:int,role:string,name:string>>")).alias("cands"),
-        fees.alias("fees"),
-        F.transform("lawyers", lambda y: F.struct(y["lawyer"].alias("lawyer"), y["firm"].alias("firm"),
-                                                 y["side"].alias("side"))).alias("lawyers"),
-        "panel")
-    small = V.current_lines(T.fence(small), current_keys)
-    rows = small.select(*KEY, "doc_id", F.explode_outer("cands").alias("p")) \
-        .select(*KEY, "p.sentence_no", "p.role", "p.name")
-    typed = P.classify_party_rows(rows, surnames, companies)
-    entry = F.when(F.col("name").isNotNull(), F.struct("sentence_no", "role", "name", "party_type"))
-    grouped = typed.groupBy(*KEY).agg(F.collect_list(entry).alias("plist"))
-    parties = F.transform(F.array_sort(F.col("plist")), lambda x: F.struct(
-        x["role"].alias("role"), x["name"].alias("name"), x["party_type"].alias("party_type")))
-    docs2 = small.join(grouped, KEY)
-    docs2 = P.match_cause(docs2, taxonomy)
+    lawyers = F.transform("lawyers", lambda y: F.struct(
+        y["lawyer"].alias("lawyer"), y["firm"].alias("firm"), y["side"].alias("side")))
+    docs = T.fence(docs.select(*KEY, "doc_id", "n_sentences", "mentions", "phrase", fees.alias("fees"),
+                               lawyers.alias("lawyers_out"), "panel"))
+    rows = P.line_entries(docs, extra={"fees": F.col("fees"), "lawyers": F.col("lawyers_out"),
+                                       "panel": F.col("panel")})
+    rows = V.current_lines(rows, current_keys)
+    typed = P.with_cause_candidates(P.classify_party_rows(rows, surnames, companies), taxonomy)
+    lines = P.gather_lines(typed, extra_cols=("fees", "lawyers", "panel"))
     meta_cols = ["title", "court", "case_number", "year", "date", "trial_stage", "case_type", "doc_type"]
     meta = metadata_upsert.select("doc_id", *meta_cols)
-    return docs2.join(meta, "doc_id", "left").select(
-        "doc_id", *KEY, *meta_cols, "cause", "cause_level", parties.alias("parties"),
+    return lines.join(meta, "doc_id", "left").select(
+        "doc_id", *KEY, *meta_cols, "cause", "cause_level", "parties",
         "fees.claim_amount", "fees.acceptance_fee", "fees.burden_text", "fees.cost_text",
-        "fees.payer_text", "fees.amount_rule", "lawyers", "panel")
+        "fees.payer_text", "fees.amount_rule",
+        F.coalesce("lawyers", F.array().cast("array<struct<lawyer:string,firm:string,side:string>>")).alias("lawyers"),
+        F.coalesce("panel", F.array().cast(O.PANEL_TYPE)).alias("panel"))
 
 
 def case_profile(spark: SparkSession, base_dir: str) -> DataFrame:

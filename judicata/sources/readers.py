@@ -21,6 +21,14 @@ METADATA_FIELDS = ["doc_id", "title", "court", "type_name", "case_number", "year
 TAXONOMY_LEVELS = 4
 
 
+# ------------------------------------------------------------ validity --
+
+def filter_valid_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows carrying ``reject_reason`` into (kept, rejected)."""
+    return (df.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+            df.where(F.col("reject_reason").isNotNull()))
+
+
 # ------------------------------------------------------------- judgments --
 
 def parse_judgment_lines(lines: DataFrame) -> DataFrame:
@@ -143,7 +151,8 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> D
              .option("pathGlobFilter", pattern)
              .text(root, wholetext=True)
              .select("value", F.col("_metadata.file_path").alias("path")))
-    lines = F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n", -1)
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n", -1))
     relative = F.regexp_extract(F.url_decode(F.col("path")), "^(?:file:)?/*" + _strip_slashes(root) + "/(.*)$", 1)
     return files.select(relative.alias("source_file"),
                         F.posexplode_outer(lines).alias("pos", "line")).where(F.col("line").isNotNull()).select(

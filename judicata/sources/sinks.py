@@ -51,3 +51,13 @@ def write_word_counts(counts: DataFrame, path: str) -> None:
     """Write '(word,n)' text lines."""
     lines = counts.select(F.format_string("(%s,%d)", F.col("word"), F.col("n")).alias("line"))
     write_lines(lines, path)
+
+
+def lawyer_judge_line(df: DataFrame) -> Column:
+    """doc_id|lawyer|firm|title-name,…|lawyer-firm,…|lawyer-firm,… for a lawyer_judge row."""
+    def pairs(col, a, b):
+        return F.array_join(F.transform(col, lambda x: F.concat_ws("-", x[a], x[b])), ",")
+
+    return F.concat_ws("|", F.col("doc_id"), F.coalesce("lawyer", F.lit("")), F.coalesce("firm", F.lit("")),
+                       pairs("panel", "title", "name"), pairs("co_counsel", "lawyer", "firm"),
+                       pairs("opposing_counsel", "lawyer", "firm"))
