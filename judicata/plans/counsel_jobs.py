@@ -62,7 +62,7 @@ def list_opposing_counsel(spark: SparkSession, base_dir: str) -> DataFrame:
 def lawyer_judge(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per lawyer per judgment line with firm, panel and counsel lists,
     also written as text lines doc_id|lawyer|firm|title-name,…|lawyer-firm,…|lawyer-firm,…"""
-    rows = L.lawyer_judge(Inputs(spark, base_dir).judgments)
+    rows = SK.materialize(L.lawyer_judge(Inputs(spark, base_dir).judgments), fresh_path(spark, "lawyer_judge"))
     SK.write_lines(rows.select(SK.lawyer_judge_line(rows).alias("line")), fresh_path(spark, "lawyer_judge_text"))
     return rows
 

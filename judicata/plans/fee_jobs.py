@@ -55,7 +55,7 @@ def resolve_payer_amount(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def court_fees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Court fees per judgment line, also written as pipe-delimited text."""
-    fees = FE.court_fees(Inputs(spark, base_dir).judgments)
+    fees = SK.materialize(FE.court_fees(Inputs(spark, base_dir).judgments), fresh_path(spark, "court_fees"))
     SK.write_delimited(fees, fresh_path(spark, "court_fees_text"), court_fee_line_columns())
     return fees
 
@@ -70,7 +70,7 @@ def court_fee_line_columns() -> list:
 def write_by_source_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each input file's court-fee rows to a folder of its own, in one
     job, and count the rows found in each folder."""
-    fees = FE.court_fees(Inputs(spark, base_dir).judgments)
+    fees = SK.materialize(FE.court_fees(Inputs(spark, base_dir).judgments), fresh_path(spark, "court_fees"))
     path = fresh_path(spark, "court_fees_by_file")
     SK.write_by_source_file(fees, path, SK.delimited_line(court_fee_line_columns()))
     written = spark.read.text(path)

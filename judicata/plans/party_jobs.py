@@ -60,7 +60,8 @@ def _case_parties(inp: Inputs) -> DataFrame:
 def case_parties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed parties and cause per judgment line, also written as text lines
     doc_id|cause|role-name-party_type,..."""
-    out = _case_parties(Inputs(spark, base_dir)).drop("cause_level")
+    out = SK.materialize(_case_parties(Inputs(spark, base_dir)).drop("cause_level"),
+                         fresh_path(spark, "case_parties"))
     party_text = F.array_join(F.transform("parties", lambda p: F.concat_ws(
         "-", p["role"], p["name"], p["party_type"])), ",")
     SK.write_delimited(out, fresh_path(spark, "case_parties_text"), ["doc_id", "cause", party_text])

@@ -61,3 +61,13 @@ def lawyer_judge_line(df: DataFrame) -> Column:
     return F.concat_ws("|", F.col("doc_id"), F.coalesce("lawyer", F.lit("")), F.coalesce("firm", F.lit("")),
                        pairs("panel", "title", "name"), pairs("co_counsel", "lawyer", "firm"),
                        pairs("opposing_counsel", "lawyer", "firm"))
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and return the table read back.
+
+    Later exports (text lines, per-file folders) then read the stored result
+    instead of recomputing the extraction.
+    """
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)

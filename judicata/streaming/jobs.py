@@ -28,6 +28,7 @@ from judicata.functions.dates import crawl_date
 from judicata.operators import fees as FE
 from judicata.operators import metadata as M
 from judicata.operators import parties as P
+from judicata.operators import versions as V
 from judicata.sources import readers as RD
 
 RAW_LINES_SCHEMA = "source_file string, line_no bigint, line string"
@@ -161,6 +162,34 @@ def start_live_cases(spark: SparkSession, landing_dir: str, out_dir: str, checkp
                     mode="update")
 
 
+def start_metadata_upsert(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
+                          available_now: bool = True, max_files_per_trigger: int = 1000) -> StreamingQuery:
+    """Merge each metadata batch into the keyed case_metadata table by doc_id.
+
+    Batch N reads the table as batch N-1 left it (``table_root/version=N-1``),
+    merges its rows with ``merge_metadata_batch`` and writes
+    ``table_root/version=N``.  A batch re-run after a failure starts from the
+    same version and writes the same result, and re-applying rows that are
+    already merged changes nothing.  Batches must arrive in source_file order.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = M.case_metadata(RD.read_case_metadata(batch))
+        if batch_id == 0:
+            current = V.case_metadata_upsert(rows.limit(0))
+        else:
+            current = spark.read.parquet(os.path.join(table_root, f"version={batch_id - 1}"))
+        merged = V.merge_metadata_batch(current, rows).select(*V.UPSERT_COLUMNS)
+        merged.write.mode("overwrite").parquet(os.path.join(table_root, f"version={batch_id}"))
+
+    stream = raw_line_stream(spark, landing_dir, max_files_per_trigger)
+    return _foreach(stream, merge, checkpoint_dir, available_now)
+
+
+def metadata_upsert_version(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame:
+    """The keyed metadata table as of ``batch_id``."""
+    return spark.read.parquet(os.path.join(table_root, f"version={batch_id}"))
+
+
 def live_cases(spark: SparkSession, out_dir: str) -> DataFrame:
     """Cases per court from the latest current row of each document."""
     changes = spark.read.parquet(out_dir)
