@@ -135,6 +135,8 @@ OFFICER_TITLE_RE = (
     "|(?:人民|人员|代理)?陪[审判]员?"
 )
 OFFICER_SKIP_WORDS = ("独任", "批示")
+# Characters of which every title holds at least one.
+OFFICER_TITLE_CHARS_RE = "[员长理陪]"
 
 # Look-alikes of the digit zero in dates and numbers.
 ZERO_CHARS = "0oO零\u3007\uff10\uff2f\uff4f\uffb7\u25cb\u25ce\u25ef\u3147\u039f\u041e\u043e"

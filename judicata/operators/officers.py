@@ -20,8 +20,12 @@ PANEL_TYPE = "array<struct<title:string,name:string>>"
 
 def officer_occurrences(sentences: Column) -> Column:
     """array<struct<sentence_no, pos, title, raw_name>> over all sentences."""
-    per_sentence = F.transform(sentences, lambda s, i: F.struct(
-        i.cast("int").alias("sentence_no"), T.officer_form(s).alias("o")))
+    # Every title holds one of these characters, and the officer form only
+    # deletes characters, so other sentences cannot hold a title.
+    numbered = F.transform(sentences, lambda s, i: F.struct(i.cast("int").alias("sentence_no"), s.alias("s")))
+    candidates = F.filter(numbered, lambda x: x["s"].rlike(R.OFFICER_TITLE_CHARS_RE))
+    per_sentence = F.transform(candidates, lambda x: F.struct(
+        x["sentence_no"].alias("sentence_no"), T.officer_form(x["s"]).alias("o")))
     per_sentence = F.filter(per_sentence, lambda x: ~T.contains_any(x["o"], R.OFFICER_SKIP_WORDS))
     found = F.transform(per_sentence, lambda x: F.struct(
         x["sentence_no"].alias("sentence_no"),
