@@ -70,34 +70,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return out.join(sizes, "component").select("node", "component", "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+             check_every: int = 10) -> DataFrame:
     """(node, rank, degree) of an undirected weighted graph.
 
     ``edges`` holds (a, b, w) once per undirected edge.  rank is the fixed
-    point of rank(i) = (1-d)/N + d * sum_j rank(j) * w(i,j) / W(j); the
-    iteration stops when no rank moves by more than ``tol`` relative to
-    itself between checks.
+    point of rank(i) = (1-d)/N + d * sum_j rank(j) * w(i,j) / W(j).  The
+    iteration starts from W(i) / sum W, the fixed point of the walk without
+    teleports, and stops when no rank moves by more than ``tol`` relative
+    to itself over ``check_every`` iterations; since each iteration shrinks
+    the error by at least the factor d, the remaining error is of the same
+    order as ``tol``.
     """
     spark = edges.sparkSession
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     und = edges.select("a", "b", "w").unionByName(
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-    strength = und.groupBy("a").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree"))
+    strength = und.groupBy("a").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree")).checkpoint()
     n = strength.count()
+    total = strength.agg(F.sum("total_w")).first()[0]
     # Transition weights: share of j's total weight that flows to i.
     trans = und.join(strength.select("a", "total_w"), "a").select(
         F.col("a").alias("src"), F.col("b").alias("dst"), (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
-    ranks = strength.select(F.col("a").alias("node"), F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
+    ranks = strength.select(F.col("a").alias("node"),
+                            (F.lit(base) + F.lit(damping) * F.col("total_w") / F.lit(total)).alias("rank")).checkpoint()
+    nodes = strength.select(F.col("a").alias("node"))
     while True:
         prev = ranks
         for _ in range(check_every):
             flow = trans.join(ranks.withColumnRenamed("node", "src"), "src") \
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-            ranks = (strength.select(F.col("a").alias("node")).join(
-                flow.withColumnRenamed("dst", "node"), "node", "left")
-                .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+            ranks = (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
+                     .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
         ranks = ranks.checkpoint()
         delta = (ranks.join(prev.withColumnRenamed("rank", "old"), "node")
                  .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"))

@@ -185,10 +185,12 @@ def classify_party_rows(rows: DataFrame, surnames: DataFrame, companies: DataFra
         "__is_company", F.lit(True)), MAX_BROADCAST_DICTIONARY_ROWS)
     out = rows.join(comp, rows["name"] == comp["__company"], "left").drop("__company")
     sn = surnames.select("surname", "n_chars")
+    # One size check covers the three prefix lists, each a subset of the table.
+    small = sn.limit(MAX_BROADCAST_DICTIONARY_ROWS + 1).count() <= MAX_BROADCAST_DICTIONARY_ROWS
     for k in (1, 2, 3):
-        side = broadcast_bounded(
-            sn.where(F.col("n_chars") == k).select(F.col("surname").alias(f"__s{k}"))
-            .withColumn(f"__is_s{k}", F.lit(True)), MAX_BROADCAST_DICTIONARY_ROWS)
+        side = (sn.where(F.col("n_chars") == k).select(F.col("surname").alias(f"__s{k}"))
+                .withColumn(f"__is_s{k}", F.lit(True)))
+        side = F.broadcast(side) if small else side
         out = out.join(side, F.substring(out["name"], 1, k) == side[f"__s{k}"], "left").drop(f"__s{k}")
     surname_hit = F.coalesce(F.col("__is_s1"), F.col("__is_s2"), F.col("__is_s3"), F.lit(False))
     ptype = (F.when(F.coalesce(F.col("__is_company"), F.lit(False)), F.lit(R.PARTY_TYPE_LABELLED))
