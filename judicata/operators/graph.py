@@ -45,6 +45,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _both_ways(moved.unionByName(own))
 
 
+def _same_edges(x: DataFrame, y: DataFrame) -> bool:
+    """True when two distinct edge sets are equal (one join, exact)."""
+    j = x.withColumn("__x", F.lit(True)).join(y.withColumn("__y", F.lit(True)), ["a", "b"], "full_outer")
+    return j.where(F.col("__x").isNull() | F.col("__y").isNull()).limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component, component_size): component is the smallest node reachable.
 
@@ -58,9 +64,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     e = _both_ways(edges.select("a", "b")).checkpoint()
     while True:
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        same = _same_edges(e, nxt)
         e = nxt
-        if changed == 0:
+        if same:
             break
     label = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component"))
     out = (nodes.select(F.col("node")).distinct()
@@ -95,14 +101,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     base = (1.0 - damping) / n
     ranks = strength.select(F.col("a").alias("node"),
                             (F.lit(base) + F.lit(damping) * F.col("total_w") / F.lit(total)).alias("rank")).checkpoint()
-    nodes = strength.select(F.col("a").alias("node"))
     while True:
         prev = ranks
         for _ in range(check_every):
-            flow = trans.join(ranks.withColumnRenamed("node", "src"), "src") \
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-            ranks = (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                     .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+            # Every node has an edge, so every node receives some inflow.
+            ranks = (trans.join(ranks.withColumnRenamed("node", "src"), "src")
+                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+                     .select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank")))
         ranks = ranks.checkpoint()
         delta = (ranks.join(prev.withColumnRenamed("rank", "old"), "node")
                  .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"))
