@@ -41,8 +41,9 @@ def firm_step4(f: Column) -> Column:
 
 
 def firm_step5(f: Column) -> Column:
-    pieces = F.filter(F.split(f, R.FIRM_LEAD_SPLIT_RE, -1), lambda p: p != "")
-    return F.when(f.rlike(R.FIRM_LEAD_WORD_RE), F.try_element_at(pieces, F.lit(-1))).otherwise(f)
+    """After a leading 系, 均系 or 为, keep what follows the last such word."""
+    tail = F.regexp_extract(f, "^[\\s\\S]*(?:" + R.FIRM_LEAD_SPLIT_RE + ")([\\s\\S]*)$", 1)
+    return F.when(f.rlike(R.FIRM_LEAD_WORD_RE), tail).otherwise(f)
 
 
 def firm_step6(f: Column) -> Column:
