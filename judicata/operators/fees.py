@@ -130,13 +130,24 @@ def resolve_payer(fee: Column, cost: Column, payer: Column) -> tuple[Column, Col
     return rule, amount.cast(MONEY)
 
 
-def fee_frame(judgments: DataFrame) -> DataFrame:
-    """Every fee column for each kept judgment line that has a fee sentence.
+def fee_line_frame(judgments: DataFrame) -> DataFrame:
+    """Every fee column for every kept judgment line.
 
-    Lines without a fee sentence are dropped; the burden-text length test is
-    left to the caller (``court_fee_rows``).
+    ``has_fee_sentence`` marks lines with a fee sentence and ``has_fee_row``
+    those whose burden text is also longer than 2 characters; the fee
+    columns of other lines are not meaningful.
     """
+    docs = find_fee_sentence(D.with_sentences(judgments))
+    return _fee_columns(docs)
+
+
+def fee_frame(judgments: DataFrame) -> DataFrame:
+    """Every fee column for each kept judgment line that has a fee sentence."""
     docs = T.where_once(find_fee_sentence(D.with_sentences(judgments)), F.col("fee_sentence").isNotNull())
+    return _fee_columns(docs)
+
+
+def _fee_columns(docs: DataFrame) -> DataFrame:
     fee, found = acceptance_fee(F.col("fee_sentence"))
     docs = docs.select(*KEY, "doc_id", "fee_sentence_no", "fee_sentence",
                        fee.alias("acceptance_fee"), found.alias("fee_found"))
@@ -146,12 +157,21 @@ def fee_frame(judgments: DataFrame) -> DataFrame:
     cost, payer = split_cost_payer(F.col("trimmed"))
     docs = docs.withColumn("cost_text", cost).withColumn("payer_base", payer)
     rule, amount = resolve_payer(F.col("acceptance_fee"), F.col("cost_text"), F.col("payer_base"))
-    return T.fence(docs.withColumn("amount_rule", rule).withColumn("implied_amount", amount))
+    docs = (docs.withColumn("amount_rule", rule).withColumn("implied_amount", amount)
+            .withColumn("has_fee_sentence", F.col("fee_sentence").isNotNull())
+            .withColumn("has_fee_row", F.coalesce(F.length("burden_text") > R.MIN_BURDEN_CHARS_EXCLUSIVE,
+                                                  F.lit(False))))
+    return T.fence(docs)
 
 
 def court_fee_rows(judgments: DataFrame) -> DataFrame:
     """Fee rows whose burden text is longer than 2 characters, all columns."""
     docs = T.where_once(fee_frame(judgments), F.length("burden_text") > R.MIN_BURDEN_CHARS_EXCLUSIVE)
+    return with_payer_text(docs)
+
+
+def with_payer_text(docs: DataFrame) -> DataFrame:
+    """Add ``payer_text``: the payer part followed by the implied amount and 元."""
     payer = F.when(F.col("implied_amount").isNotNull(),
                    F.concat(F.col("payer_base"), F.col("implied_amount").cast("string"), F.lit("元"))) \
         .otherwise(F.col("payer_base"))

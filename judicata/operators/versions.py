@@ -40,6 +40,18 @@ def current_lines(rows: DataFrame, current_keys: DataFrame) -> DataFrame:
                      "left_semi")
 
 
+def current_rows(frame: DataFrame, payload: list[str]) -> DataFrame:
+    """The current line's row of each doc_id from a frame with one row per kept line.
+
+    One aggregation carries the payload in the maximum of (source_file,
+    line_no, payload...): it is combined map-side, so a doc_id with many
+    versions never lands whole in one task, and no second scan or join is
+    needed.  Returns doc_id, source_file, line_no and the payload columns.
+    """
+    cur = F.max(F.struct("source_file", "line_no", *payload)).alias("cur")
+    return frame.groupBy("doc_id").agg(cur).select("doc_id", "cur.*")
+
+
 def latest_judgments(judgments: DataFrame) -> DataFrame:
     """One current version per doc_id with its body and version counts."""
     fp = body_fingerprint(F.col("body"))

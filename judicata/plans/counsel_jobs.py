@@ -82,7 +82,7 @@ def _firm_docs(inp: Inputs) -> DataFrame:
                          .alias("firm_mentions"),
                          firms_of(R.SIDE_CLAIMANT).alias("claimant_firms"),
                          firms_of(R.SIDE_RESPONDENT).alias("respondent_firms"))
-    return V.current_lines(small, inp.current_keys)
+    return V.current_rows(small, ["firm_mentions", "claimant_firms", "respondent_firms"])
 
 
 def _firm_rows(inp: Inputs) -> DataFrame:
@@ -93,8 +93,8 @@ def _firm_rows(inp: Inputs) -> DataFrame:
 
 def _lawyer_docs(inp: Inputs, with_panel: bool = False) -> DataFrame:
     frame = L.lawyer_frame(inp.judgments, with_panel=with_panel)
-    cols = [*KEY, "doc_id", "lawyers"] + (["panel"] if with_panel else [])
-    return V.current_lines(frame.select(*cols), inp.current_keys)
+    payload = ["lawyers"] + (["panel"] if with_panel else [])
+    return V.current_rows(frame.select(*KEY, "doc_id", *payload), payload)
 
 
 def _court_of(inp: Inputs) -> DataFrame:
@@ -222,7 +222,7 @@ def officer_caseload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judgments per court officer name and title, per court."""
     inp = Inputs(spark, base_dir)
     frame = O.officer_frame(inp.judgments).select(*KEY, "doc_id", "panel")
-    rows = V.current_lines(frame, inp.current_keys).select("doc_id", F.explode_outer("panel").alias("o")).where(F.col("o").isNotNull()) \
+    rows = V.current_rows(frame, ["panel"]).select("doc_id", F.explode_outer("panel").alias("o")).where(F.col("o").isNotNull()) \
         .select("doc_id", "o.title", "o.name").distinct()
     rows = rows.join(inp.metadata_upsert.select("doc_id", "court"), "doc_id", "left")
     return rows.groupBy("court", "title", "name").agg(F.count_distinct("doc_id").alias("n_cases"))
@@ -232,7 +232,7 @@ def officer_co_sitting_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often two officers (by name) sit on the same panel."""
     inp = Inputs(spark, base_dir)
     frame = O.officer_frame(inp.judgments).select(*KEY, "doc_id", "panel")
-    docs = V.current_lines(frame, inp.current_keys).select(
+    docs = V.current_rows(frame, ["panel"]).select(
         "doc_id", F.array_distinct(F.transform("panel", lambda o: o["name"])).alias("names"))
     n = F.col("names")
     pairs = F.filter(F.flatten(F.transform(n, lambda x: F.transform(n, lambda y: F.struct(

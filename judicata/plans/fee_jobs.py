@@ -80,8 +80,11 @@ def write_by_source_file(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports --
 
 def current_fees(inp: Inputs) -> DataFrame:
-    """Fee rows of the current line of each doc_id."""
-    return V.current_lines(FE.court_fee_rows(inp.judgments), inp.current_keys)
+    """Fee rows of the current line of each doc_id (documents whose current
+    line has no fee row give none)."""
+    payload = ["acceptance_fee", "claim_amount", "amount_rule", "implied_amount", "has_fee_row"]
+    lines = FE.fee_line_frame(inp.judgments).select(*KEY, "doc_id", *payload)
+    return V.current_rows(lines, payload).where(F.col("has_fee_row"))
 
 
 def fee_stats_by_court(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ def case_parties(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports --
 
 def current_case_parties(inp: Inputs) -> DataFrame:
-    return V.current_lines(_case_parties(inp), inp.current_keys)
+    """case_parties of the current line of each doc_id."""
+    return V.current_rows(_case_parties(inp), ["cause", "cause_level", "parties"])
 
 
 def cause_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from judicata.plans.inputs import Inputs
 KEY = ["source_file", "line_no"]
 
 
-def case_profile_frame(judgments: DataFrame, metadata_upsert: DataFrame, current_keys: DataFrame,
+def case_profile_frame(judgments: DataFrame, metadata_upsert: DataFrame,
                        taxonomy: DataFrame, surnames: DataFrame, companies: DataFrame) -> DataFrame:
     docs = D.with_preamble(D.with_sentences(judgments))
     docs = P.with_cause_phrase(P.with_party_mentions(docs))
@@ -54,9 +54,9 @@ def case_profile_frame(judgments: DataFrame, metadata_upsert: DataFrame, current
                                lawyers.alias("lawyers_out"), "panel"))
     rows = P.line_entries(docs, extra={"fees": F.col("fees"), "lawyers": F.col("lawyers_out"),
                                        "panel": F.col("panel")})
-    rows = V.current_lines(rows, current_keys)
     typed = P.with_cause_candidates(P.classify_party_rows(rows, surnames, companies), taxonomy)
     lines = P.gather_lines(typed, extra_cols=("fees", "lawyers", "panel"))
+    lines = V.current_rows(lines, ["cause", "cause_level", "parties", "fees", "lawyers", "panel"])
     meta_cols = ["title", "court", "case_number", "year", "date", "trial_stage", "case_type", "doc_type"]
     meta = metadata_upsert.select("doc_id", *meta_cols)
     return lines.join(meta, "doc_id", "left").select(
@@ -70,5 +70,4 @@ def case_profile_frame(judgments: DataFrame, metadata_upsert: DataFrame, current
 def case_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One wide row per judgment (its current line) with everything extracted."""
     inp = Inputs(spark, base_dir)
-    return case_profile_frame(inp.judgments, inp.metadata_upsert, inp.current_keys,
-                              inp.taxonomy, inp.surnames, inp.companies)
+    return case_profile_frame(inp.judgments, inp.metadata_upsert, inp.taxonomy, inp.surnames, inp.companies)
