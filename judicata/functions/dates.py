@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Judgment date layouts: YYYY-M-D, YYYY/M/D and YYYY年M月D日, ASCII digits,
 # one or two digits for month and day, nothing else.
-JUDGMENT_DATE_RE = "^([0-9]{4})(?:-([0-9]{1,2})-([0-9]{1,2})|/([0-9]{1,2})/([0-9]{1,2})|年([0-9]{1,2})月([0-9]{1,2})日)$"
+JUDGMENT_DATE_RE = "^([0-9]{4})(?:-([0-9]{1,2})-([0-9]{1,2})|/([0-9]{1,2})/([0-9]{1,2})|年([0-9]{1,2})月([0-9]{1,2})日)\\z"
 CRAWL_DATE_RE = "dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 

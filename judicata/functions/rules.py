@@ -2,7 +2,9 @@
 
 Everything here is plain data.  Patterns are Java regular expressions, since
 they run inside Spark's JVM through ``rlike``, ``regexp_replace``,
-``regexp_extract`` and ``split``.
+``regexp_extract`` and ``split``.  End anchors use ``\\z``, the end of the
+input: Java's ``$`` also matches before a final line terminator, so text
+ending in a carriage return would be cut wrongly.
 """
 
 from __future__ import annotations
@@ -174,7 +176,7 @@ NAME_NOISE_RE = (
     "|被告|原告|统一社会信用代码"
 )
 # Trailing words dropped from an officer name longer than 3.
-OFFICER_NAME_SUFFIX_RE = "(?:人民|执行|见习|无误)$"
+OFFICER_NAME_SUFFIX_RE = "(?:人民|执行|见习|无误)\\z"
 OFFICER_NAME_CUT_WORD = "附"
 MIN_OFFICER_NAME_CHARS = 2
 MAX_OFFICER_NAME_CHARS = 3
@@ -196,9 +198,9 @@ FIRM_REJECT_WORDS = [
     "援助", "服务", "中心", "法律工作者", "实习", "助理", "执业", "兼职", "职业", "指派", "指定", "某",
     "X", "M", "H", "Ｘ", "×", "x", "m",
 ]
-FIRM_TRAILING_WORD_RE = "(?:执行|律师专职|专职|律师)$"
+FIRM_TRAILING_WORD_RE = "(?:执行|律师专职|专职|律师)\\z"
 FIRM_DELETE_RE = "[省市]"
-FIRM_REPAIR_RE = "(?:律师事务|律师律事务)$"
+FIRM_REPAIR_RE = "(?:律师事务|律师律事务)\\z"
 LAW_FIRM_WORD = "律师事务所"
 FIRM_BRANCH_SUFFIX = "分所"
 FIRM_LEAD_WORD_RE = "^(?:系|均系|为)"

@@ -91,7 +91,7 @@ def trim_boilerplate(docs: DataFrame, col: str, out: str) -> DataFrame:
                                      T.before_last(c, R.SIGNATURE_WORD)).otherwise(c))
     # Payment deadline: drop the last non-empty clause when it does not say
     # who bears the cost.
-    last_clause_re = "^([\\s\\S]*)，([^，]+)，*$"
+    last_clause_re = "^([\\s\\S]*)，([^，]+)，*\\z"
     head = F.regexp_extract(c, last_clause_re, 1)
     last = F.regexp_extract(c, last_clause_re, 2)
     has_cut = c.rlike(last_clause_re)

@@ -42,7 +42,7 @@ def firm_step4(f: Column) -> Column:
 
 def firm_step5(f: Column) -> Column:
     """After a leading 系, 均系 or 为, keep what follows the last such word."""
-    tail = F.regexp_extract(f, "^[\\s\\S]*(?:" + R.FIRM_LEAD_SPLIT_RE + ")([\\s\\S]*)$", 1)
+    tail = F.regexp_extract(f, "^[\\s\\S]*(?:" + R.FIRM_LEAD_SPLIT_RE + ")([\\s\\S]*)\\z", 1)
     return F.when(f.rlike(R.FIRM_LEAD_WORD_RE), tail).otherwise(f)
 
 

@@ -14,7 +14,7 @@ def explode_words(lines: DataFrame) -> DataFrame:
     token.
     """
     line = F.col("line")
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.regexp_replace(line, " +\\z", "")
     tokens = F.when((line != "") & (trimmed == ""), F.array().cast("array<string>")) \
         .otherwise(F.split(trimmed, " ", -1))
     return (lines.select("source_file", "line_no", F.posexplode_outer(tokens).alias("word_no", "word")).where(F.col("word").isNotNull())

@@ -111,7 +111,7 @@ def rolling_cases_by_court(spark: SparkSession, base_dir: str) -> DataFrame:
 def trial_stage_mix_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """How trial stages split each year's cases of each case type."""
     up = Inputs(spark, base_dir).metadata_upsert
-    year = F.when(F.col("year").rlike("^[0-9]{4}$"), F.col("year"))
+    year = F.when(F.col("year").rlike("^[0-9]{4}\\z"), F.col("year"))
     counts = (up.select(year.alias("year"), "case_type", "trial_stage")
               .groupBy("year", "case_type", "trial_stage").agg(F.count(F.lit(1)).alias("n_cases")))
     w = Window.partitionBy("year", "case_type")

@@ -69,7 +69,7 @@ def judgment_rejects(lines: DataFrame) -> DataFrame:
 
 def _metadata_field_count(line: Column) -> Column:
     """Number of pipe-separated fields once trailing empty fields are dropped."""
-    trimmed = F.regexp_replace(line, "\\|+$", "")
+    trimmed = F.regexp_replace(line, "\\|+\\z", "")
     return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, "\\|", -1)))
 
 
@@ -146,19 +146,20 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> D
     Each file is read whole by one task (files hold at most a few hundred
     lines), then split into its lines.
     """
-    root = root.rstrip("/")
     files = (spark.read.option("recursiveFileLookup", "true")
              .option("pathGlobFilter", pattern)
-             .text(root, wholetext=True)
-             .select("value", F.col("_metadata.file_path").alias("path")))
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(F.col("value"), "\n$", ""), "\n", -1))
-    relative = F.regexp_extract(F.url_decode(F.col("path")), "^(?:file:)?/*" + _strip_slashes(root) + "/(.*)$", 1)
-    return files.select(relative.alias("source_file"),
-                        F.posexplode_outer(lines).alias("pos", "line")).where(F.col("line").isNotNull()).select(
-        "source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+             .text(root, wholetext=True))
+    return split_text_files(files, root)
 
 
-def _strip_slashes(path: str) -> str:
+def split_text_files(files: DataFrame, root: str) -> DataFrame:
+    """Turn whole-file rows (``value``) into numbered lines with relative paths."""
     import re
-    return re.escape(path.lstrip("/").replace("file:", "").lstrip("/"))
+
+    prefix = re.escape(root.rstrip("/").replace("file:", "").lstrip("/"))
+    path = F.url_decode(F.col("_metadata.file_path"))
+    relative = F.regexp_extract(path, "^(?:file:)?/*" + prefix + "/(.*)\\z", 1)
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(F.col("value"), "\n\\z", ""), "\n", -1))
+    return (files.select(relative.alias("source_file"), F.posexplode(lines).alias("pos", "line"))
+            .select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))

@@ -34,11 +34,20 @@ from judicata.sources import readers as RD
 RAW_LINES_SCHEMA = "source_file string, line_no bigint, line string"
 
 
-def raw_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of raw lines, a few files per micro-batch."""
-    return (spark.readStream.schema(RAW_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+def raw_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1,
+                    fmt: str = "parquet") -> DataFrame:
+    """The landing folder as a stream of raw lines, a few files per micro-batch.
+
+    ``fmt="parquet"``: files holding (source_file, line_no, line) rows.
+    ``fmt="text"``: crawled text files under the folder, read whole and split
+    into numbered lines, with source_file the path relative to the folder.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "parquet":
+        return reader.schema(RAW_LINES_SCHEMA).parquet(landing_dir)
+    files = (reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt")
+             .text(landing_dir, wholetext=True))
+    return RD.split_text_files(files, landing_dir)
 
 
 def _sink(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -63,13 +72,14 @@ def _foreach(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str
 # ------------------------------------------------------------ ingestion --
 
 def start_judgment_ingest(spark: SparkSession, landing_dir: str, table_dir: str, quarantine_dir: str,
-                          checkpoint_dir: str, available_now: bool = True) -> list[StreamingQuery]:
+                          checkpoint_dir: str, available_now: bool = True,
+                          fmt: str = "parquet") -> list[StreamingQuery]:
     """Parse judgment lines into a table and quarantine rejected lines.
 
     Two file-sink queries over the same landing folder, each with its own
     checkpoint: parsed rows with their crawl date, and rejected lines.
     """
-    lines = raw_line_stream(spark, landing_dir)
+    lines = raw_line_stream(spark, landing_dir, fmt=fmt)
     parsed = RD.parse_judgment_lines(lines)
     kept = (parsed.where(F.col("reject_reason").isNull())
             .select("source_file", "line_no", "doc_id", "body",
@@ -82,9 +92,9 @@ def start_judgment_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def start_court_fees(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
     """Court-fee rows of each landing file, appended as files are processed."""
-    judgments = RD.read_judgments(raw_line_stream(spark, landing_dir))
+    judgments = RD.read_judgments(raw_line_stream(spark, landing_dir, fmt=fmt))
     return _sink(FE.court_fees(judgments), out_dir, checkpoint_dir, available_now)
 
 

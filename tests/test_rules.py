@@ -269,3 +269,10 @@ def test_explode_words(spark):
     lines = lines_df(spark, [" a  b ", "", "   ", "x\ty　z"])
     got = [(r.line_no, r.word_no, r.word) for r in W.explode_words(lines).orderBy("line_no", "word_no").collect()]
     assert got == [(1, 0, ""), (1, 1, "a"), (1, 2, ""), (1, 3, "b"), (2, 0, ""), (4, 0, "x\ty　z")]
+
+
+def test_carriage_return_endings(spark):
+    meta = RD.read_case_metadata(lines_df(spark, ["a|t|c|民事|n||\r", "a|t|c|民事|n||"]))
+    assert [r.date for r in meta.collect()] == ["\r"]
+    words = W.explode_words(lines_df(spark, ["a \r"])).orderBy("word_no").collect()
+    assert [w.word for w in words] == ["a", "\r"]
