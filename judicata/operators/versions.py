@@ -34,12 +34,6 @@ def current_version_keys(judgments: DataFrame) -> DataFrame:
             .select("doc_id", "cur.source_file", "cur.line_no"))
 
 
-def current_lines(rows: DataFrame, current_keys: DataFrame) -> DataFrame:
-    """Rows of ``rows`` (keyed by source_file, line_no) that are current versions."""
-    return rows.join(current_keys.select("source_file", "line_no"), ["source_file", "line_no"],
-                     "left_semi")
-
-
 def current_rows(frame: DataFrame, payload: list[str]) -> DataFrame:
     """The current line's row of each doc_id from a frame with one row per kept line.
 
