@@ -74,7 +74,11 @@ def lawyer_name_skipped(name: Column) -> Column:
 
 def lawyer_from_token(token: Column) -> Column:
     """The lawyer name a token yields, or NULL."""
-    name = lawyer_name_from_token(token)
+    return lawyer_from_parts(token, lawyer_name_from_token(token))
+
+
+def lawyer_from_parts(token: Column, name: Column) -> Column:
+    """The lawyer name from a token and its candidate name, or NULL."""
     cleaned = F.regexp_replace(name, R.NAME_NOISE_RE, "")
     ok = ~token.rlike(R.LAWYER_TOKEN_SKIP_RE) & ~lawyer_name_skipped(name) \
         & (F.length(cleaned) >= R.MIN_LAWYER_NAME_CHARS)
@@ -124,13 +128,19 @@ def with_counsel(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("counsel", mentions)
 
     valid = F.filter(F.col("counsel"), lambda x: x["firm"].isNotNull())
-    per_token = F.transform(valid, lambda x: F.transform(
+    per_token = F.flatten(F.transform(valid, lambda x: F.transform(
         F.reverse(F.slice(x["tokens"], 1, F.size(x["tokens"]) - 1)),
         lambda t, j: F.struct(
             x["sentence_no"].alias("sentence_no"),
             (F.size(x["tokens"]) - 2 - j).cast("int").alias("token_no"),
-            x["side"].alias("side"), lawyer_from_token(t).alias("lawyer"), x["firm"].alias("firm"))))
-    found = F.filter(F.flatten(per_token), lambda y: y["lawyer"].isNotNull())
+            x["side"].alias("side"), t.alias("token"), lawyer_name_from_token(t).alias("name"),
+            x["firm"].alias("firm")))))
+    # The candidate name is its own field, so the skip tests read it instead
+    # of splitting the token again for every test.
+    per_token = F.transform(per_token, lambda y: F.struct(
+        y["sentence_no"].alias("sentence_no"), y["token_no"].alias("token_no"), y["side"].alias("side"),
+        lawyer_from_parts(y["token"], y["name"]).alias("lawyer"), y["firm"].alias("firm")))
+    found = F.filter(per_token, lambda y: y["lawyer"].isNotNull())
     docs = docs.withColumn("__found", found)
     # First mention of a name wins, whatever its side or firm.
     deduped = F.filter(F.col("__found"), lambda y, k: ~F.exists(
@@ -192,8 +202,12 @@ def extract_lawyer_names(judgments: DataFrame) -> DataFrame:
         lambda t, j: F.struct(
             x["sentence_no"].alias("sentence_no"),
             (F.size(x["tokens"]) - 2 - j).cast("int").alias("token_no"),
-            x["side"].alias("side"), t.alias("token"), lawyer_from_token(t).alias("lawyer"),
+            x["side"].alias("side"), t.alias("token"), lawyer_name_from_token(t).alias("name"),
             x["firm"].alias("firm")))))
+    per_token = F.transform(per_token, lambda y: F.struct(
+        y["sentence_no"].alias("sentence_no"), y["token_no"].alias("token_no"), y["side"].alias("side"),
+        y["token"].alias("token"), lawyer_from_parts(y["token"], y["name"]).alias("lawyer"),
+        y["firm"].alias("firm")))
     return (docs.select(*KEY, "doc_id", F.explode_outer(per_token).alias("t")).where(F.col("t").isNotNull())
             .where(F.col("t.lawyer").isNotNull())
             .select(*KEY, "doc_id", "t.sentence_no", "t.token_no", "t.side", "t.token", "t.lawyer", "t.firm"))
