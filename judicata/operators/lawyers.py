@@ -104,6 +104,8 @@ def with_counsel(docs: DataFrame) -> DataFrame:
         F.when((F.col("__first_resp") > 0) & (i + 1 >= F.col("__first_resp")), F.lit(R.SIDE_RESPONDENT))
         .otherwise(F.lit(R.SIDE_CLAIMANT)).alias("side"),
         s.alias("cf")))
+    docs = docs.withColumn("__sent", sent)
+    sent = F.col("__sent")
     docs = docs.withColumn("sides", F.transform(sent, lambda x: F.struct(
         x["sentence_no"].alias("sentence_no"), x["side"].alias("side"))))
     mentions = F.filter(sent, lambda x: x["cf"].rlike(R.COUNSEL_SENTENCE_RE))
@@ -145,7 +147,7 @@ def with_counsel(docs: DataFrame) -> DataFrame:
     # First mention of a name wins, whatever its side or firm.
     deduped = F.filter(F.col("__found"), lambda y, k: ~F.exists(
         F.slice(F.col("__found"), F.lit(1), k), lambda z: z["lawyer"] == y["lawyer"]))
-    return docs.withColumn("lawyers", deduped).drop("__cf", "__first_resp", "__found")
+    return docs.withColumn("lawyers", deduped).drop("__cf", "__first_resp", "__found", "__sent")
 
 
 def with_counsel_lists(docs: DataFrame) -> DataFrame:

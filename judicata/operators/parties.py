@@ -127,10 +127,11 @@ def with_cause_phrase(docs: DataFrame) -> DataFrame:
     head = F.col("head")
     tails = F.transform(names, lambda n: F.call_function("substring_index", head, n, F.lit(-1)))
     shortest = F.aggregate(tails, head, lambda acc, t: F.when(F.length(t) < F.length(acc), t).otherwise(acc))
-    phrase = F.regexp_replace(shortest, R.ANCHOR_WORD + "\\z", "")
+    docs = docs.withColumn("__phrase", F.regexp_replace(shortest, R.ANCHOR_WORD + "\\z", ""))
+    phrase = F.col("__phrase")
     void = F.contains(anchor_raw, F.lit(R.ANONYMOUS_PARTY_WORD)) | ~has_word | (phrase == "")
     return (docs.withColumn("phrase", F.when(F.col("anchor_no").isNotNull() & ~void, phrase))
-            .drop("anchor_basic", "head"))
+            .drop("anchor_basic", "head", "__phrase"))
 
 
 # -------------------------------------------------------------------- P6 --
