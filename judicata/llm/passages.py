@@ -108,8 +108,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, id_col: str = "do
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     windows = source.mapInArrow(_passing(repeated, words), f"window long, id {id_type}, position int")
-    first = (windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-             .where("first < last").select("window", "first"))
+    first = windows.groupBy("window").agg(F.min("id").alias("first"))
     removed = (windows.join(first, "window").where("id > first")
                .groupBy(F.col("id").alias("__id")).agg(F.collect_set("position").alias("__removed")))
     schema = "text string, n_words long, n_removed long"
