@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from judicata.operators.graph import connected_components
 from judicata.sources.tables import read_table
 
 U = np.uint64
+FEW = 32          # offers of one signature that are simply paired
+BLOCK_ROWS = 4096  # of a frequent signature, compared in one task
 EACH = 1 << 62  # a segment for every n-gram
 
 
@@ -116,7 +119,7 @@ def _profiles(bands: Bands, repeated: Repeated, n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[tuple, object] = {}
         for batch in batches:
-            size, same, offered, sets = [], [], [], []
+            size, same, offered, sets, parity = [], [], [], [], []
             ids = batch.column(0).to_pylist()
             for i, grams in shingle_sets(batch.column(1), n):
                 size.append(len(grams))
@@ -134,10 +137,69 @@ def _profiles(bands: Bands, repeated: Repeated, n: int):
                 same.append(None if twin == ids[i] else twin)
                 offered.append(keep)
                 sets.append(grams.tobytes() if len(keep) else None)
+                parity.append(_parity(grams) if len(keep) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(same, batch.schema.field(0).type),
-                 pa.array(offered, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-                ["id", "n", "same_as", "signatures", "grams"])
+                 pa.array(offered, pa.list_(pa.int64())), pa.array(sets, pa.binary()),
+                 pa.array(parity, pa.binary())],
+                ["id", "n", "same_as", "signatures", "grams", "parity"])
+    return run
+
+
+def _parity(grams: np.ndarray) -> bytes:
+    """For a few times as many cells as the set has elements: whether an odd number of them fall in the cell."""
+    cells = 1 << max(6, (4 * len(grams) - 1).bit_length())
+    return np.packbits(np.bincount((grams & U(cells - 1)).astype(np.int64), minlength=cells) & 1, bitorder="little").tobytes()
+
+
+def _maybe_similar(percent: int):
+    """False for pairs whose parities differ in more cells than similar sets may differ in elements."""
+    def run(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
+        out = []
+        for a, b, n in zip(left, right, pc.add(n_left, n_right).to_pylist()):
+            x, y = sorted((np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b)), key=len)
+            y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)  # cells of the longer one folded onto the shorter
+            out.append(int(np.bitwise_count(x ^ y).sum()) * (100 + percent) <= (100 - percent) * n)
+        return pa.array(out, pa.bool_())
+    return run
+
+
+def _across(percent: int):
+    """Pairs of one signature whose parities allow them to be similar, from different groups so far.
+
+    Rows are sorted by signature and block, and a block holds a bounded number of them.
+    """
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        ids, n, group, part = (rows.column(c).to_numpy() for c in ("id", "n", "component", "part"))
+        bits = [np.frombuffer(v.as_buffer(), U) for v in rows.column("parity").combine_chunks()]
+        width = min(map(len, bits))
+        cells = np.stack([np.bitwise_xor.reduce(b.reshape(-1, width), axis=0) for b in bits])
+        lo, hi = rows.column("lo")[0].as_py(), rows.column("hi")[0].as_py()
+        left, right = np.flatnonzero(part == lo), np.flatnonzero(part == hi)
+        found = []
+        for i in left.tolist():
+            j = right[right > i] if lo == hi else right
+            j = j[group[j] != group[i]]
+            apart = np.bitwise_count(cells[j] ^ cells[i]).sum(axis=1, dtype=np.int64)
+            j = j[apart * (100 + percent) <= (100 - percent) * (n[i] + n[j])]
+            found.append(np.stack([np.full(len(j), i), j]))
+        i, j = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[j])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, key = [], None
+        for batch in batches:
+            at = np.stack([batch.column(k).to_numpy() for k in range(3)])
+            cut = np.flatnonzero((at[:, 1:] != at[:, :-1]).any(axis=0)) + 1
+            for a, b in zip([0, *cut.tolist()], [*cut.tolist(), batch.num_rows]):
+                if a < b:
+                    if held and tuple(at[:, a]) != key:
+                        yield pairs(pa.Table.from_batches(held))
+                        held = []
+                    key = tuple(at[:, a])
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield pairs(pa.Table.from_batches(held))
     return run
 
 
@@ -172,32 +234,54 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
     repeated = repeated_keys(source.select("text"), "text", _all_signatures(bands, n))
     profiles = kept(source.mapInArrow(
         _profiles(bands, repeated, n),
-        f"id {id_type}, n long, same_as {id_type}, signatures array<long>, grams binary"))
-    sets = profiles.where(F.col("grams").isNotNull()).select("id", "grams").dropDuplicates(["id"])
-    verify = arrow_udf(_similar(percent), "boolean")
+        f"id {id_type}, n long, same_as {id_type}, signatures array<long>, grams binary, parity binary"))
+    sets = profiles.where(F.col("grams").isNotNull()).select("id", "n", "grams", "parity").dropDuplicates(["id"])
+    maybe, verify = (arrow_udf(f(percent), "boolean") for f in (_maybe_similar, _similar))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        x = sets.select(F.col("id").alias("a"), F.col("grams").alias("x"))
-        y = sets.select(F.col("id").alias("b"), F.col("grams").alias("y"))
-        return kept(pairs.join(x, "a").join(y, "b").where(verify("x", "y")).select("a", "b"))
-
-    offers = profiles.select("id", "n", F.explode("signatures").alias("signature"))
-    # First every document against the first one that offers the same signature ...
-    heads = offers.groupBy("signature").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("offers")).where("offers > 1")
-    pairs = offers.join(heads, "signature").where("id > a").select("a", F.col("id").alias("b")).distinct()
+        def sides(column: str) -> tuple[DataFrame, DataFrame]:
+            return (sets.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col(column).alias("x")),
+                    sets.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col(column).alias("y")))
+
+        x, y = sides("parity")  # small, and enough to turn down most pairs
+        likely = kept(pairs.join(x, "a").join(y, "b").where(maybe("x", "y", "na", "nb")).select("a", "b"))
+        x, y = sides("grams")
+        return kept(likely.join(x, "a").join(y, "b").where(verify("x", "y")).select("a", "b"))
+
+    # First every document against the most central one that offers the same signature.  The source of a
+    # group of copies has few signatures to itself, so it offers the most.
+    central = F.struct((-F.size("signatures")).alias("offered"), F.col("id").alias("a"))
+    offers = profiles.select("id", central.alias("central"), F.explode("signatures").alias("signature"))
+    heads = offers.groupBy("signature").agg(F.min("central").alias("head")).select("signature", "head.a")
+    pairs = offers.join(heads, "signature").where("id != a").select("a", F.col("id").alias("b")).distinct()
     copies = profiles.where("same_as is not null").select(F.col("same_as").alias("a"), F.col("id").alias("b"))
     links = verified(pairs).unionByName(copies)
     groups = _grouped(profiles, links)
-    # ... then, where a signature still spans several groups, all pairs across them.
-    spread = offers.join(groups, offers["id"] == groups["node"]).select("signature", "id", "n", "component")
-    open_ = (spread.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo < hi").select("signature"))
+    # Then, where a signature still spans several groups, all pairs across them.
+    members = profiles.where("grams is not null").join(groups, profiles["id"] == groups["node"]).select(
+        "id", "n", "component", "signatures")
+    spread = members.select(F.explode("signatures").alias("signature"), "id", "n", "component")
+    open_ = (spread.groupBy("signature")
+             .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("offers"))
+             .where("lo < hi").select("signature", "offers"))
     rest = kept(spread.join(open_, "signature"))
-    x = rest.select("signature", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    y = rest.select("signature", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    few = rest.where(F.col("offers") <= FEW)
+    x = few.select("signature", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+    y = few.select("signature", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
     across = (x.join(y, "signature").where((F.col("ca") < F.col("cb"))
                                           & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
-              .select("a", "b").distinct())
+              .select("a", "b"))
+    # A frequent signature is dealt out in blocks, and every pair of its blocks is compared in some task.
+    parts = F.ceil(F.col("offers") / BLOCK_ROWS).cast("int")
+    part = F.pmod(F.xxhash64("id"), parts).cast("int")
+    many = (rest.where(F.col("offers") > FEW).withColumn("part", part)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .select("signature", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"),
+                    "part", "id", "n", "component")
+            .join(sets.select("id", "parity"), "id")
+            .select("signature", "lo", "hi", "part", "id", "n", "component", "parity")
+            .repartition("signature", "lo", "hi").sortWithinPartitions("signature", "lo", "hi"))
+    across = across.unionByName(many.mapInArrow(_across(percent), f"a {id_type}, b {id_type}")).distinct()
     late = verified(across)
     if not late.isEmpty():
         groups = _grouped(profiles, links.unionByName(late))

@@ -31,7 +31,7 @@ def sample_texts() -> list[str | None]:
     """Random texts with copies, edited copies, shared passages, and null, empty and blank ones."""
     rng = random.Random(5)
     texts: list[str | None] = [text(rng, rng.choice([1, 3, 5, 6, 9, 14, 40, 150, 700])) for _ in range(60)]
-    for base in range(0, 40):
+    for base in [*range(0, 40), *[7] * 30]:
         words = texts[base].split(" ")
         for _ in range(rng.randint(0, 3)):
             edited = list(words)
@@ -81,7 +81,10 @@ def test_words_are_split_and_hashed_alike(texts):
     assert len(set(hashes.values())) == len(hashes)
 
 
-def test_similar_groups(docs, by_id):
+@pytest.mark.parametrize("few, block_rows", [(jaccard.FEW, jaccard.BLOCK_ROWS), (1, 8)])
+def test_similar_groups(docs, by_id, few, block_rows, monkeypatch):
+    monkeypatch.setattr(jaccard, "FEW", few)
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", block_rows)
     sets = {}
     for i, t in by_id.items():
         w = split(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
