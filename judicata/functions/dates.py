@@ -18,11 +18,11 @@ def parse_judgment_date(date: Column) -> Column:
     def grp(i):
         return F.regexp_extract(date, JUDGMENT_DATE_RE, i)
 
-    year = grp(1).cast("int")
+    year = grp(1).try_cast("int")
     month = F.coalesce(F.nullif(grp(2), F.lit("")), F.nullif(grp(4), F.lit("")),
-                       F.nullif(grp(6), F.lit(""))).cast("int")
+                       F.nullif(grp(6), F.lit(""))).try_cast("int")
     day = F.coalesce(F.nullif(grp(3), F.lit("")), F.nullif(grp(5), F.lit("")),
-                     F.nullif(grp(7), F.lit(""))).cast("int")
+                     F.nullif(grp(7), F.lit(""))).try_cast("int")
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
     parsed = F.try_to_date(iso, "yyyy-MM-dd")
     # try_to_date accepts only real calendar dates; round-trip to be sure

@@ -140,47 +140,6 @@ OFFICER_SKIP_WORDS = ("独任", "批示")
 # Characters of which every title holds at least one.
 OFFICER_TITLE_CHARS_RE = "[员长理陪]"
 
-# Look-alikes of the digit zero in dates and numbers.
-ZERO_CHARS = "0oO零\u3007\uff10\uff2f\uff4f\uffb7\u25cb\u25ce\u25ef\u3147\u039f\u041e\u043e"
-# Numerals of a year, and of months and days.
-YEAR_NUMERAL_CLASS = "[" + ZERO_CHARS + "一二三四五六七八九十0-9×xX]"
-MONTH_NUMERAL_CLASS = "[一二三四五六七八九十0-9xX]"
-DAY_NUMERAL_CLASS = "[廿一二三四五六七八九十0-9xX]"
-
-# Dates and certification wording deleted from officer names longer than 5.
-OFFICER_DATE_NOISE_RE = (
-    "申请执行.*?年"
-    "|逾期不予执行"
-    "|[本此].*?[与和]原.*?核对无异"
-    "|无异"
-    "|" + YEAR_NUMERAL_CLASS + "{1,4}年.*"
-    "|(?:一九|二[" + ZERO_CHARS + "]).{1,4}年.*"
-    "|" + MONTH_NUMERAL_CLASS + "{1,2}月" + DAY_NUMERAL_CLASS + "{1,3}日"
-    "|文书日期"
-)
-OFFICER_DATE_MIN_CHARS_EXCLUSIVE = 5
-
-# Name noise shared by officer and lawyer names: entities, round asides,
-# tags, 二 with a zero and all after it, ASCII letters, digits and white
-# space, U+FFFD, quotes and backtick, punctuation, masks, and the words
-# 被告, 原告 and 统一社会信用代码.
-NAME_NOISE_RE = (
-    "&.{1,7};"
-    "|[(（].*?[)）]"
-    "|<.*?>"
-    "|二[" + ZERO_CHARS + "].*"
-    "|[a-zA-Z0-9\\s]"
-    "|\ufffd"
-    "|[\"'`]"
-    "|[+\\-?？、：∶:;；=［］（）/_／<﹤>﹥&＊*#○Ｘ×某丨]"
-    "|被告|原告|统一社会信用代码"
-)
-# Trailing words dropped from an officer name longer than 3.
-OFFICER_NAME_SUFFIX_RE = "(?:人民|执行|见习|无误)\\z"
-OFFICER_NAME_CUT_WORD = "附"
-MIN_OFFICER_NAME_CHARS = 2
-MAX_OFFICER_NAME_CHARS = 3
-
 # ---------------------------------------------------------------- lawyers --
 
 # A preamble sentence from the first one holding these is on the respondent side.
@@ -207,22 +166,6 @@ FIRM_LEAD_WORD_RE = "^(?:系|均系|为)"
 FIRM_LEAD_SPLIT_RE = "系|均系|为"
 MIN_FIRM_CHARS_EXCLUSIVE = 5
 
-# Lawyer tokens: skipped when holding a digit 1-9 or a full date.
-LAWYER_TOKEN_SKIP_RE = "[1-9]|年.*月.*日"
-LAWYER_NAME_SPLIT_WORD = "人"
-# Place words: a name ending in one, or holding one and longer than 3, is skipped.
-PLACE_WORDS = ["省", "市", "县", "区"]
-LAWYER_SKIP_SUFFIXES = ["族", "群众", "文化"]
-LAWYER_SKIP_PREFIXES = ["男", "女", "住", "曾用"]
-LAWYER_SKIP_WORDS = ["身份", "联系", "电话", "个体", "大酒店", "上诉"]
-# Checked only on names longer than 3.
-LAWYER_LONG_SKIP_PREFIXES = ["上述", "上列", "该", "系"]
-LAWYER_LONG_SKIP_WORDS = [
-    "事务所", "执业证号", "援助", "法律", "中心", "公司", "一般授权", "特别授权", "工作单位",
-    "专职律师", "委托", "代理", "辩护", "上诉", "代表", "第三人",
-]
-MIN_LAWYER_NAME_CHARS = 2
-
 # ------------------------------------------------------------------- fees --
 
 ACCEPTANCE_FEE_WORD = "受理费"

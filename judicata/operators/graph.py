@@ -94,6 +94,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     strength = und.groupBy("a").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree")).checkpoint()
     n = strength.count()
+    if n == 0:  # no edges, so no nodes to rank
+        return strength.select(F.col("a").alias("node"), F.lit(0.0).alias("rank"), "degree")
     total = strength.agg(F.sum("total_w")).first()[0]
     # Transition weights: share of j's total weight that flows to i.
     trans = und.join(strength.select("a", "total_w"), "a").select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from judicata.functions import names as N
 from judicata.functions import rules as R
 from judicata.functions import text as T
 from judicata.operators import documents as D
@@ -52,37 +53,16 @@ def firm_step6(f: Column) -> Column:
 
 # -------------------------------------------------------------------- L4 --
 
-def lawyer_name_from_token(token: Column) -> Column:
-    """Last non-empty piece between 人, or the token itself."""
-    pieces = F.filter(F.split(token, R.LAWYER_NAME_SPLIT_WORD, -1), lambda p: p != "")
-    return F.coalesce(F.try_element_at(pieces, F.lit(-1)), token)
-
-
-def lawyer_name_skipped(name: Column) -> Column:
-    """True when the candidate is an address, a personal detail or a role."""
-    place = None
-    for w in R.PLACE_WORDS:
-        c = F.endswith(name, F.lit(w)) | (F.contains(name, F.lit(w)) & (F.length(name) > 3))
-        place = c if place is None else (place | c)
-    short = (place | T.ends_with_any(name, R.LAWYER_SKIP_SUFFIXES)
-             | T.starts_with_any(name, R.LAWYER_SKIP_PREFIXES)
-             | T.contains_any(name, R.LAWYER_SKIP_WORDS))
-    long_ = (F.length(name) > 3) & (T.starts_with_any(name, R.LAWYER_LONG_SKIP_PREFIXES)
-                                    | T.contains_any(name, R.LAWYER_LONG_SKIP_WORDS))
-    return short | long_
-
-
-def lawyer_from_token(token: Column) -> Column:
-    """The lawyer name a token yields, or NULL."""
-    return lawyer_from_parts(token, lawyer_name_from_token(token))
-
-
-def lawyer_from_parts(token: Column, name: Column) -> Column:
-    """The lawyer name from a token and its candidate name, or NULL."""
-    cleaned = F.regexp_replace(name, R.NAME_NOISE_RE, "")
-    ok = ~token.rlike(R.LAWYER_TOKEN_SKIP_RE) & ~lawyer_name_skipped(name) \
-        & (F.length(cleaned) >= R.MIN_LAWYER_NAME_CHARS)
-    return F.when(ok, cleaned)
+def lawyer_tokens(counsel: Column) -> Column:
+    """The name tokens of all mentions with a valid firm, in mention order."""
+    valid = F.filter(counsel, lambda x: x["firm"].isNotNull())
+    tokens = F.flatten(F.transform(valid, lambda x: F.transform(
+        F.reverse(F.slice(x["tokens"], 1, F.size(x["tokens"]) - 1)),
+        lambda t, j: F.struct(
+            x["sentence_no"].alias("sentence_no"),
+            (F.size(x["tokens"]) - 2 - j).cast("int").alias("token_no"),
+            x["side"].alias("side"), t.alias("token"), N.listed_name(t).alias("lawyer"), x["firm"].alias("firm")))))
+    return F.filter(tokens, lambda y: y["lawyer"].isNotNull())
 
 
 # --------------------------------------------------------------- frames --
@@ -129,20 +109,9 @@ def with_counsel(docs: DataFrame) -> DataFrame:
     mentions = F.transform(mentions, lambda x: with_firm(x, firm_step6(x["firm"])))
     docs = docs.withColumn("counsel", mentions)
 
-    valid = F.filter(F.col("counsel"), lambda x: x["firm"].isNotNull())
-    per_token = F.flatten(F.transform(valid, lambda x: F.transform(
-        F.reverse(F.slice(x["tokens"], 1, F.size(x["tokens"]) - 1)),
-        lambda t, j: F.struct(
-            x["sentence_no"].alias("sentence_no"),
-            (F.size(x["tokens"]) - 2 - j).cast("int").alias("token_no"),
-            x["side"].alias("side"), t.alias("token"), lawyer_name_from_token(t).alias("name"),
-            x["firm"].alias("firm")))))
-    # The candidate name is its own field, so the skip tests read it instead
-    # of splitting the token again for every test.
-    per_token = F.transform(per_token, lambda y: F.struct(
+    found = F.transform(lawyer_tokens(F.col("counsel")), lambda y: F.struct(
         y["sentence_no"].alias("sentence_no"), y["token_no"].alias("token_no"), y["side"].alias("side"),
-        lawyer_from_parts(y["token"], y["name"]).alias("lawyer"), y["firm"].alias("firm")))
-    found = F.filter(per_token, lambda y: y["lawyer"].isNotNull())
+        y["lawyer"].alias("lawyer"), y["firm"].alias("firm")))
     docs = docs.withColumn("__found", found)
     # First mention of a name wins, whatever its side or firm.
     deduped = F.filter(F.col("__found"), lambda y, k: ~F.exists(
@@ -198,20 +167,7 @@ def extract_lawyer_names(judgments: DataFrame) -> DataFrame:
     """Every lawyer name found, before deduplication, in mention order."""
     docs = D.with_preamble(D.with_sentences(judgments))
     docs = T.fence(with_counsel(docs).select(*KEY, "doc_id", "counsel"))
-    valid = F.filter(F.col("counsel"), lambda x: x["firm"].isNotNull())
-    per_token = F.flatten(F.transform(valid, lambda x: F.transform(
-        F.reverse(F.slice(x["tokens"], 1, F.size(x["tokens"]) - 1)),
-        lambda t, j: F.struct(
-            x["sentence_no"].alias("sentence_no"),
-            (F.size(x["tokens"]) - 2 - j).cast("int").alias("token_no"),
-            x["side"].alias("side"), t.alias("token"), lawyer_name_from_token(t).alias("name"),
-            x["firm"].alias("firm")))))
-    per_token = F.transform(per_token, lambda y: F.struct(
-        y["sentence_no"].alias("sentence_no"), y["token_no"].alias("token_no"), y["side"].alias("side"),
-        y["token"].alias("token"), lawyer_from_parts(y["token"], y["name"]).alias("lawyer"),
-        y["firm"].alias("firm")))
-    return (docs.select(*KEY, "doc_id", F.explode_outer(per_token).alias("t")).where(F.col("t").isNotNull())
-            .where(F.col("t.lawyer").isNotNull())
+    return (docs.select(*KEY, "doc_id", F.explode_outer(lawyer_tokens(F.col("counsel"))).alias("t")).where(F.col("t").isNotNull())
             .select(*KEY, "doc_id", "t.sentence_no", "t.token_no", "t.side", "t.token", "t.lawyer", "t.firm"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from judicata.functions import names as N
 from judicata.functions import rules as R
 from judicata.functions import text as T
 from judicata.operators import documents as D
@@ -38,46 +39,16 @@ def officer_occurrences(sentences: Column) -> Column:
     return F.flatten(pairs)
 
 
-def clean_officer_name(raw: Column) -> Column:
-    """Strip dates, certification wording and name noise (before the length test)."""
-    s1 = F.when(F.length(raw) > R.OFFICER_DATE_MIN_CHARS_EXCLUSIVE,
-                F.regexp_replace(raw, R.OFFICER_DATE_NOISE_RE, "")).otherwise(raw)
-    return F.regexp_replace(s1, R.NAME_NOISE_RE, "")
-
-
-def officer_name_cuts(name: Column) -> Column:
-    """Cut at 附 as the fourth character, drop a trailing 人民/执行/见习/无误
-    from a name still longer than 3, then cut at 附 as the third character."""
-    cut4 = F.when((F.length(name) > 3) & (F.substring(name, 4, 1) == R.OFFICER_NAME_CUT_WORD),
-                  T.before_first(name, R.OFFICER_NAME_CUT_WORD)).otherwise(name)
-    return cut4
-
-
-def _suffix(name: Column) -> Column:
-    return F.when(F.length(name) > 3, F.regexp_replace(name, R.OFFICER_NAME_SUFFIX_RE, "")).otherwise(name)
-
-
-def _cut3(name: Column) -> Column:
-    return F.when((F.length(name) > 2) & (F.substring(name, 3, 1) == R.OFFICER_NAME_CUT_WORD),
-                  T.before_first(name, R.OFFICER_NAME_CUT_WORD)).otherwise(name)
-
-
 def with_officers(docs: DataFrame) -> DataFrame:
     """Add ``officers`` (occurrences with cleaned ``name`` and ``keep``) and ``panel``."""
     occ = officer_occurrences(F.col("sentences"))
 
-    def restruct(x, name):
+    def restruct(x, name, *more):
         return F.struct(x["sentence_no"].alias("sentence_no"), x["pos"].alias("pos"),
-                        x["title"].alias("title"), x["raw_name"].alias("raw_name"), name.alias("name"))
-
-    occ = F.transform(occ, lambda x: restruct(x, clean_officer_name(x["raw_name"])))
-    occ = F.transform(occ, lambda x: restruct(x, officer_name_cuts(x["name"])))
-    occ = F.transform(occ, lambda x: restruct(x, _suffix(x["name"])))
-    occ = F.transform(occ, lambda x: restruct(x, _cut3(x["name"])))
-    occ = F.transform(occ, lambda x: F.struct(
-        x["sentence_no"].alias("sentence_no"), x["pos"].alias("pos"), x["title"].alias("title"),
-        x["raw_name"].alias("raw_name"), x["name"].alias("name"),
-        F.length(x["name"]).between(R.MIN_OFFICER_NAME_CHARS, R.MAX_OFFICER_NAME_CHARS).alias("keep")))
+                        x["title"].alias("title"), x["raw_name"].alias("raw_name"), name.alias("name"), *more)
+
+    occ = F.transform(occ, lambda x: restruct(x, N.signed_name(x["raw_name"])))
+    occ = F.transform(occ, lambda x: restruct(x, x["name"], (x["name"] != "").alias("keep")))
     docs = docs.withColumn("officers", occ)
     kept = F.transform(F.filter(F.col("officers"), lambda x: x["keep"]),
                        lambda x: F.struct(x["title"].alias("title"), x["name"].alias("name")))
@@ -101,7 +72,7 @@ def clean_officer_names(judgments: DataFrame) -> DataFrame:
     """Officer occurrences whose cleaned name has two or three characters."""
     frame = officer_frame(judgments)
     return (frame.select(*KEY, "doc_id", F.explode_outer("officers").alias("o")).where(F.col("o").isNotNull())
-            .where(F.col("o.keep"))
+            .where(F.length("o.name").between(2, 3))
             .select(*KEY, "doc_id", "o.sentence_no", "o.pos", "o.title", "o.raw_name", "o.name"))
 
 

@@ -20,12 +20,8 @@ from pyspark.sql import functions as F
 from judicata.functions import rules as R
 from judicata.functions import text as T
 from judicata.operators import documents as D
-from judicata.session import broadcast_bounded
 
 KEY = ["source_file", "line_no"]
-# Dictionaries are fixed files of a few thousand lines; above this bound they
-# are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_DICTIONARY_ROWS = 2_000_000
 
 PARTIES_TYPE = "array<struct<role:string,name:string,party_type:string>>"
 
@@ -136,19 +132,36 @@ def with_cause_phrase(docs: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- P6 --
 
+def _pieces(text: Column) -> Column:
+    """Every distinct character and pair of neighbouring characters."""
+    return F.array_distinct(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
+        lambda i: F.array(F.call_function("substring", text, i, F.lit(1)), F.call_function("substring", text, i, F.lit(2))))))
+
+
 def with_cause_candidates(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Left-join rows holding a ``phrase`` to every taxonomy name it contains or
     that contains it (adds ``cand_level``, ``cand_cause``).
 
-    The taxonomy is a fixed-size dictionary, broadcast after a size check, and
-    the containment test runs as a broadcast nested-loop join on the streamed
-    rows; rows with a NULL phrase keep exactly one row with no candidate.
+    Text that contains another also holds its first two characters.  These
+    are the join key, once for each direction, so the join is a hash join whatever the
+    taxonomy's size.  A row is repeated for each piece of its phrase, with or
+    without a candidate; a row with a NULL phrase stays single.
     """
-    tax = broadcast_bounded(taxonomy.select(F.col("level").alias("cand_level"), F.col("cause").alias("cand_cause")),
-                            MAX_BROADCAST_DICTIONARY_ROWS)
-    phrase = rows["phrase"]
-    cond = phrase.isNotNull() & (F.contains(tax["cand_cause"], phrase) | F.contains(phrase, tax["cand_cause"]))
-    return rows.join(tax, cond, "left")
+    phrase, name = F.col("phrase"), F.col("cause")
+
+    def keys(starts: Column, inside: Column) -> Column:
+        return F.concat(F.transform(starts, lambda k: F.concat(F.lit("<"), k)),
+                        F.transform(inside, lambda k: F.concat(F.lit(">"), k)))
+
+    def first(text: Column) -> Column:
+        return F.array(F.substring(text, 1, 2))
+
+    tax = taxonomy.select(F.col("level").alias("cand_level"), name.alias("cand_cause"),
+                          F.explode(keys(first(name), _pieces(name))).alias("__name_key"))
+    keyed = rows.withColumn("__key", F.explode_outer(F.when(phrase.isNotNull(), keys(_pieces(phrase), first(phrase)))))
+    near = F.contains(tax["cand_cause"], keyed["phrase"]) | F.contains(keyed["phrase"], tax["cand_cause"])
+    return keyed.join(tax, (keyed["__key"] == tax["__name_key"]) & near, "left").drop("__key", "__name_key")
 
 
 def best_cause() -> Column:
@@ -178,20 +191,16 @@ def match_cause(phrases: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def classify_party_rows(rows: DataFrame, surnames: DataFrame, companies: DataFrame) -> DataFrame:
     """Add ``party_type`` to rows holding a ``name``.
 
-    Broadcast left joins against the dictionaries: the company list on the
+    Left joins against the dictionaries: the company list on the
     whole name, the surname list on the name's 1-, 2- and 3-character
     prefixes.
     """
-    comp = broadcast_bounded(companies.select(F.col("company").alias("__company")).withColumn(
-        "__is_company", F.lit(True)), MAX_BROADCAST_DICTIONARY_ROWS)
+    comp = companies.select(F.col("company").alias("__company")).withColumn("__is_company", F.lit(True))
     out = rows.join(comp, rows["name"] == comp["__company"], "left").drop("__company")
     sn = surnames.select("surname", "n_chars")
-    # One size check covers the three prefix lists, each a subset of the table.
-    small = sn.limit(MAX_BROADCAST_DICTIONARY_ROWS + 1).count() <= MAX_BROADCAST_DICTIONARY_ROWS
     for k in (1, 2, 3):
         side = (sn.where(F.col("n_chars") == k).select(F.col("surname").alias(f"__s{k}"))
                 .withColumn(f"__is_s{k}", F.lit(True)))
-        side = F.broadcast(side) if small else side
         out = out.join(side, F.substring(out["name"], 1, k) == side[f"__s{k}"], "left").drop(f"__s{k}")
     surname_hit = F.coalesce(F.col("__is_s1"), F.col("__is_s2"), F.col("__is_s3"), F.lit(False))
     ptype = (F.when(F.coalesce(F.col("__is_company"), F.lit(False)), F.lit(R.PARTY_TYPE_LABELLED))

@@ -73,7 +73,7 @@ def write_by_source_file(spark: SparkSession, base_dir: str) -> DataFrame:
     fees = SK.materialize(FE.court_fees(Inputs(spark, base_dir).judgments), fresh_path(spark, "court_fees"))
     path = fresh_path(spark, "court_fees_by_file")
     SK.write_by_source_file(fees, path, SK.delimited_line(court_fee_line_columns()))
-    written = spark.read.text(path)
+    written = spark.read.text(path, lineSep="\n")
     return written.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

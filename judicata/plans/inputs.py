@@ -10,20 +10,6 @@ from judicata.sources import readers as RD
 from judicata.sources import tables as TB
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Hash-partition a scan that yields fewer splits than the cluster has cores.
-
-    Judgment text is the expensive input; a table stored as a few large
-    files would otherwise be processed by a few tasks.  A scan that already
-    has enough splits (any large input) is returned untouched, so no shuffle
-    is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, "source_file", "line_no")
-
-
 class Inputs:
     """Lazily built inputs of one folder; every property returns a new plan."""
 
@@ -34,7 +20,7 @@ class Inputs:
     # raw tables
     @property
     def judgment_lines(self) -> DataFrame:
-        return spread(TB.judgment_lines(self.spark, self.base_dir))
+        return TB.judgment_lines(self.spark, self.base_dir)
 
     @property
     def metadata_lines(self) -> DataFrame:

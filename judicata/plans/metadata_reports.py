@@ -25,7 +25,7 @@ def write_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
     and return the lines as read back from it."""
     path = fresh_path(spark, "case_metadata_text")
     SK.write_delimited(Inputs(spark, base_dir).case_metadata, path, SK.METADATA_LINE_COLUMNS)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def clean_courts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from judicata.functions import text as T
 from judicata.operators import parties as P
 from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
-from judicata.session import broadcast_bounded, fresh_path
+from judicata.session import fresh_path
 from judicata.sources import sinks as SK
 
 KEY = ["source_file", "line_no"]
@@ -99,7 +99,7 @@ def cause_level_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     matched = current_case_parties(inp).where(F.col("cause").isNotNull()) \
         .select("doc_id", "cause", "cause_level")
-    anc = broadcast_bounded(cause_ancestors(inp.cause_lines), P.MAX_BROADCAST_DICTIONARY_ROWS)
+    anc = cause_ancestors(inp.cause_lines)
     hits = matched.join(anc, (matched["cause"] == anc["cause"]) & (matched["cause_level"] == anc["level"])) \
         .select("doc_id", F.col("anc_level").alias("level"), F.col("ancestor").alias("cause"))
     counts = hits.groupBy("level", "cause").agg(F.count_distinct("doc_id").alias("n_cases"))

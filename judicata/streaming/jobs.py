@@ -34,7 +34,7 @@ from judicata.sources import readers as RD
 RAW_LINES_SCHEMA = "source_file string, line_no bigint, line string"
 
 
-def raw_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1,
+def raw_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000,
                     fmt: str = "parquet") -> DataFrame:
     """The landing folder as a stream of raw lines, a few files per micro-batch.
 
@@ -73,13 +73,14 @@ def _foreach(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str
 
 def start_judgment_ingest(spark: SparkSession, landing_dir: str, table_dir: str, quarantine_dir: str,
                           checkpoint_dir: str, available_now: bool = True,
-                          fmt: str = "parquet") -> list[StreamingQuery]:
+                          fmt: str = "parquet",
+                          max_files_per_trigger: int = 1000) -> list[StreamingQuery]:
     """Parse judgment lines into a table and quarantine rejected lines.
 
     Two file-sink queries over the same landing folder, each with its own
     checkpoint: parsed rows with their crawl date, and rejected lines.
     """
-    lines = raw_line_stream(spark, landing_dir, fmt=fmt)
+    lines = raw_line_stream(spark, landing_dir, max_files_per_trigger, fmt=fmt)
     parsed = RD.parse_judgment_lines(lines)
     kept = (parsed.where(F.col("reject_reason").isNull())
             .select("source_file", "line_no", "doc_id", "body",
@@ -92,29 +93,32 @@ def start_judgment_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def start_court_fees(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
+                     available_now: bool = True, fmt: str = "parquet",
+                     max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Court-fee rows of each landing file, appended as files are processed."""
-    judgments = RD.read_judgments(raw_line_stream(spark, landing_dir, fmt=fmt))
+    judgments = RD.read_judgments(raw_line_stream(spark, landing_dir, max_files_per_trigger, fmt=fmt))
     return _sink(FE.court_fees(judgments), out_dir, checkpoint_dir, available_now)
 
 
 def start_case_parties(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        taxonomy: DataFrame, surnames: DataFrame, companies: DataFrame,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                       max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Parties and cause of each landing file; dictionaries are read once and cached."""
     tax, sn, co = taxonomy.cache(), surnames.cache(), companies.cache()
 
     def build(batch: DataFrame) -> DataFrame:
         return P.case_parties(RD.read_judgments(batch), tax, sn, co)
 
-    return _foreach(raw_line_stream(spark, landing_dir), _batch_writer(out_dir, build),
+    return _foreach(raw_line_stream(spark, landing_dir, max_files_per_trigger), _batch_writer(out_dir, build),
                     checkpoint_dir, available_now)
 
 
 # ------------------------------------------------------- crawl volumes --
 
 def start_crawl_volume(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = True) -> list[StreamingQuery]:
+                       available_now: bool = True,
+                       max_files_per_trigger: int = 1000) -> list[StreamingQuery]:
     """Lines, kept and rejected lines per crawl date, and each document's first crawl date.
 
     ``out_dir/counts`` gets per-batch line counts per crawl date;
@@ -122,7 +126,7 @@ def start_crawl_volume(spark: SparkSession, landing_dir: str, out_dir: str, chec
     kept crawl date changed, from a streaming aggregation whose state holds
     every document seen so far.
     """
-    lines = raw_line_stream(spark, landing_dir)
+    lines = raw_line_stream(spark, landing_dir, max_files_per_trigger)
     parsed = RD.parse_judgment_lines(lines).select(
         crawl_date(F.col("source_file")).alias("crawl_date"), "doc_id",
         F.col("reject_reason").isNull().alias("kept"))
@@ -158,14 +162,15 @@ def crawl_volume(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------ metadata --
 
 def start_live_cases(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True,
+                     max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Current court of every document, as metadata batches land.
 
     A streaming aggregation keeps each document's current metadata row (the
     greatest source_file, then line_no) in the state store; every batch
     appends the documents whose current row changed.
     """
-    rows = M.case_metadata(RD.read_case_metadata(raw_line_stream(spark, landing_dir)))
+    rows = M.case_metadata(RD.read_case_metadata(raw_line_stream(spark, landing_dir, max_files_per_trigger)))
     current = (rows.groupBy("doc_id")
                .agg(F.max(F.struct("source_file", "line_no", "court")).alias("cur")))
     return _foreach(current, _batch_writer(out_dir, lambda b: b), checkpoint_dir, available_now,
