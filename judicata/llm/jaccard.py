@@ -12,6 +12,8 @@ neighbourhood.  Every candidate pair is then verified on the sets themselves.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +44,7 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
         edge = np.searchsorted(at, spans.edge).tolist()
         for i, (a, b) in enumerate(zip(spans.edge[:-1].tolist(), spans.edge[1:].tolist())):
             if b - a >= n:
-                yield s.first + i, np.unique(grams[edge[i]:edge[i + 1]])
+                yield s.first + i, W.distinct(grams[edge[i]:edge[i + 1]])
             elif b > a:
                 yield s.first + i, W.ngrams(h[a:b], np.array([0, b - a]), b - a)[1]
             else:
@@ -58,26 +60,22 @@ class Bands:
         self.small = 0
         while self._differences(self.small + 1) <= 1 and self.small < 1000:
             self.small += 1
-        self.ratio = (self.q / self.p) ** 2
+        # The smallest size in each band; sizes beyond the last one do not occur.
+        self.low = [math.ceil((self.small + 1) * (self.q / self.p) ** (2 * band)) for band in range(64)]
 
     def _differences(self, size: int, partner: int | None = None) -> int:
         """The most elements in which a set and a similar partner (of any size, or at most so large) differ."""
         partner = size * self.q // self.p if partner is None else partner
         return (self.q - self.p) * (size + partner) // (self.q + self.p)
 
-    def _low(self, band: int) -> int:
-        """The smallest size in a band."""
-        return int(np.ceil((self.small + 1) * self.ratio ** band))
-
     def _signatures(self, grams: np.ndarray, band: int, segments: int) -> np.ndarray:
         tag = W.mix(np.array([(band << 1 | (segments == EACH)) + 1], U))
-        scrambled = W.mix(grams + tag)
         if segments == EACH:
-            return np.unique(scrambled)
-        segment = (scrambled % U(segments)).astype(np.int64)
+            return W.distinct(W.mix(grams + tag))
+        segment = (grams % U(segments)).astype(np.int64)
         total = np.zeros(segments, U)
-        np.add.at(total, segment, W.mix(scrambled))
-        used = np.unique(segment)
+        np.add.at(total, segment, grams)  # hashes themselves, so their sum stands for the segment's share
+        used = np.flatnonzero(np.bincount(segment, minlength=segments))
         return W.mix(total[used] + W.mix(used.astype(U) + tag))
 
     def groups(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
@@ -90,14 +88,12 @@ class Bands:
             yield W.mix(np.append(whole - grams, whole) if size > 1 else whole[None]), size + 1
         if size <= self.small:
             return
-        band = 0
-        while self._low(band + 1) <= size:
-            band += 1
+        band = bisect_right(self.low, size) - 1
         takes = [(band, self._differences(size))]
-        if band and size * self.p < self._low(band) * self.q:  # partners in the band below
-            takes.append((band - 1, self._differences(size, self._low(band) - 1)))
+        if band and size * self.p < self.low[band] * self.q:  # partners in the band below
+            takes.append((band - 1, self._differences(size, self.low[band] - 1)))
         for band, differences in takes:
-            found = self._signatures(grams, band, -(-self._low(band + 1) // 2))
+            found = self._signatures(grams, band, -(-self.low[band + 1] // 2))
             yield found, differences + 1
             if len(found) <= differences:  # too few segments to be sure that one agrees
                 yield self._signatures(grams, band, EACH), differences + 1
@@ -105,13 +101,9 @@ class Bands:
 
 def _all_signatures(bands: Bands, n: int):
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        seen = set()
         for _, grams in shingle_sets(batch.column(0), n):
-            whole = grams.tobytes()
-            if len(grams) and hash(whole) not in seen:
-                seen.add(hash(whole))
             for found, _ in bands.groups(grams):
-                yield np.unique(found)
+                yield W.distinct(found)
     return keys
 
 
@@ -133,7 +125,7 @@ def _profiles(bands: Bands, repeated: Repeated, n: int):
                         left = needed - int((~shared).sum())  # the cheapest are those of this document alone
                         if left > 0:
                             keep.append(np.sort(found[shared])[:left])
-                keep = np.unique(np.concatenate(keep)).view(np.int64) if keep else np.zeros(0, np.int64)
+                keep = W.distinct(np.concatenate(keep)).view(np.int64) if keep else np.zeros(0, np.int64)
                 same.append(None if twin == ids[i] else twin)
                 offered.append(keep)
                 sets.append(grams.tobytes() if len(keep) else None)

@@ -47,8 +47,8 @@ def _features(s: W.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         longer = spans.end - spans.start >= k
         stem = W.hashes(low.data, W.Spans(spans.start[longer], spans.start[longer] + k, spans.edge))
         found.append(doc[longer] << FEATURE_BITS | (stem >> U(64 - FEATURE_BITS)).astype(np.int64))
-    pair = np.unique(np.concatenate(found))
-    distinct = np.bincount(np.unique(found[0]) >> FEATURE_BITS, minlength=n)
+    pair = W.distinct(np.concatenate(found))
+    distinct = np.bincount(W.distinct(found[0]) >> FEATURE_BITS, minlength=n)
 
     def count(mask: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(mask)])[s.off])

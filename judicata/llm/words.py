@@ -23,9 +23,21 @@ _STEP = U(0xD6E8FEB86659FD93)
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit affects every output bit."""
-    h = (h ^ (h >> U(30))) * U(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> U(27))) * U(0x94D049BB133111EB)
-    return h ^ (h >> U(31))
+    x = h >> U(30)
+    x ^= h
+    x *= U(0xBF58476D1CE4E5B9)
+    x ^= x >> U(27)
+    x *= U(0x94D049BB133111EB)
+    x ^= x >> U(31)
+    return x
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values of an integer array in ascending order."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
 
 
 _BYTE = mix(np.arange(1, 257, dtype=U) * U(_BASE))
