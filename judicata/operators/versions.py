@@ -47,9 +47,13 @@ def current_rows(frame: DataFrame, payload: list[str]) -> DataFrame:
 
 
 def latest_judgments(judgments: DataFrame) -> DataFrame:
-    """One current version per doc_id with its body and version counts."""
-    fp = body_fingerprint(F.col("body"))
-    stats = (judgments.groupBy("doc_id")
+    """One current version per doc_id with its body and version counts.
+
+    The counts come from keys and digests alone; bodies move once, for the join.
+    """
+    fp = F.col("fp")
+    stats = (judgments.select("doc_id", "source_file", "line_no", body_fingerprint(F.col("body")).alias("fp"))
+             .groupBy("doc_id")
              .agg(F.max(F.struct("source_file", "line_no")).alias("cur"),
                   F.count(F.lit(1)).alias("n_versions"),
                   F.count_distinct(fp).alias("n_distinct_bodies"))
@@ -105,6 +109,13 @@ def case_metadata_upsert(case_metadata: DataFrame) -> DataFrame:
                     "version_count"))
 
 
+def merge_upserts(parts: DataFrame) -> DataFrame:
+    """One row per doc_id from the rows of several upsert tables, each built from metadata lines of its own."""
+    cur = F.max(F.struct(*_UPSERT_VALUE_COLUMNS)).alias("cur")
+    return (parts.groupBy("doc_id").agg(cur, F.sum("version_count").alias("version_count"))
+            .select("doc_id", *[F.col("cur." + c).alias(c) for c in _UPSERT_VALUE_COLUMNS], "version_count"))
+
+
 def merge_metadata_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge one batch of case_metadata rows into an upsert table.
 

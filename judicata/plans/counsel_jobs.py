@@ -13,7 +13,7 @@ from judicata.operators import officers as O
 from judicata.operators import sequences as Q
 from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
-from judicata.session import fresh_path
+from judicata.session import output_paths
 from judicata.sources import sinks as SK
 
 KEY = ["source_file", "line_no"]
@@ -59,11 +59,17 @@ def list_opposing_counsel(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.list_opposing_counsel(Inputs(spark, base_dir).judgments)
 
 
-def lawyer_judge(spark: SparkSession, base_dir: str) -> DataFrame:
+def lawyer_judge(spark: SparkSession, base_dir: str, text_dir: str | None = None,
+                 out_dir: str | None = None) -> DataFrame:
     """One row per lawyer per judgment line with firm, panel and counsel lists,
-    also written as text lines doc_id|lawyer|firm|title-name,…|lawyer-firm,…|lawyer-firm,…"""
-    rows = SK.materialize(L.lawyer_judge(Inputs(spark, base_dir).judgments), fresh_path(spark, "lawyer_judge"))
-    SK.write_lines(rows.select(SK.lawyer_judge_line(rows).alias("line")), fresh_path(spark, "lawyer_judge_text"))
+    also written as text lines doc_id|lawyer|firm|title-name,…|lawyer-firm,…|lawyer-firm,…
+
+    ``text_dir`` names crawled judgment files to read instead of the table;
+    the results go to ``out_dir/table`` and ``out_dir/text``.
+    """
+    table, text = output_paths(spark, "lawyer_judge", out_dir)
+    rows = SK.materialize(L.lawyer_judge(Inputs(spark, base_dir, judgment_text=text_dir).judgments), table)
+    SK.write_lines(rows.select(SK.lawyer_judge_line(rows).alias("line")), text)
     return rows
 
 
@@ -114,12 +120,16 @@ def lawyer_caseload(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def law_firm_caseload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judgments and mentions per normalised law firm, by side."""
-    rows = _firm_rows(Inputs(spark, base_dir))
+    docs = _firm_docs(Inputs(spark, base_dir))
+    firm = F.col("firm")
+    rows = docs.select("*", F.explode_outer(F.array_distinct(F.transform("firm_mentions", lambda m: m["firm"])))
+                       .alias("firm")).where(firm.isNotNull())
+    # A document gives one row per firm, so plain sums count documents.
     return rows.groupBy("firm").agg(
-        F.count_distinct("doc_id").alias("n_cases"),
-        F.count(F.lit(1)).alias("n_mentions"),
-        F.count_distinct(F.when(F.col("side") == R.SIDE_CLAIMANT, F.col("doc_id"))).alias("n_claimant_cases"),
-        F.count_distinct(F.when(F.col("side") == R.SIDE_RESPONDENT, F.col("doc_id"))).alias("n_respondent_cases"))
+        F.count(F.lit(1)).alias("n_cases"),
+        F.sum(F.size(F.filter("firm_mentions", lambda m: m["firm"] == firm))).alias("n_mentions"),
+        F.count_if(F.array_contains("claimant_firms", firm)).alias("n_claimant_cases"),
+        F.count_if(F.array_contains("respondent_firms", firm)).alias("n_respondent_cases"))
 
 
 def _firm_court_cases(inp: Inputs) -> DataFrame:

@@ -10,7 +10,7 @@ from judicata.operators import fees as FE
 from judicata.operators import parties as P
 from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
-from judicata.session import fresh_path
+from judicata.session import fresh_path, output_paths
 from judicata.sources import sinks as SK
 
 KEY = ["source_file", "line_no"]
@@ -53,10 +53,16 @@ def resolve_payer_amount(spark: SparkSession, base_dir: str) -> DataFrame:
     return _burden_rows(spark, base_dir).select(*KEY, "doc_id", "amount_rule", "implied_amount")
 
 
-def court_fees(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Court fees per judgment line, also written as pipe-delimited text."""
-    fees = SK.materialize(FE.court_fees(Inputs(spark, base_dir).judgments), fresh_path(spark, "court_fees"))
-    SK.write_delimited(fees, fresh_path(spark, "court_fees_text"), court_fee_line_columns())
+def court_fees(spark: SparkSession, base_dir: str, text_dir: str | None = None,
+               out_dir: str | None = None) -> DataFrame:
+    """Court fees per judgment line, also written as pipe-delimited text.
+
+    ``text_dir`` names crawled judgment files to read instead of the table;
+    the results go to ``out_dir/table`` and ``out_dir/text``.
+    """
+    table, text = output_paths(spark, "court_fees", out_dir)
+    fees = SK.materialize(FE.court_fees(Inputs(spark, base_dir, judgment_text=text_dir).judgments), table)
+    SK.write_delimited(fees, text, court_fee_line_columns())
     return fees
 
 

@@ -107,6 +107,7 @@ def explode_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every word over all raw metadata lines, also written
     as '(word,n)' text lines."""
-    counts = W.word_count(W.explode_words(Inputs(spark, base_dir).metadata_lines))
-    SK.write_word_counts(counts, fresh_path(spark, "word_count"))
+    counts = SK.materialize(W.word_count(W.explode_words(Inputs(spark, base_dir).metadata_lines)),
+                            fresh_path(spark, "word_count"))
+    SK.write_word_counts(counts, fresh_path(spark, "word_count_text"))
     return counts

@@ -11,19 +11,30 @@ from judicata.sources import tables as TB
 
 
 class Inputs:
-    """Lazily built inputs of one folder; every property returns a new plan."""
+    """Lazily built inputs of one folder; every property returns a new plan.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    Judgment or metadata lines can come from a folder of crawled ``.txt``
+    files instead of their table.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, judgment_text: str | None = None,
+                 metadata_text: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.judgment_text = judgment_text
+        self.metadata_text = metadata_text
 
     # raw tables
     @property
     def judgment_lines(self) -> DataFrame:
+        if self.judgment_text:
+            return RD.read_text_lines(self.spark, self.judgment_text)
         return TB.judgment_lines(self.spark, self.base_dir)
 
     @property
     def metadata_lines(self) -> DataFrame:
+        if self.metadata_text:
+            return RD.read_text_lines(self.spark, self.metadata_text)
         return TB.metadata_lines(self.spark, self.base_dir)
 
     # parsed inputs

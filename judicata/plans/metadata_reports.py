@@ -9,15 +9,26 @@ from judicata.functions.dates import parse_judgment_date
 from judicata.operators import metadata as M
 from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
-from judicata.session import fresh_path
+from judicata.session import fresh_path, output_paths
 from judicata.sources import sinks as SK
 
 KEY = ["source_file", "line_no"]
 
 
-def case_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed case metadata, one row per kept metadata line."""
-    return Inputs(spark, base_dir).case_metadata
+def case_metadata(spark: SparkSession, base_dir: str, text_dir: str | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Typed case metadata, one row per kept metadata line.
+
+    ``text_dir`` names crawled metadata files to read instead of the table.
+    With ``out_dir``, the rows are also written to ``out_dir/table`` and, as
+    pipe-delimited lines, to ``out_dir/text``.
+    """
+    rows = Inputs(spark, base_dir, metadata_text=text_dir).case_metadata
+    if out_dir:
+        table, text = output_paths(spark, "case_metadata", out_dir)
+        rows = SK.materialize(rows, table)
+        SK.write_delimited(rows, text, SK.METADATA_LINE_COLUMNS)
+    return rows
 
 
 def write_delimited(spark: SparkSession, base_dir: str) -> DataFrame:

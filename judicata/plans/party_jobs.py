@@ -10,7 +10,7 @@ from judicata.functions import text as T
 from judicata.operators import parties as P
 from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
-from judicata.session import fresh_path
+from judicata.session import output_paths
 from judicata.sources import sinks as SK
 
 KEY = ["source_file", "line_no"]
@@ -57,14 +57,19 @@ def _case_parties(inp: Inputs) -> DataFrame:
     return P.case_party_rows(inp.judgments, inp.taxonomy, inp.surnames, inp.companies)
 
 
-def case_parties(spark: SparkSession, base_dir: str) -> DataFrame:
+def case_parties(spark: SparkSession, base_dir: str, text_dir: str | None = None,
+                 out_dir: str | None = None) -> DataFrame:
     """Typed parties and cause per judgment line, also written as text lines
-    doc_id|cause|role-name-party_type,..."""
-    out = SK.materialize(_case_parties(Inputs(spark, base_dir)).drop("cause_level"),
-                         fresh_path(spark, "case_parties"))
+    doc_id|cause|role-name-party_type,...
+
+    ``text_dir`` names crawled judgment files to read instead of the table;
+    the results go to ``out_dir/table`` and ``out_dir/text``.
+    """
+    table, text = output_paths(spark, "case_parties", out_dir)
+    out = SK.materialize(_case_parties(Inputs(spark, base_dir, judgment_text=text_dir)).drop("cause_level"), table)
     party_text = F.array_join(F.transform("parties", lambda p: F.concat_ws(
         "-", p["role"], p["name"], p["party_type"])), ",")
-    SK.write_delimited(out, fresh_path(spark, "case_parties_text"), ["doc_id", "cause", party_text])
+    SK.write_delimited(out, text, ["doc_id", "cause", party_text])
     return out
 
 
@@ -75,9 +80,16 @@ def current_case_parties(inp: Inputs) -> DataFrame:
     return V.current_rows(_case_parties(inp), ["cause", "cause_level", "parties"])
 
 
+def current_causes(inp: Inputs) -> DataFrame:
+    """doc_id, cause and cause_level of the current line of each doc_id; parties are not typed for it."""
+    phrase = F.when(F.col("n_sentences") >= R.MIN_SENTENCES_FOR_PARTIES, F.col("phrase")).alias("phrase")
+    lines = P.party_frame(inp.judgments).select(*KEY, "doc_id", phrase)
+    return P.match_cause(V.current_rows(lines, ["phrase"]).select("doc_id", "phrase"), inp.taxonomy)
+
+
 def cause_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judgments per matched cause (current lines only)."""
-    rows = current_case_parties(Inputs(spark, base_dir))
+    rows = current_causes(Inputs(spark, base_dir))
     return rows.groupBy("cause").agg(F.count(F.lit(1)).alias("n_cases"))
 
 
@@ -97,7 +109,7 @@ def cause_ancestors(cause_lines: DataFrame) -> DataFrame:
 def cause_level_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case counts rolled up the taxonomy: each name counts its descendants' cases."""
     inp = Inputs(spark, base_dir)
-    matched = current_case_parties(inp).where(F.col("cause").isNotNull()) \
+    matched = current_causes(inp).where(F.col("cause").isNotNull()) \
         .select("doc_id", "cause", "cause_level")
     anc = cause_ancestors(inp.cause_lines)
     hits = matched.join(anc, (matched["cause"] == anc["cause"]) & (matched["cause_level"] == anc["level"])) \
@@ -115,7 +127,7 @@ def _with_court(inp: Inputs, rows: DataFrame) -> DataFrame:
 def top_causes_per_court(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most frequent causes at each court."""
     inp = Inputs(spark, base_dir)
-    rows = _with_court(inp, current_case_parties(inp).select("doc_id", "cause")).where(
+    rows = _with_court(inp, current_causes(inp).select("doc_id", "cause")).where(
         F.col("cause").isNotNull())
     counts = rows.groupBy("court", "cause").agg(F.count(F.lit(1)).alias("n_cases"))
     w = Window.partitionBy("court").orderBy(F.col("n_cases").desc(), F.col("cause"))

@@ -57,6 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def output_paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
+    """Where a job writes its table and its text lines: under ``out_dir``, or new paths if there is none."""
+    if out_dir:
+        return os.path.join(out_dir, "table"), os.path.join(out_dir, "text")
+    return fresh_path(spark, name), fresh_path(spark, name + "_text")
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")

@@ -11,18 +11,20 @@ processed are not read again and no row is lost or written twice.
   each batch into a folder named after its batch id, replaced as a whole if
   the batch is re-run after a failure.
 * Jobs that need per-document state across batches (new documents per crawl
-  date, live cases per court) keep it in Spark's state store through a
-  streaming aggregation; the changed rows of each batch are appended, and
-  the current answer is the latest row per key.
+  date, live cases per court) keep it in Spark's state store, and each batch
+  writes what changed.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from judicata.functions.dates import crawl_date
 from judicata.operators import fees as FE
@@ -32,6 +34,7 @@ from judicata.operators import versions as V
 from judicata.sources import readers as RD
 
 RAW_LINES_SCHEMA = "source_file string, line_no bigint, line string"
+COMPACT_EVERY = 50  # batches of the metadata upsert
 
 
 def raw_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000,
@@ -161,55 +164,84 @@ def crawl_volume(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ metadata --
 
+def _court_moves(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a document's current metadata row; report the court it joins and the one it leaves."""
+    old = state.get if state.exists else None
+    new = old
+    for part in rows:
+        for file, line, court in zip(part["source_file"], part["line_no"], part["court"]):
+            if new is None or (file, int(line)) > new[:2]:
+                new = (file, int(line), court if isinstance(court, str) else None)
+    if new != old:
+        state.update(new)
+    if old is None:
+        yield pd.DataFrame({"court": [new[2]], "change": [1]})
+    elif new[2] != old[2]:
+        yield pd.DataFrame({"court": [new[2], old[2]], "change": [1, -1]})
+
+
 def start_live_cases(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                      available_now: bool = True,
                      max_files_per_trigger: int = 1000) -> StreamingQuery:
-    """Current court of every document, as metadata batches land.
+    """Number of documents per court, brought up to date by every batch of metadata.
 
-    A streaming aggregation keeps each document's current metadata row (the
-    greatest source_file, then line_no) in the state store; every batch
-    appends the documents whose current row changed.
+    The state store keeps each document's current row (the greatest
+    source_file, then line_no).  A batch yields only the courts that gained
+    or lost documents; they are added to the counts of the batch before, and the new
+    counts, one row per court, are written to ``out_dir/batch_id=N``.
     """
     rows = M.case_metadata(RD.read_case_metadata(raw_line_stream(spark, landing_dir, max_files_per_trigger)))
-    current = (rows.groupBy("doc_id")
-               .agg(F.max(F.struct("source_file", "line_no", "court")).alias("cur")))
-    return _foreach(current, _batch_writer(out_dir, lambda b: b), checkpoint_dir, available_now,
-                    mode="update")
+    moves = rows.select("doc_id", "source_file", "line_no", "court").groupBy("doc_id").applyInPandasWithState(
+        _court_moves, "court string, change long", "source_file string, line_no long, court string", "update",
+        GroupStateTimeout.NoTimeout)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select("court", F.col("change").alias("n_cases"))
+        if batch_id > 0:
+            changes = changes.unionByName(spark.read.parquet(os.path.join(out_dir, f"batch_id={batch_id - 1}")))
+        (changes.groupBy("court").agg(F.sum("n_cases").alias("n_cases"))
+         .write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}")))
+
+    return _foreach(moves, count, checkpoint_dir, available_now, mode="update")
+
+
+def live_cases(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Cases per court as of the newest batch."""
+    counts = spark.read.parquet(out_dir)
+    newest = counts.agg(F.max("batch_id")).first()[0]
+    return counts.where((F.col("batch_id") == newest) & (F.col("n_cases") > 0)).select("court", "n_cases")
 
 
 def start_metadata_upsert(spark: SparkSession, landing_dir: str, table_root: str, checkpoint_dir: str,
                           available_now: bool = True, max_files_per_trigger: int = 1000) -> StreamingQuery:
-    """Merge each metadata batch into the keyed case_metadata table by doc_id.
+    """Keep the case_metadata table keyed by doc_id up to date, batch by batch.
 
-    Batch N reads the table as batch N-1 left it (``table_root/version=N-1``),
-    merges its rows with ``merge_metadata_batch`` and writes
-    ``table_root/version=N``.  A batch re-run after a failure starts from the
-    same version and writes the same result, and re-applying rows that are
-    already merged changes nothing.  Batches must arrive in source_file order.
+    Each batch writes only its own rows, one per doc_id, to a folder of its
+    own; a batch re-run after a failure replaces that folder.  Every
+    ``COMPACT_EVERY`` batches, all rows so far are merged into one table, so a reader
+    never has more folders than that to merge.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = M.case_metadata(RD.read_case_metadata(batch))
-        if batch_id == 0:
-            current = V.case_metadata_upsert(rows.limit(0))
-        else:
-            current = spark.read.parquet(os.path.join(table_root, f"version={batch_id - 1}"))
-        merged = V.merge_metadata_batch(current, rows).select(*V.UPSERT_COLUMNS)
-        merged.write.mode("overwrite").parquet(os.path.join(table_root, f"version={batch_id}"))
+        rows = V.case_metadata_upsert(M.case_metadata(RD.read_case_metadata(batch)))
+        rows.write.mode("overwrite").parquet(os.path.join(table_root, f"batch-{batch_id}"))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            merged = _merged_metadata(spark, table_root, batch_id - COMPACT_EVERY, batch_id)
+            merged.write.mode("overwrite").parquet(os.path.join(table_root, f"merged-{batch_id}"))
 
     stream = raw_line_stream(spark, landing_dir, max_files_per_trigger)
     return _foreach(stream, merge, checkpoint_dir, available_now)
 
 
-def metadata_upsert_version(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame:
-    """The keyed metadata table as of ``batch_id``."""
-    return spark.read.parquet(os.path.join(table_root, f"version={batch_id}"))
+def _merged_metadata(spark: SparkSession, table_root: str, merged: int, last: int) -> DataFrame:
+    """The table merged up to one batch (none if negative) with the batches after it."""
+    parts = [f"merged-{merged}"] if merged >= 0 else []
+    parts += [f"batch-{i}" for i in range(max(merged, -1) + 1, last + 1)]
+    return V.merge_upserts(spark.read.parquet(*[os.path.join(table_root, part) for part in parts]))
 
 
-def live_cases(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Cases per court from the latest current row of each document."""
-    changes = spark.read.parquet(out_dir)
-    latest = changes.groupBy("doc_id").agg(F.max("cur").alias("cur"))
-    return latest.groupBy(F.col("cur.court").alias("court")).agg(F.count(F.lit(1)).alias("n_cases"))
+def metadata_upsert_version(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame:
+    """The keyed metadata table as of ``batch_id``."""
+    return _merged_metadata(spark, table_root, (batch_id + 1) // COMPACT_EVERY * COMPACT_EVERY - 1, batch_id)
 
 
 def run_to_end(queries) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from judicata.operators import fees as FE
 from judicata.operators import lawyers as L
+from judicata.operators import officers as O
 from judicata.operators import parties as P
 from judicata.plans import counsel_jobs as C
 from judicata.plans import fee_jobs as FJ
@@ -49,6 +50,11 @@ def base(spark, sf001):
         "source_file", "line_no", "doc_id", F.col("acceptance_fee").cast("string").alias("fee_s"),
         F.col("claim_amount").cast("string").alias("claim_s"), "amount_rule",
         F.col("implied_amount").cast("string").alias("implied_s")))
+    put("lawyers", L.dedupe_lawyers(inp.judgments))
+    put("officers", O.collect_panels(inp.judgments).select("source_file", "line_no", "doc_id", F.explode("panel").alias("o"))
+        .select("source_file", "line_no", "doc_id", "o.title", "o.name"))
+    con.execute("CREATE VIEW cur_lawyers AS SELECT l.* FROM lawyers l JOIN keys k USING (source_file, line_no)")
+    con.execute("CREATE VIEW cur_officers AS SELECT o.* FROM officers o JOIN keys k USING (source_file, line_no)")
     con.execute("CREATE TABLE taxonomy AS SELECT * FROM read_parquet('%s/cause_lines.parquet')" % sf001)
     con.execute("""CREATE VIEW cur_firms AS SELECT f.* FROM firms f JOIN keys k USING (source_file, line_no)""")
     con.execute("""CREATE VIEW cur_lines AS SELECT l.* FROM lines l JOIN keys k USING (source_file, line_no)""")
@@ -61,6 +67,21 @@ def base(spark, sf001):
 
 
 SQL = {
+    "lawyer_caseload": """
+        SELECT lawyer, firm, count(DISTINCT doc_id) AS n_cases,
+               count(DISTINCT CASE WHEN side = 'claimant' THEN doc_id END) AS n_claimant_cases,
+               count(DISTINCT CASE WHEN side = 'respondent' THEN doc_id END) AS n_respondent_cases
+        FROM cur_lawyers GROUP BY lawyer, firm""",
+    "officer_caseload": """
+        SELECT u.court, o.title, o.name, count(DISTINCT o.doc_id) AS n_cases
+        FROM cur_officers o LEFT JOIN upsert u USING (doc_id) GROUP BY ALL""",
+    "officer_co_sitting_pairs": """
+        SELECT a.name AS officer_a, b.name AS officer_b, count(DISTINCT a.doc_id) AS n_cases
+        FROM cur_officers a JOIN cur_officers b ON a.doc_id = b.doc_id AND a.name < b.name GROUP BY ALL""",
+    "presiding_judge_lawyer_encounters": """
+        SELECT u.court, o.name AS presiding_judge, l.lawyer, l.firm, count(DISTINCT o.doc_id) AS n_cases
+        FROM cur_officers o JOIN cur_lawyers l USING (doc_id) LEFT JOIN upsert u USING (doc_id)
+        WHERE o.title = '审判长' GROUP BY ALL""",
     "law_firm_caseload": """
         SELECT firm, count(DISTINCT doc_id) AS n_cases, count(*) AS n_mentions,
                count(DISTINCT CASE WHEN side = 'claimant' THEN doc_id END) AS n_claimant_cases,
@@ -157,6 +178,9 @@ SQL = {
 }
 
 SPARK = {
+    "lawyer_caseload": C.lawyer_caseload, "officer_caseload": C.officer_caseload,
+    "officer_co_sitting_pairs": C.officer_co_sitting_pairs,
+    "presiding_judge_lawyer_encounters": C.presiding_judge_lawyer_encounters,
     "law_firm_caseload": C.law_firm_caseload, "law_firm_court_share": C.law_firm_court_share,
     "opposing_firm_pairs": C.opposing_firm_pairs, "co_counsel_firm_pairs": C.co_counsel_firm_pairs,
     "firm_case_gaps": C.firm_case_gaps, "cause_counts": PJ.cause_counts,
@@ -238,6 +262,17 @@ def test_firm_networks_match_union_find(spark, sf001, base):
     assert got == want
 
 
+def test_lawyer_networks_match_union_find(spark, sf001, base):
+    by_doc = {}
+    for doc, *who in base.execute("SELECT DISTINCT doc_id, lawyer, firm FROM cur_lawyers").fetchall():
+        by_doc.setdefault(doc, []).append("@".join(x for x in who if x is not None))
+    nodes = sorted({x for xs in by_doc.values() for x in xs})
+    want = union_find(nodes, [(xs[0], x) for xs in by_doc.values() for x in xs[1:]])
+    got = {"@".join(x for x in (r.lawyer, r.firm) if x is not None): (r.component, r.component_size)
+           for r in C.lawyer_network_components(spark, sf001).collect()}
+    assert got == want
+
+
 def test_firm_rank_matches_power_iteration(spark, sf001):
     pairs = [r for r in C.opposing_firm_pairs(spark, sf001).collect() if r.firm_a != r.firm_b]
     nodes = sorted({r.firm_a for r in pairs} | {r.firm_b for r in pairs})
