@@ -1,7 +1,7 @@
 """Graph algorithms on DataFrames: connected components and PageRank.
 
-Both iterate joins and aggregations until a fixed point, checkpointing the
-working tables to the shared checkpoint folder so lineage stays short and a
+Both iterate joins and aggregations until a fixed point, storing the working
+tables in the shared checkpoint folder so lineage stays short and a
 lost executor only recomputes the last round.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from judicata.session import checkpoint_root
+from judicata.session import checkpoint_root, stored
 
 
 def star_edges(memberships: DataFrame, group_col: str, node_col: str) -> DataFrame:
@@ -24,54 +24,44 @@ def star_edges(memberships: DataFrame, group_col: str, node_col: str) -> DataFra
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    e = edges.where(F.col("a") != F.col("b"))
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
+def _closer(e: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on distinct edges (a, b) with a > b."""
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     # Each node's smallest neighbour (itself included) adopts its larger neighbours.
-    m = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = e.where(F.col("b") > F.col("a")).join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _both_ways(out)
-
-
-def _small_star(e: DataFrame) -> DataFrame:
+    hub = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("b"), F.least("m", "a").alias("m"))
+    large = e.join(hub, "b").select("a", F.col("m").alias("b"))
     # Each node and its smaller neighbours attach to the smallest of them.
-    small = e.where(F.col("b") < F.col("a"))
-    m = small.groupBy("a").agg(F.min("b").alias("m"))
-    moved = small.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = m.select(F.col("a"), F.col("m").alias("b"))
-    return _both_ways(moved.unionByName(own))
+    low = large.groupBy("a").agg(F.min("b").alias("m"))
+    moved = large.join(low, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
 
 
-def _same_edges(x: DataFrame, y: DataFrame) -> bool:
-    """True when two distinct edge sets are equal (one join, exact)."""
-    j = x.withColumn("__x", F.lit(True)).join(y.withColumn("__y", F.lit(True)), ["a", "b"], "full_outer")
-    return j.where(F.col("__x").isNull() | F.col("__y").isNull()).limit(1).count() == 0
+def _all_stars(e: DataFrame) -> bool:
+    """True when every edge leads from a node with no other edge to its component's smallest node."""
+    ends = e.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        e.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, component, component_size): component is the smallest node reachable.
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component): component is the smallest node reachable.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
-    turn every component into a star around its smallest node; the loop
-    stops when a round changes no edge.  Isolated nodes are components of
-    their own.
+    turn every component into a star around its smallest node.  Every round
+    is stored, so its measured size decides how the next one joins.
+    Isolated nodes are components of their own.
     """
-    spark = nodes.sparkSession
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    e = _both_ways(edges.select("a", "b")).checkpoint()
-    while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        same = _same_edges(e, nxt)
-        e = nxt
-        if same:
-            break
-    label = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component"))
-    out = (nodes.select(F.col("node")).distinct()
-           .join(label.withColumnRenamed("a", "node"), "node", "left")
-           .select("node", F.coalesce("component", "node").alias("component")))
+    e = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+               "edges")
+    while not _all_stars(e):
+        e = stored(_closer(e), "edges")
+    return (nodes.select("node").distinct().join(e.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", F.coalesce("b", "node").alias("component")))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component, component_size) of every node; see ``components``."""
+    out = components(nodes, edges)
     sizes = out.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return out.join(sizes, "component").select("node", "component", "component_size")
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # shuffle sizes at run time, splits skewed join partitions and turns a join
@@ -67,3 +67,14 @@ def output_paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[s
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and kept as a Parquet table under the checkpoint root.
+
+    Unlike a checkpoint, the table has a known size, so Spark can broadcast
+    it where it is small and read it in few partitions.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
