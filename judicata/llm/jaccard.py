@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from judicata.llm import words as W
 from judicata.llm.repeats import Repeated, repeated_keys
-from judicata.llm.storage import kept
-from judicata.operators.graph import connected_components
+from judicata.operators.graph import components
+from judicata.session import stored
 from judicata.sources.tables import read_table
 
 U = np.uint64
@@ -224,9 +224,9 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     repeated = repeated_keys(source.select("text"), "text", _all_signatures(bands, n))
-    profiles = kept(source.mapInArrow(
+    profiles = stored(source.mapInArrow(
         _profiles(bands, repeated, n),
-        f"id {id_type}, n long, same_as {id_type}, signatures array<long>, grams binary, parity binary"))
+        f"id {id_type}, n long, same_as {id_type}, signatures array<long>, grams binary, parity binary"), "profiles")
     sets = profiles.where(F.col("grams").isNotNull()).select("id", "n", "grams", "parity").dropDuplicates(["id"])
     maybe, verify = (arrow_udf(f(percent), "boolean") for f in (_maybe_similar, _similar))
 
@@ -236,9 +236,9 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
                     sets.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col(column).alias("y")))
 
         x, y = sides("parity")  # small, and enough to turn down most pairs
-        likely = kept(pairs.join(x, "a").join(y, "b").where(maybe("x", "y", "na", "nb")).select("a", "b"))
+        likely = stored(pairs.join(x, "a").join(y, "b").where(maybe("x", "y", "na", "nb")).select("a", "b"), "pairs")
         x, y = sides("grams")
-        return kept(likely.join(x, "a").join(y, "b").where(verify("x", "y")).select("a", "b"))
+        return stored(likely.join(x, "a").join(y, "b").where(verify("x", "y")).select("a", "b"), "links")
 
     # First every document against the most central one that offers the same signature.  The source of a
     # group of copies has few signatures to itself, so it offers the most.
@@ -256,7 +256,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
     open_ = (spread.groupBy("signature")
              .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("offers"))
              .where("lo < hi").select("signature", "offers"))
-    rest = kept(spread.join(open_, "signature"))
+    rest = stored(spread.join(open_, "signature"), "offers")
     few = rest.where(F.col("offers") <= FEW)
     x = few.select("signature", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
     y = few.select("signature", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
@@ -276,7 +276,8 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
     across = across.unionByName(many.mapInArrow(_across(percent), f"a {id_type}, b {id_type}")).distinct()
     late = verified(across)
     if not late.isEmpty():
-        groups = _grouped(profiles, links.unionByName(late))
+        known = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = _grouped(profiles, known.unionByName(late))
     return (profiles.join(groups, profiles["id"] == groups["node"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
@@ -286,7 +287,7 @@ def _grouped(profiles: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component) of all documents that have a link or offer a signature."""
     nodes = (links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
              .unionByName(profiles.where("grams is not null").select(F.col("id").alias("node"))))
-    return kept(connected_components(nodes, links).select("node", "component"))
+    return stored(components(nodes, links), "groups")
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from judicata.llm import words as W
-from judicata.llm.storage import kept
+from judicata.session import stored
 from judicata.sources.tables import read_table
 
 # The split pattern of byte-level BPE vocabularies of this family.
@@ -156,8 +156,8 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int =
     spec = spark.sparkContext.broadcast(tokenizer_json)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    tokens = kept(source.mapInArrow(_tokenize(spec, id_type, end_id),
-                                    f"id {id_type}, part long, before long, n long, ids binary"))
+    tokens = stored(source.mapInArrow(_tokenize(spec, id_type, end_id),
+                                      f"id {id_type}, part long, before long, n long, ids binary"), "tokens")
     totals = tokens.groupBy("part").agg(F.sum("n").alias("total"))
     # One row per partition of the scan: small at any size of the corpus.
     base = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))

@@ -99,7 +99,7 @@ def repeated_keys(texts: DataFrame, text_col: str, keys: Callable[[pa.RecordBatc
     sketches = texts.mapInArrow(_sketch(keys, slice_bits), "slice long, cells binary")
     merged = (sketches.groupBy("slice").applyInArrow(_merge(slice_bits, filter_bits), "first long, bits binary"))
     bitmap = np.zeros(1 << (filter_bits - 3), np.uint8)
-    for row in merged.toLocalIterator():  # parts of one bitmap of fixed size
+    for row in merged.collect():  # together one bitmap of fixed size
         part = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
         bitmap[row["first"]:row["first"] + len(part)] |= part
     return Repeated(texts.sparkSession.sparkContext.broadcast(bitmap.tobytes()), filter_bits)

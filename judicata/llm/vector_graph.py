@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from judicata.llm.storage import kept
 from judicata.llm.vectors import search_blocks, usable
-from judicata.operators.graph import connected_components
+from judicata.operators.graph import components
+from judicata.session import stored
 from judicata.sources.tables import read_table
 
 SHARD_ROWS = 50_000
@@ -281,13 +281,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, recall: float =
     own = rows.select(F.xxhash64("group", shard.cast("int")).alias("block"), F.lit(False).alias("query"), "id", "vector")
     asked = rows.select("group", "id", "vector", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")).select(
         F.xxhash64("group", F.col("shard")).alias("block"), F.lit(True).alias("query"), "id", "vector")
-    found = kept(search_blocks(own.unionByName(asked), *_linker(threshold, recall), "id long, n_links long, link long"))
+    found = stored(search_blocks(own.unionByName(asked), *_linker(threshold, recall),
+                                 "id long, n_links long, link long"), "links")
     ids = vectors.select(F.col(id_col).alias("node"))
     edges = found.where("link is not null").select(F.col("id").alias("a"), F.col("link").alias("b"))
-    groups = connected_components(edges.select(F.explode(F.array("a", "b")).alias("node")), edges)
+    groups = components(edges.select(F.explode(F.array("a", "b")).alias("node")), edges)
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     return (ids.join(counts, ids["node"] == counts["id"], "left").select("node", "n_links")
-            .join(groups.select("node", "component"), "node", "left")
+            .join(groups, "node", "left")
             .select(F.col("node").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "node").alias("component_id"),
                     (F.coalesce("component", "node") == F.col("node")).alias("kept")))
