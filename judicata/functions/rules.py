@@ -210,3 +210,17 @@ AMOUNT_RULE_FULL = "full"
 AMOUNT_RULE_TOTAL = "total"
 AMOUNT_RULE_HALF = "half"
 ROLE_BEFORE_BURDEN_RE = "(?:" + ROLE_RE + ")[\\s\\S]*担"
+
+# Further costs named beside the acceptance fee.
+COST_ITEMS = ["保全保险费", "评估费", "反诉受理费", "诉讼保全费", "财产保全费", "保全费", "公告费"]
+COST_ITEM_RE = "(" + "|".join(COST_ITEMS) + ")([^元]*)元"
+
+# Verbs for bearing costs; at one position the longest counts, and 担保 (to guarantee) is none.
+BEARING_VERBS = ["自行负担", "自行承担", "共同负担", "承担", "负担", "担负", "均担", "担(?!保)"]
+FEE_SHARE_RE = "([\\s\\S]*?)(?:" + "|".join(BEARING_VERBS) + ")([^元]*)元"
+PAYER_LEAD_RE = "^[由,，、;；\\s\u00a0\u3000]+"
+
+# A judgment's heading names its court and its case number on sentences of their own.
+HEADING_SPACE_RE = "[\\s\u00a0\u3000]+"
+HEADING_COURT_END = "法院"
+HEADING_CASE_NUMBER_RE = "^[(（〔][0-9]{4}[)）〕][\\s\\S]*号\\z"

@@ -29,16 +29,20 @@ def find_fee_sentence(docs: DataFrame) -> DataFrame:
                         F.when(pos > 0, F.regexp_replace(sentence, R.DIGIT_GROUP_SEPARATOR_RE, ""))))
 
 
-def acceptance_fee(fee_sentence: Column) -> tuple[Column, Column]:
-    """(acceptance_fee, fee_found) from the first number after 受理费."""
-    tail = T.after_first(fee_sentence, R.ACCEPTANCE_FEE_WORD)
-    number = F.regexp_extract(tail, R.FEE_NUMBER_RE, 1)
-    wan = F.regexp_extract(tail, R.FEE_NUMBER_RE, 2)
+def first_amount(text: Column) -> tuple[Column, Column]:
+    """(amount, found): the first number of a text, times 10,000 before 万, in cents; NULL if too large."""
+    number = F.regexp_extract(text, R.FEE_NUMBER_RE, 1)
+    wan = F.regexp_extract(text, R.FEE_NUMBER_RE, 2)
     found = number != ""
     value = number.try_cast("decimal(38,18)")
     scaled = F.when(wan != "", F.try_multiply(value, F.lit(R.TEN_THOUSAND).cast("decimal(5,0)"))) \
         .otherwise(value)
-    fee = F.round(scaled, 2).try_cast(MONEY)
+    return F.when(found, F.round(scaled, 2).try_cast(MONEY)), found
+
+
+def acceptance_fee(fee_sentence: Column) -> tuple[Column, Column]:
+    """(acceptance_fee, fee_found) from the first number after 受理费."""
+    fee, found = first_amount(T.after_first(fee_sentence, R.ACCEPTANCE_FEE_WORD))
     return (F.when(found, fee).otherwise(F.lit(0).cast(MONEY)), found)
 
 
@@ -185,3 +189,25 @@ COURT_FEE_COLUMNS = ["source_file", "line_no", "doc_id", "claim_amount", "accept
 def court_fees(judgments: DataFrame) -> DataFrame:
     """Court fees per judgment line: claim estimate, fee, burden, cost and payer."""
     return court_fee_rows(judgments).select(*COURT_FEE_COLUMNS)
+
+
+def itemized_costs(judgments: DataFrame) -> DataFrame:
+    """One row per further cost that a fee sentence names, with the amount up to the next 元."""
+    found = F.regexp_extract_all("fee_sentence", F.lit(R.COST_ITEM_RE), F.lit(0))
+    rows = T.explode_rows(fee_frame(judgments), found, "cost", *KEY, "doc_id", pos="pos")
+    amount, _ = first_amount(F.regexp_extract("cost", R.COST_ITEM_RE, 2))
+    return rows.select(*KEY, "doc_id", "pos", F.regexp_extract("cost", R.COST_ITEM_RE, 1).alias("item"),
+                       amount.alias("amount"))
+
+
+def fee_shares(fees: DataFrame) -> DataFrame:
+    """One row per payer in the ``payer_text`` of court-fee rows: role, name and amount."""
+    found = F.regexp_extract_all("payer_text", F.lit(R.FEE_SHARE_RE), F.lit(0))
+    rows = T.explode_rows(fees, found, "share", *KEY, "doc_id", pos="share_no")
+    amount, _ = first_amount(F.regexp_extract("share", R.FEE_SHARE_RE, 2))
+    payer = F.regexp_replace(F.regexp_extract("share", R.FEE_SHARE_RE, 1), R.PAYER_LEAD_RE, "")
+    rows = rows.select(*KEY, "doc_id", "share_no", payer.alias("payer"), amount.alias("amount"))
+    role = F.regexp_extract("payer", f"^(?:{R.ROLE_RE})", 0)
+    return rows.select(*KEY, "doc_id", "share_no", F.nullif(role, F.lit("")).alias("role"),
+                       F.nullif(F.substring("payer", F.length(role) + 1, F.length("payer")), F.lit("")).alias("name"),
+                       "amount")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from judicata.functions import rules as R
 from judicata.functions.dates import parse_judgment_date
 from judicata.operators import graph as G
+from judicata.operators import headings as H
 from judicata.operators import lawyers as L
 from judicata.operators import officers as O
 from judicata.operators import sequences as Q
 from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
-from judicata.session import output_paths
+from judicata.session import output_paths, stored
 from judicata.sources import sinks as SK
 
 KEY = ["source_file", "line_no"]
@@ -204,6 +205,17 @@ def firm_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return cc.select(F.col("node").alias("firm"), "component", "component_size")
 
 
+def firm_network_components_by_court(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected networks of firms within each court; judgments of other courts link nothing."""
+    inp = Inputs(spark, base_dir)
+    courts = H.fill_missing_metadata(inp.judgments, inp.metadata_upsert).where("court is not null")
+    rows = (_firm_rows(inp).join(courts.select("doc_id", "court"), "doc_id")
+            .select("doc_id", F.struct("court", "firm").alias("node")).distinct())
+    rows = stored(rows, "court_firms")
+    cc = G.connected_components(rows.select("node"), G.star_edges(rows, "doc_id", "node"))
+    return cc.select("node.court", "node.firm", F.col("component.firm").alias("component"), "component_size")
+
+
 def firm_opposition_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of firms in the weighted network of opposing firms."""
     pairs = opposing_firm_pairs(spark, base_dir).where(F.col("firm_a") != F.col("firm_b"))

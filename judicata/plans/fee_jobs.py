@@ -83,6 +83,16 @@ def write_by_source_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return written.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def itemize_court_fees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preservation, announcement, appraisal and other costs named beside the acceptance fee."""
+    return FE.itemized_costs(Inputs(spark, base_dir).judgments)
+
+
+def fee_shares_by_payer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who owes how much of the court costs: one row per payer of a judgment line."""
+    return FE.fee_shares(FE.court_fees(Inputs(spark, base_dir).judgments))
+
+
 # ---------------------------------------------------------------- reports --
 
 def current_fees(inp: Inputs) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from judicata.functions.dates import parse_judgment_date
+from judicata.operators import headings as H
 from judicata.operators import metadata as M
 from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
@@ -81,6 +82,12 @@ def case_metadata_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).metadata_upsert.select(*V.UPSERT_COLUMNS)
 
 
+def fill_missing_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every judgment's court, case number and trial stage, read from its heading where metadata lacks them."""
+    inp = Inputs(spark, base_dir)
+    return H.fill_missing_metadata(inp.judgments, inp.metadata_upsert)
+
+
 def metadata_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.metadata_conflicts(Inputs(spark, base_dir).case_metadata)
 

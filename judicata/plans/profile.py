@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from judicata.functions import rules as R
 from judicata.functions import text as T
+from judicata.functions.dates import crawl_date
 from judicata.operators import documents as D
 from judicata.operators import fees as FE
 from judicata.operators import lawyers as L
@@ -26,8 +27,8 @@ from judicata.plans.inputs import Inputs
 KEY = ["source_file", "line_no"]
 
 
-def case_profile_frame(judgments: DataFrame, metadata_upsert: DataFrame,
-                       taxonomy: DataFrame, surnames: DataFrame, companies: DataFrame) -> DataFrame:
+def profile_lines(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row per judgment line with its cause, parties, fees, lawyers and panel."""
     docs = D.with_preamble(D.with_sentences(judgments))
     docs = P.with_cause_phrase(P.with_party_mentions(docs))
     docs = O.with_officers(docs)
@@ -55,7 +56,12 @@ def case_profile_frame(judgments: DataFrame, metadata_upsert: DataFrame,
     rows = P.line_entries(docs, extra={"fees": F.col("fees"), "lawyers": F.col("lawyers_out"),
                                        "panel": F.col("panel")})
     typed = P.with_cause_candidates(P.classify_party_rows(rows, surnames, companies), taxonomy)
-    lines = P.gather_lines(typed, extra_cols=("fees", "lawyers", "panel"))
+    return P.gather_lines(typed, extra_cols=("fees", "lawyers", "panel"))
+
+
+def case_profile_frame(judgments: DataFrame, metadata_upsert: DataFrame,
+                       taxonomy: DataFrame, surnames: DataFrame, companies: DataFrame) -> DataFrame:
+    lines = profile_lines(judgments, taxonomy, surnames, companies)
     lines = V.current_rows(lines, ["cause", "cause_level", "parties", "fees", "lawyers", "panel"])
     meta_cols = ["title", "court", "case_number", "year", "date", "trial_stage", "case_type", "doc_type"]
     meta = metadata_upsert.select("doc_id", *meta_cols)
@@ -71,3 +77,20 @@ def case_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One wide row per judgment (its current line) with everything extracted."""
     inp = Inputs(spark, base_dir)
     return case_profile_frame(inp.judgments, inp.metadata_upsert, inp.taxonomy, inp.surnames, inp.companies)
+
+
+def extraction_coverage_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crawl batch, how many judgment lines yield a cause, parties, lawyers, a panel and fees.
+
+    Older versions and repeated lines count too, since this measures extraction.
+    """
+    inp = Inputs(spark, base_dir)
+    lines = profile_lines(inp.judgments, inp.taxonomy, inp.surnames, inp.companies)
+    found = {"n_cause": F.col("cause").isNotNull(), "n_fees": F.col("fees").isNotNull(),
+             **{f"n_{c}": F.coalesce(F.size(c) > 0, F.lit(False)) for c in ("parties", "lawyers", "panel")}}
+    rows = lines.select(crawl_date(F.col("source_file")).alias("crawl_date"), *[c.alias(n) for n, c in found.items()])
+    nothing = ~(F.col("n_cause") | F.col("n_parties") | F.col("n_lawyers") | F.col("n_panel") | F.col("n_fees"))
+    return rows.groupBy("crawl_date").agg(
+        F.count(F.lit(1)).alias("n_judgments"),
+        *[F.count_if(n).alias(n) for n in ("n_cause", "n_parties", "n_lawyers", "n_panel", "n_fees")],
+        F.count_if(nothing).alias("n_nothing"))
