@@ -32,9 +32,13 @@ def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that an earlier document has; a document of which nothing is left goes."""
+    """Remove passages that an earlier document has; a document of which nothing is left goes.
+
+    Line breaks, indents and all other white space outside the passages stay.
+    """
     name = free_name(docs, "passages")
-    cut = passages.remove_repeated_passages(docs, into=name).where(f"{name}.n_words > {name}.n_removed")
+    cut = (passages.remove_repeated_passages(docs, into=name, keep_space=True)
+           .where(f"{name}.n_words > {name}.n_removed"))
     new = {"text": F.col(f"{name}.text"), "n_chars": F.length(f"{name}.text").cast("long")}
     return cut.select([new[c].alias(c) if c in new else old for c, old in zip(docs.columns, own_columns(docs))])
 

@@ -52,7 +52,22 @@ def _passing(repeated: Repeated, n: int):
     return run
 
 
-def _cut(n: int):
+def _without(s: W.Slice, spans: W.Spans, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes left, their number per document) after cutting each run of unwanted words from first to last letter."""
+    first, last = ~keep, ~keep
+    first[1:] &= keep[:-1]
+    last[:-1] &= keep[1:]
+    full = spans.edge[1:] > spans.edge[:-1]
+    head, tail = spans.edge[:-1][full], spans.edge[1:][full] - 1
+    first[head], last[tail] = ~keep[head], ~keep[tail]
+    step = np.zeros(len(s.data) + 1, np.int8)
+    step[spans.start[first]] += 1
+    step[spans.end[last]] -= 1
+    left = np.cumsum(step[:-1], dtype=np.int8) == 0
+    return s.data[left], np.diff(np.concatenate([[0], np.cumsum(left)])[s.off])
+
+
+def _cut(n: int, keep_space: bool):
     def run(text: pa.Array, removed: pa.Array) -> pa.Array:
         kept, n_words, n_removed = [], [], []
         flat = removed.flatten().to_numpy(zero_copy_only=False)
@@ -69,6 +84,9 @@ def _cut(n: int):
             total = np.concatenate([[0], np.cumsum(keep)])
             n_words.append(np.diff(spans.edge))
             n_removed.append(n_words[-1] - np.diff(total[spans.edge]))
+            if keep_space:
+                kept.append(_without(s, spans, keep))
+                continue
             # Copy the kept words, each with the byte after it as a blank, except a document's last.
             start, end = spans.start[keep], spans.end[keep]
             last = np.zeros(len(start), bool)
@@ -93,13 +111,14 @@ def _cut(n: int):
 
 
 def remove_repeated_passages(docs: DataFrame, words: int = 13, id_col: str = "doc_id",
-                             text_col: str = "text", into: str = "passages") -> DataFrame:
+                             text_col: str = "text", into: str = "passages", keep_space: bool = False) -> DataFrame:
     """Every document with a new struct column ``into`` (text, n_words, n_removed).
 
     A word is removed when it lies in a window of ``words`` consecutive words
     that also starts in a document with a smaller id.  Windows are judged on
     the texts as given.  The struct's text holds the kept words joined by one
-    blank.  Documents shorter than a window, and null or empty texts, lose nothing; a null text counts as empty.
+    blank; with ``keep_space`` it is the given text without the removed
+    passages, and all white space around them stays.  Documents shorter than a window, and null or empty texts, lose nothing; a null text counts as empty.
     Rows that repeat an id share their removals.  All input columns stay.
     """
     from pyspark.sql.functions import arrow_udf
@@ -112,7 +131,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, id_col: str = "do
     removed = (windows.join(first, "window").where("id > first")
                .groupBy(F.col("id").alias("__id")).agg(F.collect_set("position").alias("__removed")))
     schema = "text string, n_words long, n_removed long"
-    cut = arrow_udf(_cut(words), schema)
+    cut = arrow_udf(_cut(words, keep_space), schema)
     starts = F.coalesce(removed["__removed"], F.array().cast("array<int>"))
     return docs.join(removed, docs[id_col] == removed["__id"], "left").select(
         *[docs["`" + c.replace("`", "``") + "`"] for c in docs.columns], cut(docs[text_col], starts).alias(into))

@@ -126,6 +126,17 @@ def test_repeated_passages(docs, by_id):
         assert (r.text, r.n_words, r.n_removed) == (" ".join(x for j, x in enumerate(w) if j not in gone), len(w), len(gone))
 
 
+def test_white_space_outside_repeated_passages_stays(spark):
+    import corpus_pipeline
+
+    shared = "\n".join(f"s{i}" for i in range(13))
+    texts = [f"  one\n\n\ttwo  {shared}\n", f"a\n  b\t{shared}\n\nc  d\n", f"{shared} e\n\nf", " x\n| y  | z |\n", f"\n{shared} "]
+    df = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long").coalesce(1)
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, df, "").collect()}
+    left = {0: texts[0], 1: "a\n  b\t\n\nc  d\n", 2: " e\n\nf", 3: texts[3]}
+    assert found == {i: (t, len(t)) for i, t in left.items()}
+
+
 def test_packing_is_an_exact_round_trip(docs, by_id):
     from tokenizers import Tokenizer
 
