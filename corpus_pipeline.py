@@ -53,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of 2,048."""
-    return packing.pack(docs, packing.read_tokenizer())
+    """Token ids of all documents in sequences of 2,048, in the order in which the documents are stored."""
+    return packing.pack(docs, packing.read_tokenizer(), as_stored=True)
 
 
 STAGES = [

@@ -1,8 +1,8 @@
 """Pack tokenized documents into sequences of a fixed length: concatenate, then cut.
 
 The first pass tokenizes every document once and stores the ids with their
-running total inside the partition.  A prefix sum over the partition totals
-turns these into offsets in the concatenation of all documents, so the second
+running total inside the partition, or inside the stretch of a file that a
+partition reads.  A prefix sum over the totals of these parts turns them into offsets in the concatenation of all documents, so the second
 pass cuts each document at the sequence boundaries by itself, without moving
 or sorting tokens.  Only the last sequence is left partly empty.
 """
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,12 +97,37 @@ class PieceIds:
 _encoders: dict[int, PieceIds] = {}
 
 
+class _Parts:
+    """Names the part that each row of a partition belongs to, and counts its tokens from there.
+
+    Without file and row numbers, the partition is one part.  Otherwise each
+    run of consecutive rows of one file is a part, known by its first row.
+    """
+
+    def __init__(self, partition: int):
+        self.first, self.origin, self.total = partition, 0, 0
+        self.file, self.row = None, -1
+
+    def place(self, count: np.ndarray, file: pa.Array | None, row: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """(number of the part, tokens before the document in its part) for the next rows."""
+        total = self.total + np.concatenate([[0], np.cumsum(count)])
+        first, origin = np.full(len(count), self.first), np.full(len(count), self.origin)
+        if file is not None:
+            new = np.append(file[0].as_py() != self.file or row[0] != self.row + 1, row[1:] != row[:-1] + 1)
+            new[1:] |= pc.not_equal(file[1:], file[:-1]).to_numpy(zero_copy_only=False)
+            at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+            first, origin = np.where(at < 0, first, row[at]), np.where(at < 0, origin, total[at])
+            self.file, self.row = file[-1].as_py(), int(row[-1])
+        self.first, self.origin, self.total = int(first[-1]), int(origin[-1]), int(total[-1])
+        return first, total[:-1] - origin
+
+
 def _tokenize(spec, id_type, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(spec.value)
         encoder = _encoders.get(key) or _encoders.setdefault(key, PieceIds(spec.value))
         width = np.uint16 if max(encoder.encoding.max_token_value, end_id) < 1 << 16 else np.uint32
-        part, before = TaskContext.get().partitionId(), 0
+        parts = _Parts(TaskContext.get().partitionId())
         for batch in batches:
             for s in W.slices(batch.column(1)):
                 ids, edge = encoder(s)
@@ -109,13 +135,14 @@ def _tokenize(spec, id_type, end_id: int):
                 count = np.diff(edge) + 1
                 all_ids = np.insert(ids, edge[1:], end_id).astype(width)
                 offsets = np.concatenate([[0], np.cumsum(count)])
-                start = before + offsets[:-1]
-                before += int(offsets[-1])
+                file = batch.column(2).slice(s.first, n)
+                row = None if file.null_count else batch.column(3).slice(s.first, n).to_numpy()
+                part, before = parts.place(count, None if row is None else file, row)
                 raw = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(
                     (offsets * all_ids.itemsize).astype(np.int32)), pa.py_buffer(all_ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(s.first, n), pa.array(np.full(n, part)), pa.array(start),
-                     pa.array(count), raw], ["id", "part", "before", "n", "ids"])
+                    [batch.column(0).slice(s.first, n), file, pa.array(part), pa.array(before),
+                     pa.array(count), raw], ["id", "file", "part", "before", "n", "ids"])
     return run
 
 
@@ -142,7 +169,7 @@ def _cut(length: int):
 
 
 def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int = 1,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", as_stored: bool = False) -> DataFrame:
     """Pieces of documents that fill sequences of ``length`` tokens one after another.
 
     One row per piece: the id column, start (the document's tokens before the
@@ -151,17 +178,29 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int =
     document ends with ``end_id``; a null or empty text is that token alone.
     Repeated rows are packed as often as they occur, an empty table gives no
     rows, and columns other than the two named are ignored.
+
+    Documents come in the order in which Spark reads them, which is not that of
+    the files.  With ``as_stored``, ``docs`` must be read from files, and they
+    come by file name and then by row.
     """
     spark = docs.sparkSession
     spec = spark.sparkContext.broadcast(tokenizer_json)
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    place = [F.lit(None).cast("string"), F.lit(None).cast("long")]
+    if as_stored:
+        stored_at = docs.metadataColumn("_metadata")
+        place = [stored_at["file_path"], stored_at["row_index"]]
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                         place[0].alias("file"), place[1].alias("row"))
     id_type = source.schema["id"].dataType.simpleString()
     tokens = stored(source.mapInArrow(_tokenize(spec, id_type, end_id),
-                                      f"id {id_type}, part long, before long, n long, ids binary"), "tokens")
-    totals = tokens.groupBy("part").agg(F.sum("n").alias("total"))
-    # One row per partition of the scan: small at any size of the corpus.
-    base = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))
-    placed = tokens.join(F.broadcast(base), "part").select("id", (F.col("base") + F.col("before")).alias("at"), "n", "ids")
+                                      f"id {id_type}, file string, part long, before long, n long, ids binary"), "tokens")
+    tokens = tokens.withColumn("file", F.coalesce("file", F.lit("")))
+    totals = tokens.groupBy("file", "part").agg(F.sum("n").alias("total"))
+    # One row per split of the scan: small at any size of the corpus.  Longer names have higher numbers.
+    order = Window.orderBy(F.length("file"), "file", "part")
+    base = totals.select("file", "part", (F.sum("total").over(order) - F.col("total")).alias("base"))
+    placed = (tokens.join(F.broadcast(base), ["file", "part"])
+              .select("id", (F.col("base") + F.col("before")).alias("at"), "n", "ids"))
     out = placed.mapInArrow(_cut(length), f"id {id_type}, start long, length long, doc_tokens long, "
                                           "sequence_id long, offset long, ids binary")
     return out.withColumnRenamed("id", id_col)

@@ -137,6 +137,23 @@ def test_white_space_outside_repeated_passages_stays(spark):
     assert found == {i: (t, len(t)) for i, t in left.items()}
 
 
+def test_packing_follows_the_stored_order(spark, tmp_path):
+    import corpus_pipeline
+
+    # Later files are larger, and Spark reads large files first.
+    df = spark.range(600).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), cast(id as int) + 1) as text")
+    df.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/docs")
+    small = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (small, "20000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", small)
+        order = [p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)) if p.start == 0]
+        assert order == list(range(600))
+
+
 def test_packing_is_an_exact_round_trip(docs, by_id):
     from tokenizers import Tokenizer
 
