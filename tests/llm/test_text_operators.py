@@ -272,6 +272,35 @@ def test_license_statements(spark):
     assert found == {1: ("MIT", 1), 2: ("GPL-2.0", 0), 3: ("CC-BY-NC-4.0", 0), 4: ("CC-BY-SA-4.0", 0)}
 
 
+GNU = """This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+
+
+def found_licenses(texts: list[str]) -> list[list[str]]:
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.full_texts())
+    return [[s.license for s in scanner.scan(t)] for t in texts]
+
+
+def test_customary_notices_and_short_forms():
+    texts = {GNU: "GPL-3.0", GNU.replace("\n#", ""): "GPL-3.0", "Mozilla Public License 2.0": "MPL-2.0", "CC BY-SA 4.0": "CC-BY-SA-4.0",
+             "License: MIT": "MIT", "SPDX-License-Identifier: ISC": "ISC", "under version 2 of the GNU General Public License": "GPL-2.0",
+             "licensed\nunder the MIT License": "MIT"}
+    assert found_licenses(list(texts)) == [[x] for x in texts.values()]
+    assert not any(found_licenses(["He studied at MIT. License fees rose.", "Apache/2.0 (Unix)", "the GNU General Public License. 3 people"]))
+
+
+def test_full_license_texts():
+    texts = licenses.full_texts()
+    assert found_licenses(list(texts.values())) == [[name] for name in texts]
+    wrapped = ["\n * ".join(re.findall(r"(?s).{1,60}(?:\s|$)", t)) for t in texts.values()]
+    assert found_licenses(wrapped) == [[name] for name in texts]
+    # Without its condition, the text is another license.
+    other = re.sub(r"(?s), provided that.*?all copies", "", texts["ISC"].split("\n", 1)[1])
+    assert found_licenses([other]) == [[]]
+
+
 def test_grades_of_held_out_texts(spark):
     rng = random.Random(3)
     rows = []
