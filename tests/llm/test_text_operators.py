@@ -301,6 +301,14 @@ def test_full_license_texts():
     assert found_licenses([other]) == [[]]
 
 
+def test_every_license_of_a_line():
+    texts = licenses.full_texts()
+    assert found_licenses([
+        "Licensed under the Apache License, Version 2.0 or the MIT license, at your option.", "Apache-2.0 OR MIT", "MIT/Apache-2.0",
+        "Released under the MIT License. " * 3 + "Licensed under CC BY 4.0.", " ".join((texts["MIT"] + texts["BSD-3-Clause"]).split())]) == [
+        ["Apache-2.0", "MIT"], ["Apache-2.0", "MIT"], ["MIT", "Apache-2.0"], ["MIT"] * 3 + ["CC-BY-4.0"], ["MIT", "BSD-3-Clause"]]
+
+
 def test_grades_of_held_out_texts(spark):
     rng = random.Random(3)
     rows = []
