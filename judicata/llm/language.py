@@ -119,6 +119,20 @@ def _runs(column: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[W.Slice,
         yield s, W.ranges(s, _LETTER)
 
 
+def _short_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(run's number, start, end) after cutting runs over LONGEST_RUN bytes between characters."""
+    step = LONGEST_RUN - 3  # a cut moves back by three bytes at most
+    n = np.where(end - start > LONGEST_RUN, -(-(end - start) // step), 1)
+    run = np.repeat(np.arange(len(n)), n)
+    k = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+    cut = start[run] + k * step
+    for _ in range(3):
+        cut -= (k > 0) & (data[cut] & 0xC0 == 0x80)
+    stop = end[run]
+    stop[:-1] = np.where(k[1:] > 0, cut[1:], stop[:-1])
+    return run, cut, stop
+
+
 def _expected_pieces(model, languages: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, prob = model.value
@@ -128,13 +142,13 @@ def _expected_pieces(model, languages: list[str]):
             lang = pc.index_in(batch.column(1), pa.array(languages)).to_numpy(zero_copy_only=False)
             for s, spans in _runs(batch.column(0), 1 << 23):  # large, so that words repeat
                 which = np.repeat(lang[s.first:s.first + len(s.off) - 1], np.diff(spans.edge))
-                short = spans.end - spans.start <= LONGEST_RUN
-                h = W.hashes(s.data, spans) + which.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                _, at, count = np.unique(h[short], return_index=True, return_counts=True)
-                at = np.flatnonzero(short)[at]
+                run, start, end = _short_runs(s.data, spans.start, spans.end)
+                which = which[run]
+                h = W.hashes(s.data, spans._replace(start=start, end=end)) + which.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                _, at, count = np.unique(h, return_index=True, return_counts=True)
                 if at.size:
                     text = s.data.tobytes()
-                    lattice.read([text[a:b] for a, b in zip(spans.start[at].tolist(), spans.end[at].tolist())])
+                    lattice.read([text[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())])
                     total += lattice.expected(prob, which[at], count.astype(float))
         piece, lang = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(total[piece, lang])],
@@ -188,14 +202,13 @@ def _scorer(key: str, model: Model) -> tuple[W.WordTable, list[np.ndarray]]:
         def compute(new: list[bytes]) -> np.ndarray:
             scores = []
             for i in range(0, len(new), 20_000):
-                parts, of = [], []
-                for k, w in enumerate(new[i:i + 20_000]):
-                    cut = [w[a:a + LONGEST_RUN] for a in range(0, len(w), LONGEST_RUN)]
-                    parts += cut
-                    of += [k] * len(cut)
+                text = b"".join(new[i:i + 20_000])
+                edge = np.cumsum([0, *map(len, new[i:i + 20_000])])
+                of, start, end = _short_runs(np.frombuffer(text, np.uint8), edge[:-1], edge[1:])
+                parts = [text[a:b] for a, b in zip(start.tolist(), end.tolist())]
                 lattice.read(parts)
-                end = lattice.first + np.arange(len(parts)) + lattice.size
-                log = np.log(lattice.forward(prob)[end]) - lattice.size[:, None] * np.log(SCALE)
+                last = lattice.first + np.arange(len(parts)) + lattice.size
+                log = np.log(lattice.forward(prob)[last]) - lattice.size[:, None] * np.log(SCALE)
                 total = np.zeros((min(20_000, len(new) - i), log.shape[1]))
                 np.add.at(total, of, log)
                 scores.append(total)

@@ -226,6 +226,16 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_languages_without_blanks_are_learned(spark):
+    # Made-up texts of one long run each, from two sets of characters that share their first byte.
+    rng = random.Random(2)
+    rows = [(i, "".join(chr(0x4E00 + 300 * (i % 2) + rng.randrange(300)) for _ in range(80)), "ab"[i % 2]) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(df.where("doc_id < 150"), word_pieces.read_pieces())
+    found = language.identify(df.where("doc_id >= 150"), model).select("lang", "language.lang_pred").collect()
+    assert np.mean([r.lang == r.lang_pred for r in found]) > 0.95
+
+
 def test_languages_of_odd_texts(spark, docs, by_id):
     model = language.fit(docs, word_pieces.read_pieces())  # no row has a language
     assert {r[0] for r in language.identify(docs, model).select("language.lang_pred").collect()} == {"und"}
