@@ -78,14 +78,15 @@ def file_under(tree: Tree, x: np.ndarray) -> np.ndarray:
     return at
 
 
-def best_bins(tree: Tree, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves in best-bin-first order."""
+def best_bins(tree: Tree, query: np.ndarray, visits: int, size: dict[int, int] | None = None, least: int = 0) -> list[int]:
+    """The first ``visits`` leaves in best-bin-first order, and more until they hold ``least`` vectors by ``size``."""
     similarity = (tree.centres @ query).tolist()
-    queue, found = [(0.0, 0)], []
-    while queue and len(found) < visits:
+    queue, found, held = [(0.0, 0)], [], 0
+    while queue and (len(found) < visits or held < least):
         _, node = heapq.heappop(queue)
         if not tree.children[node]:
             found.append(node)
+            held += size.get(node, 0) if size else 0
         for child in tree.children[node]:
             heapq.heappush(queue, (-similarity[child], child))
     return found
@@ -165,12 +166,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     visits = _calibrated(stored, some(queries, trials, common["queries"]), tree, k, recall)
 
     # A leaf with many vectors is searched in several blocks, each by all queries that visit the leaf.
-    split = {r["leaf"]: -(-r["count"] // BLOCK_ROWS) for r in stored.groupBy("leaf").count().collect()}
+    size = {r["leaf"]: r["count"] for r in stored.groupBy("leaf").count().collect()}
+    split = {leaf: -(-n // BLOCK_ROWS) for leaf, n in size.items()}
 
     def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                bins = [[leaf << 20 | b for leaf in best_bins(shared.value, q, visits) for b in range(split.get(leaf, 0))]
+                # The query itself is among the k + 1.
+                bins = [[leaf << 20 | b for leaf in best_bins(shared.value, q, visits, size, k + 1)
+                         for b in range(split.get(leaf, 0))]
                         for q in matrix(batch.column(1))]
                 row = pa.array(np.repeat(np.arange(len(bins)), [len(b) for b in bins]))
                 yield pa.RecordBatch.from_arrays(

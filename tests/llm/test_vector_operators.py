@@ -74,6 +74,16 @@ def test_nearest_neighbours(table, rows):
     assert hits >= 0.9 * 5 * len(by_query)
 
 
+def test_isolated_vectors_have_neighbours(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([np.repeat(rng.normal(size=(10, 16)), 200, axis=0), rng.normal(size=(40, 16))])
+    x += rng.normal(size=x.shape) * 1e-3
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_tree, "_calibrated", lambda *_: 1)
+    found = vector_tree.nearest_neighbours(df, F.col("vec_id") >= 2000, leaf_rows=20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: 5 for i in range(2000, 2040)}
+
+
 def test_few_and_no_vectors(table):
     few = table.where("vec_id in (0, 1, 2)")
     assert [r.vec_id for r in vector_tree.nearest_neighbours(few, F.col("vec_id") == 0).orderBy("vec_id").collect()] == [1, 2]
