@@ -26,9 +26,17 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
+    """Keep one document, that with the smallest id, of each group of near copies.
+
+    Rows that repeat both id and text count once.  A document without an id
+    gets one made from its text, above all ids below 2**62.
+    """
+    made = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", made.cast(docs.schema["doc_id"].dataType)))
     kept = jaccard.similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(own_columns(docs))
+    name = free_name(docs, "digest")
+    return (docs.join(kept, "doc_id", "left_semi").withColumn(name, F.sha2(F.col("text").cast("binary"), 256))
+            .dropDuplicates(["doc_id", name]).select(own_columns(docs)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

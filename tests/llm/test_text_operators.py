@@ -350,6 +350,17 @@ def test_empty_tables(docs):
     assert language.identify(none, language.fit(none, ["a"])).count() == 0
 
 
+def test_repeated_and_missing_ids(spark):
+    import corpus_pipeline
+
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    df = spark.createDataFrame([(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (None, three)],
+                               "doc_id long, text string")
+    found = corpus_pipeline.keep_first_of_near_copies(spark, df, "").collect()
+    assert sorted(r.text for r in found) == [one, two, three] and len({r.doc_id for r in found} - {None}) == 3
+    assert [r.doc_id for r in found if r.text == one] == [1]
+
+
 def test_pipeline_stages(spark, docs, sf0001, tmp_path):
     import corpus_pipeline
 
