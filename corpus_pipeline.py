@@ -17,8 +17,14 @@ from judicata.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts, texts without letters, and those no language claims."""
+    """Drop documents in no language: null texts, texts without letters, and those no language claims.
+
+    If no document has a language label, there are no languages to claim a
+    text, and only null texts and those without letters go.
+    """
     model = language.fit(docs, word_pieces.read_pieces())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     name = free_name(docs, "language")
     found = language.identify(docs, model, into=name).where(
         (F.col(f"{name}.lang_pred") != language.UNKNOWN) & (F.col(f"{name}.score") >= 0.5))

@@ -350,6 +350,14 @@ def test_empty_tables(docs):
     assert language.identify(none, language.fit(none, ["a"])).count() == 0
 
 
+def test_documents_without_language_labels_stay(spark):
+    import corpus_pipeline
+
+    df = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12 !", None), (4, "中文", None)],
+                               "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_languages(spark, df, "").orderBy("doc_id").collect()] == [1, 4]
+
+
 def test_repeated_and_missing_ids(spark):
     import corpus_pipeline
 
