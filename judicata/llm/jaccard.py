@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,32 +110,33 @@ def _all_signatures(bands: Bands, n: int):
 
 def _profiles(bands: Bands, repeated: Repeated, n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first: dict[tuple, object] = {}
+        first: dict[tuple, int] = {}
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             size, same, offered, sets, parity = [], [], [], [], []
-            ids = batch.column(0).to_pylist()
             for i, grams in shingle_sets(batch.column(1), n):
                 size.append(len(grams))
                 # Two independent 64-bit sums stand for the whole set.
                 key = (int(grams.sum(dtype=U)), int(W.mix(grams).sum(dtype=U)), len(grams))
-                twin = first.setdefault(key, ids[i]) if len(grams) else ids[i]
+                twin = first.setdefault(key, row + i) if len(grams) else row + i
                 keep = []
-                if len(grams) and twin is ids[i] or twin == ids[i]:
+                if twin == row + i:
                     for found, needed in bands.groups(grams):
                         shared = repeated.seen(found)
                         left = needed - int((~shared).sum())  # the cheapest are those of this document alone
                         if left > 0:
                             keep.append(np.sort(found[shared])[:left])
                 keep = W.distinct(np.concatenate(keep)).view(np.int64) if keep else np.zeros(0, np.int64)
-                same.append(None if twin == ids[i] else twin)
+                same.append(None if twin == row + i else twin)
                 offered.append(keep)
                 sets.append(grams.tobytes() if len(keep) else None)
                 parity.append(_parity(grams) if len(keep) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(same, batch.schema.field(0).type),
-                 pa.array(offered, pa.list_(pa.int64())), pa.array(sets, pa.binary()),
+                [pa.array(np.arange(row, row + len(size))), batch.column(0), pa.array(size, pa.int64()),
+                 pa.array(same, pa.int64()), pa.array(offered, pa.list_(pa.int64())), pa.array(sets, pa.binary()),
                  pa.array(parity, pa.binary())],
-                ["id", "n", "same_as", "signatures", "grams", "parity"])
+                ["row", "id", "n", "same_as", "signatures", "grams", "parity"])
+            row += len(size)
     return run
 
 
@@ -215,8 +217,10 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
     Two documents link when the Jaccard similarity of their sets of ``n``-word
     shingles (A-Z in lower case) is at least ``percent`` hundredths.  A text
     shorter than n words is one shingle; an empty or null text links with
-    nothing.  component_id is the smallest id in the group.  Repeated ids
-    count as one document each time with the same component.  Other columns are ignored.
+    nothing.  component_id is the smallest id in the group, null if it has
+    none.  Every row counts as a document of its own: rows that repeat an id
+    link by their texts alone, and rows without an id link like all others.
+    Very long texts are read whole.  An empty table gives no rows.  Other columns are ignored.
     """
     from pyspark.sql.functions import arrow_udf
 
@@ -226,18 +230,21 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
     repeated = repeated_keys(source.select("text"), "text", _all_signatures(bands, n))
     profiles = stored(source.mapInArrow(
         _profiles(bands, repeated, n),
-        f"id {id_type}, n long, same_as {id_type}, signatures array<long>, grams binary, parity binary"), "profiles")
-    sets = profiles.where(F.col("grams").isNotNull()).select("id", "n", "grams", "parity").dropDuplicates(["id"])
+        f"row long, id {id_type}, n long, same_as long, signatures array<long>, grams binary, parity binary"), "profiles")
+    names = profiles.select("row", "id", "n")
+    profiles = profiles.drop("id").withColumnRenamed("row", "id")  # from here on, rows stand for documents
+    sets = profiles.where(F.col("grams").isNotNull()).select("id", "n", "grams", "parity")
     maybe, verify = (arrow_udf(f(percent), "boolean") for f in (_maybe_similar, _similar))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        def sides(column: str) -> tuple[DataFrame, DataFrame]:
+        def sides(sets: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
             return (sets.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col(column).alias("x")),
                     sets.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col(column).alias("y")))
 
-        x, y = sides("parity")  # small, and enough to turn down most pairs
+        x, y = sides(sets, "parity")  # small, and enough to turn down most pairs
         likely = stored(pairs.join(x, "a").join(y, "b").where(maybe("x", "y", "na", "nb")).select("a", "b"), "pairs")
-        x, y = sides("grams")
+        asked = stored(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "asked")
+        x, y = sides(sets.join(asked, "id", "left_semi"), "grams")
         return stored(likely.join(x, "a").join(y, "b").where(verify("x", "y")).select("a", "b"), "links")
 
     # First every document against the most central one that offers the same signature.  The source of a
@@ -273,14 +280,17 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
             .join(sets.select("id", "parity"), "id")
             .select("signature", "lo", "hi", "part", "id", "n", "component", "parity")
             .repartition("signature", "lo", "hi").sortWithinPartitions("signature", "lo", "hi"))
-    across = across.unionByName(many.mapInArrow(_across(percent), f"a {id_type}, b {id_type}")).distinct()
+    across = across.unionByName(many.mapInArrow(_across(percent), "a long, b long")).distinct()
     late = verified(across)
     if not late.isEmpty():
         known = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = _grouped(profiles, known.unionByName(late))
-    return (profiles.join(groups, profiles["id"] == groups["node"], "left")
+    placed = names.join(groups, names["row"] == groups["node"], "left").select(
+        "id", "n", F.coalesce("component", "row").alias("component"), F.col("component").isNotNull().alias("grouped"))
+    smallest = stored(placed.where("grouped").groupBy("component").agg(F.min("id").alias("component_id")), "smallest")
+    return (placed.join(smallest, "component", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id")))
+                    F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
 def _grouped(profiles: DataFrame, links: DataFrame) -> DataFrame:

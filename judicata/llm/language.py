@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from judicata.llm import words as W
 from judicata.llm.word_pieces import WORD_START, read_pieces
+from judicata.llm.worker import held
 from judicata.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -140,7 +141,7 @@ def _expected_pieces(model, languages: list[str]):
         total = np.zeros(prob.shape)
         for batch in batches:
             lang = pc.index_in(batch.column(1), pa.array(languages)).to_numpy(zero_copy_only=False)
-            for s, spans in _runs(batch.column(0), 1 << 23):  # large, so that words repeat
+            for s, spans in _runs(batch.column(0), 1 << 21):  # large, so that words repeat
                 which = np.repeat(lang[s.first:s.first + len(s.off) - 1], np.diff(spans.edge))
                 run, start, end = _short_runs(s.data, spans.start, spans.end)
                 which = which[run]
@@ -187,38 +188,39 @@ def fit(labelled: DataFrame, pieces: list[str], per_language: int = 1000, rounds
     return Model(languages, known, prob)
 
 
-_scorers: dict[str, tuple[W.WordTable, list[np.ndarray]]] = {}
-
-
-def _scorer(key: str, model: Model) -> tuple[W.WordTable, list[np.ndarray]]:
-    """This worker's table of word scores under one model."""
-    if key not in _scorers:
-        _scorers.clear()
-        lattice, prob, store = _Lattice(model.pieces), _padded(model.prob), []
-
-        def reset() -> None:
-            store[:] = [np.zeros((0, len(model.languages)))]
-
-        def compute(new: list[bytes]) -> np.ndarray:
-            scores = []
-            for i in range(0, len(new), 20_000):
-                text = b"".join(new[i:i + 20_000])
-                edge = np.cumsum([0, *map(len, new[i:i + 20_000])])
-                of, start, end = _short_runs(np.frombuffer(text, np.uint8), edge[:-1], edge[1:])
-                parts = [text[a:b] for a, b in zip(start.tolist(), end.tolist())]
-                lattice.read(parts)
-                last = lattice.first + np.arange(len(parts)) + lattice.size
-                log = np.log(lattice.forward(prob)[last]) - lattice.size[:, None] * np.log(SCALE)
-                total = np.zeros((min(20_000, len(new) - i), log.shape[1]))
-                np.add.at(total, of, log)
-                scores.append(total)
-            first = len(store[0])
-            store[0] = np.vstack([store[0], *scores])
-            return np.arange(first, len(store[0]))
-
-        reset()
-        _scorers[key] = W.WordTable(compute, reset, 1 << 19), store
-    return _scorers[key]
+class _Scorer:
+    """A table of word scores under one model, a column per language."""
+
+    def __init__(self, model: Model):
+        self.lattice, self.prob = _Lattice(model.pieces), _padded(model.prob)
+        self.scores, self.used = np.zeros((1 << 14, len(model.languages))), 0
+        self.table = W.WordTable(self._compute, self._reset, 1 << 19)
+
+    def _reset(self) -> None:
+        self.used = 0
+
+    def _compute(self, new: list[bytes]) -> np.ndarray:
+        first = self.used
+        while len(self.scores) < first + len(new):
+            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+        for i in range(0, len(new), 10_000):
+            words = new[i:i + 10_000]
+            text, edge = b"".join(words), np.cumsum([0, *map(len, words)])
+            of, start, end = _short_runs(np.frombuffer(text, np.uint8), edge[:-1], edge[1:])
+            parts = [text[a:b] for a, b in zip(start.tolist(), end.tolist())]
+            self.lattice.read(parts)
+            last = self.lattice.first + np.arange(len(parts)) + self.lattice.size
+            log = np.log(self.lattice.forward(self.prob)[last]) - self.lattice.size[:, None] * np.log(SCALE)
+            total = self.scores[self.used:self.used + len(words)]
+            total[:] = 0.0
+            np.add.at(total, of, log)
+            self.used += len(words)
+        return np.arange(first, self.used)
+
+    def __call__(self, data: np.ndarray, spans: W.Spans) -> np.ndarray:
+        """Each document's score in every language."""
+        row = self.table.look_up(data, spans)
+        return W.sums(self.scores[row], spans.edge)
 
 
 def predictor(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
@@ -238,10 +240,9 @@ def predictor(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
         letters = pc.match_substring_regex(text, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         best, score = np.full(len(text), len(names) - 1), np.zeros(len(text))
         if model.languages:
-            table, store = _scorer(key, model)
+            scorer = held(key, lambda: _Scorer(model))
             for s, spans in _runs(text):
-                row = table.look_up(s.data, spans)
-                total = W.sums(store[0][row], spans.edge)
+                total = scorer(s.data, spans)
                 at = slice(s.first, s.first + len(total))
                 best[at] = total.argmax(axis=1)
                 score[at] = 1.0 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from judicata.llm import words as W
+from judicata.llm.worker import held
 from judicata.session import stored
 from judicata.sources.tables import read_table
 
@@ -94,9 +95,6 @@ class PieceIds:
         return ids, end[spans.edge]
 
 
-_encoders: dict[int, PieceIds] = {}
-
-
 class _Parts:
     """Names the part that each row of a partition belongs to, and counts its tokens from there.
 
@@ -124,8 +122,7 @@ class _Parts:
 
 def _tokenize(spec, id_type, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(spec.value)
-        encoder = _encoders.get(key) or _encoders.setdefault(key, PieceIds(spec.value))
+        encoder = held(("piece ids", hash(spec.value)), lambda: PieceIds(spec.value))
         width = np.uint16 if max(encoder.encoding.max_token_value, end_id) < 1 << 16 else np.uint32
         parts = _Parts(TaskContext.get().partitionId())
         for batch in batches:

@@ -10,6 +10,7 @@ time is linear in the text's length whatever the vocabulary.
 from __future__ import annotations
 
 import os
+import uuid
 from collections import deque
 from collections.abc import Iterator
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from judicata.llm import words as W
+from judicata.llm.worker import held
 from judicata.sources.tables import read_table
 
 WORD_START = "▁"
@@ -84,19 +86,11 @@ class Counter:
         return done
 
 
-_tables: dict[int, W.WordTable] = {}
-
-
-def _worker_table(pieces: list[str]) -> W.WordTable:
-    key = hash(tuple(pieces[-50:])) ^ len(pieces)
-    if key not in _tables:
-        counter = Counter(pieces)
-
-        def compute(new: list[bytes]) -> np.ndarray:
-            # The count itself serves as the row number.
-            return np.fromiter((counter.count(w.decode()) for w in new), np.int64, len(new))
-        _tables[key] = W.WordTable(compute, lambda: None)
-    return _tables[key]
+def _counts(pieces: list[str]) -> W.WordTable:
+    """A table of words whose row number is their token count."""
+    counter = Counter(pieces)
+    return W.WordTable(lambda new: np.fromiter((counter.count(w.decode()) for w in new), np.int64, len(new)),
+                       lambda: None)
 
 
 def count_tokens(docs: DataFrame, pieces: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,10 +100,10 @@ def count_tokens(docs: DataFrame, pieces: list[str], id_col: str = "doc_id", tex
     empty texts have no words and no tokens; repeated rows are counted each;
     columns other than the two named are ignored.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(pieces)
+    vocabulary, key = docs.sparkSession.sparkContext.broadcast(pieces), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _worker_table(vocabulary.value)
+        table = held(key, lambda: _counts(vocabulary.value))
         for batch in batches:
             for s in W.slices(batch.column(1)):
                 spans = W.words(s)

@@ -41,13 +41,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE = mix(np.arange(1, 257, dtype=U) * U(_BASE))
+_BLOCK = 1 << 19  # bytes hashed at once; bounds the tables of powers
 _powers = [np.ones(1, U), np.ones(1, U)]
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of an odd base and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
-        size = 1 << max(20, n.bit_length())
+        size = max(_BLOCK + (1 << 12), n)
         for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, U)
             steps[0] = 1
@@ -114,12 +115,21 @@ def lower_ascii(s: Slice) -> Slice:
 
 
 def hashes(data: np.ndarray, spans: Spans) -> np.ndarray:
-    """A 64-bit hash, never 0, of each byte range."""
-    power, inverse = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, U)
-    np.cumsum(_BYTE[data] * power[:len(data)], out=total[1:])
-    h = (total[spans.end] - total[spans.start]) * inverse[spans.start]
-    return mix(h + (spans.end - spans.start).astype(U)) | U(1)
+    """A 64-bit hash, never 0, of each byte range; ranges come in the order of their starts."""
+    out = np.zeros(len(spans.start), U)
+    i = 0
+    while i < len(out):
+        first = int(spans.start[i])
+        j = int(np.searchsorted(spans.start, first + _BLOCK))
+        start, end = spans.start[i:j] - first, spans.end[i:j] - first
+        part = data[first:first + int(end.max())]
+        power, inverse = _power_tables(max(len(part), int(start[-1])) + 1)
+        total = np.zeros(len(part) + 1, U)
+        np.cumsum(_BYTE[part] * power[:len(part)], out=total[1:])
+        h = (total[end] - total[start]) * inverse[start]
+        out[i:j] = mix(h + (end - start).astype(U)) | U(1)
+        i = j
+    return out
 
 
 def ngrams(h: np.ndarray, edge: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -381,3 +381,11 @@ def test_pipeline_stages(spark, docs, sf0001, tmp_path):
             if number < len(corpus_pipeline.STAGES) - 1:
                 assert table.dtypes == before.dtypes
                 assert (table.count() > 0) == (name == "odd")
+
+
+def test_similar_groups_of_rows_without_or_with_one_id(spark):
+    copy, other = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    rows = [(None, copy), (7, copy), (9, copy + " end"), (5, other), (5, "c d e f g h"), (8, other), (None, "x y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in jaccard.similar_groups(docs).collect())
+    assert found == sorted([(0, 36, 7), (7, 36, 7), (9, 37, 7), (5, 36, 5), (5, 2, 5), (8, 36, 5), (0, 1, 0)])
