@@ -5,11 +5,10 @@ preamble: role words, name cleaning, filtering and the cause phrase (no
 shuffle).  Typing a party needs the company and surname dictionaries; the
 candidate parties are exploded into small rows, typed with broadcast hash
 joins against the (fixed-size, size-checked) dictionaries and gathered back
-per line with one shuffle of those small rows.  Cause matching has no
-equi-join key (it is two-way containment): each line's phrase row is
-tested against the broadcast taxonomy in a nested-loop left join and the
-best candidate is picked in the same regroup, so the text pipeline runs
-once and only small rows are shuffled.
+per line with one shuffle of those small rows.  Cause matching is two-way
+containment: each line's phrase row meets the taxonomy in a hash join on
+pieces of two characters, and the best candidate is picked in the same
+regroup, so the text pipeline runs once and only small rows are shuffled.
 """
 
 from __future__ import annotations

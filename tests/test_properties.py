@@ -179,4 +179,4 @@ def test_dictionaries_are_broadcast(spark, sf001):
     df = P.case_parties(inp.judgments, inp.taxonomy, inp.surnames, inp.companies)
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in text and "BroadcastNestedLoopJoin" in text
+    assert "BroadcastHashJoin" in text
