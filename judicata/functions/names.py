@@ -1,8 +1,9 @@
 """Personal names in judgment text.
 
 A name is two or three Chinese characters, or three or four after a surname of
-two characters.  It counts as a name only when it ends where the text ends, at a
-character that is no Chinese one, or where other wording of a judgment begins.
+two characters, or any number in parts joined by middle dots, as in names taken
+over from other languages.  It counts as a name only when it ends where the text
+ends, at a character that is no Chinese one, or where other wording of a judgment begins.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ NEXT_WORDS = "本件|此件|本页|与原|核对|无异|无误|附|文书|申请
 BLANKS = "[\\s\\u00a0\\u2000-\\u200b\\u3000]+"
 MASK = "某"
 
-_FULL = f"(?:{'|'.join(COMPOUND_SURNAMES)}){HAN}{{1,2}}?|{HAN}{{2,3}}?"
+DOT = "[·•・‧]"
+_FULL = f"{HAN}{{1,12}}?(?:{DOT}{HAN}{{1,12}}?)+|(?:{'|'.join(COMPOUND_SURNAMES)}){HAN}{{1,2}}?|{HAN}{{2,3}}?"
 _SIGNED = f"^[^{HAN}]*({_FULL})(?=\\z|[^{HAN}]|{DATE_START}|{NEXT_WORDS})"
 
 # Role words before a name, and two- or three-character details of a person that are no name.

@@ -14,15 +14,17 @@ class Inputs:
     """Lazily built inputs of one folder; every property returns a new plan.
 
     Judgment or metadata lines can come from a folder of crawled ``.txt``
-    files instead of their table.
+    files instead of their table, and the dictionaries from a folder holding
+    ``cause_lines.txt``, ``surname_lines.txt`` and ``company_lines.txt``.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, judgment_text: str | None = None,
-                 metadata_text: str | None = None):
+                 metadata_text: str | None = None, dictionary_text: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.judgment_text = judgment_text
         self.metadata_text = metadata_text
+        self.dictionary_text = dictionary_text
 
     # raw tables
     @property
@@ -37,6 +39,15 @@ class Inputs:
             return RD.read_text_lines(self.spark, self.metadata_text)
         return TB.metadata_lines(self.spark, self.base_dir)
 
+    @property
+    def appeal_lines(self) -> DataFrame:
+        return TB.read_table(self.spark, self.base_dir, TB.APPEAL_LINES)
+
+    def _dictionary(self, name: str) -> DataFrame:
+        if self.dictionary_text:
+            return RD.read_text_lines(self.spark, f"{self.dictionary_text.rstrip('/')}/{name}.txt").select("line")
+        return TB.read_table(self.spark, self.base_dir, name)
+
     # parsed inputs
     @property
     def judgments(self) -> DataFrame:
@@ -48,19 +59,19 @@ class Inputs:
 
     @property
     def taxonomy(self) -> DataFrame:
-        return RD.read_cause_taxonomy(TB.cause_lines(self.spark, self.base_dir))
+        return RD.read_cause_taxonomy(self.cause_lines)
 
     @property
     def cause_lines(self) -> DataFrame:
-        return TB.cause_lines(self.spark, self.base_dir)
+        return self._dictionary(TB.CAUSE_LINES)
 
     @property
     def surnames(self) -> DataFrame:
-        return RD.read_surnames(TB.surname_lines(self.spark, self.base_dir))
+        return RD.read_surnames(self._dictionary(TB.SURNAME_LINES))
 
     @property
     def companies(self) -> DataFrame:
-        return RD.read_labelled_companies(TB.company_lines(self.spark, self.base_dir))
+        return RD.read_labelled_companies(self._dictionary(TB.COMPANY_LINES))
 
     # derived inputs
     @property

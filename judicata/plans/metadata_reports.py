@@ -20,15 +20,13 @@ def case_metadata(spark: SparkSession, base_dir: str, text_dir: str | None = Non
                   out_dir: str | None = None) -> DataFrame:
     """Typed case metadata, one row per kept metadata line.
 
-    ``text_dir`` names crawled metadata files to read instead of the table.
-    With ``out_dir``, the rows are also written to ``out_dir/table`` and, as
-    pipe-delimited lines, to ``out_dir/text``.
+    The rows are also written as pipe-delimited text lines.  ``text_dir``
+    names crawled metadata files to read instead of the table; the results go
+    to ``out_dir/table`` and ``out_dir/text``.
     """
-    rows = Inputs(spark, base_dir, metadata_text=text_dir).case_metadata
-    if out_dir:
-        table, text = output_paths(spark, "case_metadata", out_dir)
-        rows = SK.materialize(rows, table)
-        SK.write_delimited(rows, text, SK.METADATA_LINE_COLUMNS)
+    table, text = output_paths(spark, "case_metadata", out_dir)
+    rows = SK.materialize(Inputs(spark, base_dir, metadata_text=text_dir).case_metadata, table)
+    SK.write_delimited(rows, text, SK.METADATA_LINE_COLUMNS)
     return rows
 
 

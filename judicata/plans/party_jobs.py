@@ -58,15 +58,15 @@ def _case_parties(inp: Inputs) -> DataFrame:
 
 
 def case_parties(spark: SparkSession, base_dir: str, text_dir: str | None = None,
-                 out_dir: str | None = None) -> DataFrame:
+                 out_dir: str | None = None, dictionary_dir: str | None = None) -> DataFrame:
     """Typed parties and cause per judgment line, also written as text lines
     doc_id|cause|role-name-party_type,...
 
-    ``text_dir`` names crawled judgment files to read instead of the table;
-    the results go to ``out_dir/table`` and ``out_dir/text``.
+    ``text_dir`` names crawled judgment files to read instead of the table,
+    ``dictionary_dir`` a folder of dictionary files; the results go to ``out_dir/table`` and ``out_dir/text``.
     """
     table, text = output_paths(spark, "case_parties", out_dir)
-    out = SK.materialize(_case_parties(Inputs(spark, base_dir, judgment_text=text_dir)).drop("cause_level"), table)
+    out = SK.materialize(_case_parties(Inputs(spark, base_dir, judgment_text=text_dir, dictionary_text=dictionary_dir)).drop("cause_level"), table)
     party_text = F.array_join(F.transform("parties", lambda p: F.concat_ws(
         "-", p["role"], p["name"], p["party_type"])), ",")
     SK.write_delimited(out, text, ["doc_id", "cause", party_text])

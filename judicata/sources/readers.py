@@ -7,9 +7,11 @@ deduplicate, which is a small aggregation over fixed-size files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from judicata.session import stored
+
 JUDGMENT_SOURCE = "judgment_lines"
 METADATA_SOURCE = "metadata_lines"
 
@@ -25,8 +27,7 @@ TAXONOMY_LEVELS = 4
 
 def filter_valid_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows carrying ``reject_reason`` into (kept, rejected)."""
-    return (df.where(F.col("reject_reason").isNull()).drop("reject_reason"),
-            df.where(F.col("reject_reason").isNotNull()))
+    return df.where(F.col("reject_reason").isNull()), df.where(F.col("reject_reason").isNotNull())
 
 
 # ------------------------------------------------------------- judgments --
@@ -52,15 +53,12 @@ def parse_judgment_lines(lines: DataFrame) -> DataFrame:
 
 def read_judgments(lines: DataFrame) -> DataFrame:
     """Kept judgment lines: (source_file, line_no, doc_id, body)."""
-    parsed = parse_judgment_lines(lines)
-    return (parsed.where(F.col("reject_reason").isNull())
-            .select("source_file", "line_no", "doc_id", "body"))
+    return filter_valid_records(parse_judgment_lines(lines))[0].select("source_file", "line_no", "doc_id", "body")
 
 
 def judgment_rejects(lines: DataFrame) -> DataFrame:
     """Rejected judgment lines in the quarantine layout."""
-    parsed = parse_judgment_lines(lines)
-    return (parsed.where(F.col("reject_reason").isNotNull())
+    return (filter_valid_records(parse_judgment_lines(lines))[1]
             .select(F.lit(JUDGMENT_SOURCE).alias("source_table"), "source_file", "line_no",
                     "reject_reason", "line"))
 
@@ -91,15 +89,12 @@ def parse_metadata_lines(lines: DataFrame) -> DataFrame:
 
 def read_case_metadata(lines: DataFrame) -> DataFrame:
     """Kept metadata lines with their seven fields, keyed by source_file and line_no."""
-    parsed = parse_metadata_lines(lines)
-    return (parsed.where(F.col("reject_reason").isNull())
-            .select("source_file", "line_no", *METADATA_FIELDS))
+    return filter_valid_records(parse_metadata_lines(lines))[0].select("source_file", "line_no", *METADATA_FIELDS)
 
 
 def metadata_rejects(lines: DataFrame) -> DataFrame:
     """Rejected metadata lines in the quarantine layout."""
-    parsed = parse_metadata_lines(lines)
-    return (parsed.where(F.col("reject_reason").isNotNull())
+    return (filter_valid_records(parse_metadata_lines(lines))[1]
             .select(F.lit(METADATA_SOURCE).alias("source_table"), "source_file", "line_no",
                     "reject_reason", "line"))
 
@@ -139,27 +134,57 @@ def read_labelled_companies(company_lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- raw text files --
 
-def read_text_lines(spark: SparkSession, root: str, pattern: str = "*.txt") -> DataFrame:
-    """Read crawled text files under ``root`` as (source_file, line_no, line).
+SCHEME_RE = "^[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?"  # of a file's address, with the server
+
+
+def _root_path(spark: SparkSession, root: str) -> str:
+    """The full path of a folder or file without its scheme, up to the first name that holds a wildcard."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    names = full.split("/")
+    fixed = next((i for i, name in enumerate(names) if any(c in name for c in "*?[{")), len(names))
+    return "/".join(names[:fixed]).rstrip("/")
+
+
+def relative_path(file_path: Column, root_path: str) -> Column:
+    """A file's path below ``root_path``, or its name when it is that file itself."""
+    address = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(address, SCHEME_RE, "")
+    return F.when(path == root_path, F.substring_index(path, "/", -1)).otherwise(
+        F.substring(path, len(root_path) + 2, 1 << 30))
+
+
+def read_text_lines(spark: SparkSession, root: str, pattern: str | None = "*.txt") -> DataFrame:
+    """Read text files as (source_file, line_no, line), each large file in several pieces.
+
+    ``root`` is a folder or one file, by a relative, absolute or cluster
+    path.  source_file is the path relative to the folder, or the file's
+    name; line_no counts from 1.  A line feed, a carriage return or both
+    together end a line, and nothing is trimmed.
 
-    source_file is the path relative to ``root``; line_no counts from 1.
-    Each file is read whole by one task (files hold at most a few hundred
-    lines), then split into its lines.
+    Each task numbers the lines of its pieces.  A first pass counts the lines
+    of every piece, and their running total within the file is the number
+    that a piece starts from.  So lines are numbered where they are read.
     """
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern)
-             .text(root, wholetext=True))
-    return split_text_files(files, root)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if pattern and not root.endswith(pattern.lstrip("*")):
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.text(root)
+    lines = files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("piece"),
+                         F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    pieces = lines.groupBy("path", "piece").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = stored(pieces.select("path", "piece", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1)
+                                  .alias("offset")), "file_pieces")
+    return lines.join(pieces, ["path", "piece"]).select(
+        relative_path(F.col("path"), _root_path(spark, root)).alias("source_file"),
+        (F.col("row") + F.col("offset")).alias("line_no"), "line")
 
 
 def split_text_files(files: DataFrame, root: str) -> DataFrame:
-    """Turn whole-file rows (``value``) into numbered lines with relative paths."""
-    import re
-
-    prefix = re.escape(root.rstrip("/").replace("file:", "").lstrip("/"))
-    path = F.url_decode(F.col("_metadata.file_path"))
-    relative = F.regexp_extract(path, "^(?:file:)?/*" + prefix + "/(.*)\\z", 1)
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(F.col("value"), "\n\\z", ""), "\n", -1))
-    return (files.select(relative.alias("source_file"), F.posexplode(lines).alias("pos", "line"))
+    """Turn whole-file rows (``value``) into numbered lines, as ``read_text_lines`` numbers them."""
+    value = F.regexp_replace("value", "(?:\r\n|\r|\n)\\z", "")
+    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(value, "\r\n|\r|\n", -1))
+    source = relative_path(F.col("_metadata.file_path"), _root_path(files.sparkSession, root))
+    return (files.select(source.alias("source_file"), F.posexplode(lines).alias("pos", "line"))
             .select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))

@@ -4,6 +4,7 @@ A data folder holds one Parquet table per input:
 
 * ``judgment_lines`` (source_file, line_no, line): crawled judgment lines;
 * ``metadata_lines`` (source_file, line_no, line): supplementary metadata lines;
+* ``appeal_lines`` (source_file, line_no, line): judgments of disputes with several cases;
 * ``cause_lines``, ``surname_lines``, ``company_lines`` (line): dictionaries.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 JUDGMENT_LINES = "judgment_lines"
 METADATA_LINES = "metadata_lines"
+APPEAL_LINES = "appeal_lines"
 CAUSE_LINES = "cause_lines"
 SURNAME_LINES = "surname_lines"
 COMPANY_LINES = "company_lines"

@@ -156,7 +156,8 @@ def crawl_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     first = (spark.read.parquet(os.path.join(out_dir, "first_seen"))
              .groupBy("doc_id").agg(F.min("first_seen").alias("crawl_date"))
              .groupBy("crawl_date").agg(F.count(F.lit(1)).alias("n_new_docs")))
-    return (counts.join(first, "crawl_date", "left")
+    first = first.withColumnRenamed("crawl_date", "first_date")  # NULL for files without a date
+    return (counts.join(first, F.equal_null("crawl_date", "first_date"), "left")
             .select("crawl_date", F.col("n_lines").cast("long"), F.col("n_kept").cast("long"),
                     F.col("n_rejected").cast("long"),
                     F.coalesce("n_new_docs", F.lit(0)).cast("long").alias("n_new_docs")))

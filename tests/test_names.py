@@ -21,10 +21,11 @@ SIGNED = {
     "孙丽二〇一九年三月五日": "孙丽", "孙丽二○一九年三月": "孙丽", "孙丽2019年3月5日": "孙丽", "孙丽丽十二月三日": "孙丽丽",
     "李明本件与原本核对无异": "李明", "李明附：法律条文": "李明", "钱芳芳人民": "钱芳芳", "张某某": "", "张": "", "": "",
     "依照民事诉讼法的规定": "", "王二": "王二",
+    "买买提·艾力": "买买提·艾力", "买买提·艾力二〇一九年三月五日": "买买提·艾力", "阿依·古丽·热合曼本件与原本核对无异": "阿依·古丽·热合曼",
 }
 LISTED = {
     "委托代理人李明": "李明", "委托诉讼代理人　王国涛": "王国涛", "欧阳子峰": "欧阳子峰", "王 芳": "王芳", "汉族": None, "男": None,
-    "住北京市": None, "北京市海淀区中关村": None, "特别授权": None, "身份证": None, "李某": None, "1980年3月5日出生": None, "": None,
+    "住北京市": None, "北京市海淀区中关村": None, "特别授权": None, "身份证": None, "李某": None, "委托代理人买买提·艾力": "买买提·艾力", "阿卜杜热合曼·艾力": "阿卜杜热合曼·艾力", "1980年3月5日出生": None, "": None,
 }
 
 
