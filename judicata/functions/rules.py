@@ -223,4 +223,16 @@ PAYER_LEAD_RE = "^[由,，、;；\\s\u00a0\u3000]+"
 # A judgment's heading names its court and its case number on sentences of their own.
 HEADING_SPACE_RE = "[\\s\u00a0\u3000]+"
 HEADING_COURT_END = "法院"
+# A case number within a sentence: a year in brackets, and the text up to the next 号.
+CASE_NUMBER_RE = "[(（〔][0-9]{4}[)）〕][^号]*号"
 HEADING_CASE_NUMBER_RE = "^[(（〔][0-9]{4}[)）〕][\\s\\S]*号\\z"
+
+# ---------------------------------------------------------------- appeals --
+
+# A date written in Chinese numerals, such as 二〇一八年三月二十五日.
+CHINESE_DATE_RE = ("[〇一二三四五六七八九]{4}年(?:十[一二]?|[一二三四五六七八九])月"
+                   "(?:[二三]?十[一二三四五六七八九]?|[一二三四五六七八九])日")
+CHINESE_DIGITS = "〇一二三四五六七八九"
+ENFORCEMENT_NUMBER_WORD = "执"
+MOST_DAYS_TO_APPEAL = 365
+MOST_DAYS_TO_ENFORCEMENT = 730

@@ -66,6 +66,31 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return out.join(sizes, "component").select("node", "component", "component_size")
 
 
+def trace_links(links: DataFrame) -> DataFrame:
+    """(node, root, depth, in_circle): where each node's chain of links ends, and after how many.
+
+    ``links`` holds (node, next) once per node, with a NULL next at the end of
+    a chain.  A next that is no node itself also ends it.  Nodes in a circle,
+    or leading into one, have no root and no depth.  Every round doubles how
+    far each node sees, so chains of any length take few rounds.
+    """
+    at = stored(links.select("node", F.coalesce("next", "node").alias("root"),
+                             F.col("next").isNotNull().cast("long").alias("depth"), F.col("next").isNull().alias("ended")), "trace")
+    left = at.where("not ended").count()
+    while left:
+        ahead = at.select(F.col("node").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"),
+                          F.col("ended").alias("there"))
+        moved = at.where("not ended").join(ahead, "root", "left").select(
+            "node", F.coalesce("further", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("there", F.lit(True)).alias("ended"))
+        at = stored(at.where("ended").unionByName(moved), "trace")
+        before, left = left, at.where("not ended").count()
+        if left == before:  # while any chain is open, its next part ends in each round
+            break
+    return at.select("node", F.when(F.col("ended"), F.col("root")).alias("root"),
+                     F.when(F.col("ended"), F.col("depth")).alias("depth"), (~F.col("ended")).alias("in_circle"))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              check_every: int = 10) -> DataFrame:
     """(node, rank, degree) of an undirected weighted graph.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from judicata.functions import rules as R
@@ -12,6 +12,12 @@ from judicata.operators import metadata as M
 from judicata.operators import versions as V
 
 
+def heading_number(preamble: str) -> Column:
+    """The case number that stands in a preamble sentence of its own, with uniform brackets."""
+    lines = F.transform(preamble, lambda s: F.regexp_replace(s, R.HEADING_SPACE_RE, ""))
+    return M.normalize_case_number(F.get(F.filter(lines, lambda s: s.rlike(R.HEADING_CASE_NUMBER_RE)), F.lit(0)))
+
+
 def heading_metadata(judgments: DataFrame) -> DataFrame:
     """(doc_id, heading_court, heading_number) as the current line's own heading states them."""
     docs = D.with_preamble(D.with_sentences(judgments))

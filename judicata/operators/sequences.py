@@ -31,3 +31,15 @@ def dated_sequence(rows: DataFrame, group: str, item: str, day: str) -> DataFram
         (F.col("__offset") + F.col("__rn")).cast("int").alias("seq"),
         F.when(first, F.col("__prev_last")).otherwise(F.col("__lag")).alias("prev_" + item),
         F.when(first, F.datediff(day, "__prev_day")).otherwise(F.lit(0)).cast("int").alias("gap_days"))
+
+
+def trailing_counts(rows: DataFrame, group: str, day: str, days: int) -> DataFrame:
+    """(group, day, n_before) for each day of a group: how many of its rows lie 1 to ``days`` days earlier.
+
+    Rows are counted per day before the shuffle, so the moving window of a
+    group has no more rows than the calendar has days, whatever the group's size.
+    """
+    number = F.datediff(day, F.lit("1970-01-01").cast("date"))
+    before = Window.partitionBy(group).orderBy(number).rangeBetween(-days, -1)
+    return (rows.groupBy(group, day).agg(F.count(F.lit(1)).alias("__n"))
+            .select(group, day, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("n_before")))

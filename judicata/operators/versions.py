@@ -13,9 +13,10 @@ move 32-byte digests instead of judgment texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from judicata.operators.asof import newest_per_day
 from judicata.operators.metadata import CASE_METADATA_COLUMNS
 
 
@@ -141,6 +142,37 @@ def merge_metadata_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
         .alias("version_count"))
 
 
+METADATA_VALUES = ["title", "court", "case_number", "year", "date", "trial_stage", "case_type", "doc_type"]
+CHANGE_COLUMNS = ["crawl_date", "change", "doc_id", *METADATA_VALUES]
+GAINED, LOST = "gained", "lost"
+
+
+def metadata_changes(case_metadata: DataFrame) -> DataFrame:
+    """What each crawl batch changes in the current metadata: rows gained and rows lost.
+
+    ``case_metadata`` has a crawl_date; rows without one are left out.  A
+    document whose values stay the same gives no row.
+    """
+    days = newest_per_day(case_metadata, "doc_id", "crawl_date", ["source_file", "line_no"], METADATA_VALUES)
+    now = F.struct(*[F.col("fact." + c).alias(c) for c in METADATA_VALUES])
+    steps = days.select("doc_id", "crawl_date", now.alias("now")).withColumn(
+        "old", F.lag("now").over(Window.partitionBy("doc_id").orderBy("crawl_date")))
+    steps = steps.where(~F.equal_null("now", "old"))
+
+    def change(kind: str, values: str) -> Column:
+        return F.when(F.col(values).isNotNull(), F.struct(F.lit(kind).alias("change"), F.col(values).alias("row")))
+
+    return (steps.select("crawl_date", "doc_id", F.explode(F.array(change(GAINED, "now"), change(LOST, "old"))).alias("c"))
+            .where("c is not null").select("crawl_date", "c.change", "doc_id", "c.row.*"))
+
+
+def follow_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """A copy of the metadata table (doc_id and its values) after the changes of one batch."""
+    lost = changes.where(F.col("change") == LOST).select("doc_id")
+    gained = changes.where(F.col("change") == GAINED).select("doc_id", *METADATA_VALUES)
+    return table.join(lost, "doc_id", "left_anti").select("doc_id", *METADATA_VALUES).unionByName(gained)
+
+
 def metadata_conflicts(case_metadata: DataFrame) -> DataFrame:
     """doc_ids whose metadata rows disagree on court, case type, stage or date.
 

@@ -187,16 +187,28 @@ def co_counsel_firm_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("firm_a", "firm_b").agg(F.count(F.lit(1)).alias("n_cases")))
 
 
-def firm_case_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each firm's cases in judgment-date order with the days since its previous case."""
-    inp = Inputs(spark, base_dir)
+def _dated_firm_cases(inp: Inputs) -> DataFrame:
+    """(firm, doc_id, judgment_date) of current documents with a readable date."""
     dated = inp.metadata_upsert.select("doc_id", parse_judgment_date(F.col("date")).alias("judgment_date")) \
         .where(F.col("judgment_date").isNotNull())
-    rows = _firm_rows(inp).select("firm", "doc_id").distinct().join(dated, "doc_id")
+    return _firm_rows(inp).select("firm", "doc_id").distinct().join(dated, "doc_id")
+
+
+def firm_case_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each firm's cases in judgment-date order with the days since its previous case."""
+    rows = _dated_firm_cases(Inputs(spark, base_dir))
     return Q.dated_sequence(rows, "firm", "doc_id", "judgment_date").select(
         "firm", "doc_id", "judgment_date", "seq", "prev_doc_id", "gap_days")
 
 
+def firm_cases_last_90_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """At every case of a law firm, how many other cases it had in the 90 days before."""
+    rows = stored(_dated_firm_cases(Inputs(spark, base_dir)), "firm_cases")
+    before = stored(Q.trailing_counts(rows, "firm", "judgment_date", 90), "firm_days")
+    return rows.join(before, ["firm", "judgment_date"]).select(
+        "firm", "doc_id", "judgment_date", F.col("n_before").alias("n_cases_90d"))
+
+
 def firm_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected networks of firms that appear together in judgments."""
     rows = _firm_rows(Inputs(spark, base_dir)).select("doc_id", F.col("firm").alias("node")).distinct()

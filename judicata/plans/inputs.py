@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from judicata.functions.dates import crawl_date
 from judicata.operators import metadata as M
 from judicata.operators import versions as V
 from judicata.sources import readers as RD
@@ -78,6 +80,11 @@ class Inputs:
     def case_metadata(self) -> DataFrame:
         return M.case_metadata(self.raw_metadata)
 
+    @property
+    def dated_metadata(self) -> DataFrame:
+        """case_metadata with the date of its crawl batch."""
+        return self.case_metadata.withColumn("crawl_date", crawl_date(F.col("source_file")))
+
     @property
     def metadata_upsert(self) -> DataFrame:
         return V.case_metadata_upsert(self.case_metadata)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from judicata.functions.dates import parse_judgment_date
+from judicata.functions.dates import crawl_date, parse_judgment_date
 from judicata.operators import headings as H
 from judicata.operators import metadata as M
 from judicata.operators import versions as V
+from judicata.operators.asof import as_of
 from judicata.plans.inputs import Inputs
 from judicata.session import fresh_path, output_paths
 from judicata.sources import sinks as SK
@@ -86,6 +87,30 @@ def fill_missing_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.fill_missing_metadata(inp.judgments, inp.metadata_upsert)
 
 
+def metadata_as_of_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each judgment line with the metadata that was current on the day it was crawled.
+
+    Later metadata never shows.  A line without a crawl date finds none.
+    """
+    inp = Inputs(spark, base_dir)
+    lines = inp.judgments.select(*KEY, "doc_id", crawl_date(F.col("source_file")).alias("crawl_date"))
+    found = as_of(lines, inp.dated_metadata, "doc_id", "crawl_date", KEY, V.METADATA_VALUES)
+    return found.select(*KEY, "doc_id", "crawl_date", F.col("fact.source_file").alias("metadata_source_file"),
+                        F.col("fact.line_no").alias("metadata_line_no"), *["fact." + c for c in V.METADATA_VALUES])
+
+
+def metadata_changes_by_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows that each crawl batch adds to and takes from the current metadata.
+
+    They are written to ``out_dir`` with a folder per batch, so that a copy of
+    the table elsewhere can follow (see ``versions.follow_changes``).
+    """
+    path = out_dir or fresh_path(spark, "metadata_changes")
+    changes = V.metadata_changes(Inputs(spark, base_dir).dated_metadata)
+    changes.repartition("crawl_date").write.mode("errorifexists").partitionBy("crawl_date").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(V.CHANGE_COLUMNS)
+
+
 def metadata_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.metadata_conflicts(Inputs(spark, base_dir).case_metadata)
 

@@ -410,7 +410,38 @@ SELECT source_file, line_no, doc_id, claim_amount, acceptance_fee, burden_text,
             ELSE payer_base END AS payer_text
 FROM amounts""")
 
+_CRAWLED = "try_strptime(regexp_extract(source_file, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d')::DATE"
+_VALUES = "title, court, case_number, year, date, trial_stage, case_type, doc_type"
+
+METADATA_AS_OF_CRAWL = "WITH " + JUDGMENTS_CTE + "," + CASE_METADATA_CTE + f""",
+j AS (SELECT source_file, line_no, doc_id, {_CRAWLED} AS day FROM judgments),
+m AS (SELECT *, {_CRAWLED} AS day FROM case_metadata),
+known AS (
+  SELECT j.source_file AS f, j.line_no AS n, m.*, row_number() OVER (
+    PARTITION BY j.source_file, j.line_no ORDER BY m.day DESC, m.source_file DESC, m.line_no DESC) AS rn
+  FROM j JOIN m ON j.doc_id = m.doc_id AND m.day <= j.day
+)
+SELECT j.source_file, j.line_no, j.doc_id, j.day, k.source_file, k.line_no, {_VALUES}
+FROM j LEFT JOIN known k ON k.f = j.source_file AND k.n = j.line_no AND k.rn = 1"""
+
+METADATA_CHANGES_BY_BATCH = "WITH " + CASE_METADATA_CTE + f""",
+batches AS (
+  SELECT *, row({_VALUES}) AS v, row_number() OVER (PARTITION BY doc_id, day ORDER BY source_file DESC, line_no DESC) AS rn
+  FROM (SELECT *, {_CRAWLED} AS day FROM case_metadata) WHERE day IS NOT NULL
+),
+steps AS (
+  SELECT *, lag(day) OVER w AS old_day, lag(v) OVER w AS old FROM batches WHERE rn = 1
+  WINDOW w AS (PARTITION BY doc_id ORDER BY day)
+),
+changed AS (SELECT * FROM steps WHERE old_day IS NULL OR v IS DISTINCT FROM old)
+SELECT day, 'gained', doc_id, {_VALUES} FROM changed
+UNION ALL
+SELECT c.day, 'lost', c.doc_id, {", ".join("b." + x for x in _VALUES.split(", "))}
+FROM changed c JOIN batches b ON b.doc_id = c.doc_id AND b.day = c.old_day AND b.rn = 1"""
+
 ORACLE_SQL: dict[str, str] = {
+    "metadata_as_of_crawl": METADATA_AS_OF_CRAWL,
+    "metadata_changes_by_batch": METADATA_CHANGES_BY_BATCH,
     "read_judgments": READ_JUDGMENTS,
     "read_case_metadata": READ_CASE_METADATA,
     "read_cause_taxonomy": READ_CAUSE_TAXONOMY,

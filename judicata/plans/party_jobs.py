@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from judicata.functions import rules as R
 from judicata.functions import text as T
+from judicata.functions.dates import crawl_date
 from judicata.operators import parties as P
 from judicata.operators import versions as V
+from judicata.operators.sketches import add_daily_sketches, distinct_by_period
+from judicata.operators.spelling import one_edit_pairs
 from judicata.plans.inputs import Inputs
-from judicata.session import output_paths
+from judicata.session import fresh_path, output_paths, stored
 from judicata.sources import sinks as SK
 
 KEY = ["source_file", "line_no"]
@@ -169,3 +172,26 @@ def approx_distinct_litigants_by_cause(spark: SparkSession, base_dir: str) -> Da
     """Estimated distinct party names per cause (HyperLogLog++, 1% error)."""
     rows = _party_entries(Inputs(spark, base_dir)).where(F.col("cause").isNotNull())
     return rows.groupBy("cause").agg(F.approx_count_distinct("name", 0.01).alias("n_names_approx"))
+
+
+def misspelt_organisation_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of organisation names one character apart, with the number of judgments of each."""
+    rows = _party_entries(Inputs(spark, base_dir)).where(F.col("party_type") != R.PARTY_TYPE_PERSON)
+    names = stored(rows.groupBy("name").agg(F.count_distinct("doc_id").alias("n_cases")), "organisations")
+    pairs = one_edit_pairs(names.select("name"))
+    a = names.select(F.col("name").alias("name_a"), F.col("n_cases").alias("n_cases_a"))
+    b = names.select(F.col("name").alias("name_b"), F.col("n_cases").alias("n_cases_b"))
+    return pairs.join(a, "name_a").join(b, "name_b").select("name_a", "name_b", "n_cases_a", "n_cases_b")
+
+
+def distinct_litigants_by_period(spark: SparkSession, base_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """Estimated number of different party names in every period of crawl months.
+
+    The names of each crawl day are kept as a small summary in ``sketch_dir``,
+    and every period is answered from the summaries alone.
+    """
+    path = sketch_dir or fresh_path(spark, "litigant_sketches")
+    day = crawl_date(F.col("source_file")).alias("crawl_date")
+    names = _case_parties(Inputs(spark, base_dir)).select(day, F.explode_outer("parties.name").alias("name"))
+    add_daily_sketches(names, path, "crawl_date", "name")
+    return distinct_by_period(spark, path).withColumnRenamed("n_distinct", "n_names_approx")
