@@ -249,17 +249,19 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
 
     # First every document against the most central one that offers the same signature.  The source of a
     # group of copies has few signatures to itself, so it offers the most.
-    central = F.struct((-F.size("signatures")).alias("offered"), F.col("id").alias("a"))
-    offers = profiles.select("id", central.alias("central"), F.explode("signatures").alias("signature"))
-    heads = offers.groupBy("signature").agg(F.min("central").alias("head")).select("signature", "head.a")
-    pairs = offers.join(heads, "signature").where("id != a").select("a", F.col("id").alias("b")).distinct()
+    central = F.struct((-F.size("signatures")).alias("offered"), F.col("id").alias("a"), F.col("n").alias("na"))
+    offers = profiles.select("id", "n", central.alias("central"), F.explode("signatures").alias("signature"))
+    heads = offers.groupBy("signature").agg(F.min("central").alias("head"), F.count(F.lit(1)).alias("offers"))
+    shared = stored(offers.drop("central").join(heads.where("offers > 1").select("signature", "head.a", "head.na"), "signature"),
+                    "shared")  # most signatures have one offer, and so no partner
+    pairs = (shared.where((F.col("id") != F.col("a"))
+                          & (100 * F.least("n", "na") >= percent * F.greatest("n", "na")))
+             .select("a", F.col("id").alias("b")).distinct())
     copies = profiles.where("same_as is not null").select(F.col("same_as").alias("a"), F.col("id").alias("b"))
     links = verified(pairs).unionByName(copies)
     groups = _grouped(profiles, links)
     # Then, where a signature still spans several groups, all pairs across them.
-    members = profiles.where("grams is not null").join(groups, profiles["id"] == groups["node"]).select(
-        "id", "n", "component", "signatures")
-    spread = members.select(F.explode("signatures").alias("signature"), "id", "n", "component")
+    spread = shared.join(groups, shared["id"] == groups["node"]).select("signature", "id", "n", "component")
     open_ = (spread.groupBy("signature")
              .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("offers"))
              .where("lo < hi").select("signature", "offers"))

@@ -3,8 +3,8 @@
 Every task sketches the keys of its documents as counters addressed by the
 key's leading bits.  A sketch is mostly zeros, so it is stored as the sorted
 addresses of its non-zero counters, a byte or two each.  Merged sketches give
-counts that can only be too high.  Addresses counted twice or more are folded
-into one bitmap of fixed size, which tasks of a later pass hold in memory.
+counts that can only be too high.  Addresses counted twice or more go into one
+Bloom filter of fixed size, which tasks of a later pass hold in memory.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from judicata.llm.words import mix
+
 U = np.uint64
-FILTER_BITS = 28          # 32 MB; a fuller bitmap lets more keys pass, and loses none
+FILTER_BITS = 28          # 32 MB; a fuller filter lets more keys pass, and loses none
 KEYS_PER_SKETCH = 1 << 22
 SLICE_BYTES = 1 << 26     # text behind one slice of the merged sketch
 
@@ -63,29 +65,39 @@ def _sketch(keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], slice_bits:
     return run
 
 
+def _places(address: np.ndarray, slice_bits: int, filter_bits: int) -> list[np.ndarray]:
+    """The filter's three bits for each address, all in the part of the filter that belongs to the address's slice."""
+    inner = filter_bits - slice_bits
+    part, h = (address >> U(32)) << U(inner), mix(address)
+    return [(part | (x & U((1 << inner) - 1))).astype(np.int64) for x in (h, h >> U(32), mix(h))]
+
+
 def _merge(slice_bits: int, filter_bits: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         cells = np.sort(np.concatenate([_unpack(x.as_py()) for x in table.column("cells")]))
         repeated = cells[1:][cells[1:] == cells[:-1]]
         address = (U(key[0].as_py()) << U(32)) | repeated.astype(U)
-        place = np.unique(address >> U(32 + slice_bits - filter_bits)).astype(np.int64)
-        first = int(place[0]) >> 3 if len(place) else 0
-        bitmap = np.zeros(((int(place[-1]) >> 3) - first + 1) if len(place) else 0, np.uint8)
-        np.bitwise_or.at(bitmap, (place >> 3) - first, np.uint8(1) << (place & 7).astype(np.uint8))
-        return pa.table({"first": [first], "bits": pa.array([zlib.compress(bitmap.tobytes(), 1)], pa.binary())})
+        inner = filter_bits - slice_bits
+        first = key[0].as_py() << inner
+        bits = np.zeros(1 << inner, bool)
+        for place in _places(address, slice_bits, filter_bits):
+            bits[place - first] = True
+        raw = zlib.compress(np.packbits(bits, bitorder="little").tobytes(), 1)
+        return pa.table({"first": [first >> 3], "bits": pa.array([raw], pa.binary())})
     return run
 
 
 class Repeated:
-    """The bitmap on the executors; ``seen(keys)`` is true for every repeated key and for few others."""
+    """The filter on the executors; ``seen(keys)`` is true for every repeated key and for few others."""
 
-    def __init__(self, shared, bits: int):
-        self.shared, self.bits = shared, bits
+    def __init__(self, shared, slice_bits: int, filter_bits: int):
+        self.shared, self.slice_bits, self.filter_bits = shared, slice_bits, filter_bits
 
     def seen(self, keys: np.ndarray) -> np.ndarray:
-        place = (keys >> U(64 - self.bits)).astype(np.int64)
-        held = np.frombuffer(self.shared.value, np.uint8)
-        return (held[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+        held, out = np.frombuffer(self.shared.value, np.uint8), np.ones(len(keys), bool)
+        for place in _places(keys >> U(32 - self.slice_bits), self.slice_bits, self.filter_bits):
+            out &= (held[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+        return out
 
 
 def repeated_keys(texts: DataFrame, text_col: str, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
@@ -99,7 +111,7 @@ def repeated_keys(texts: DataFrame, text_col: str, keys: Callable[[pa.RecordBatc
     sketches = texts.mapInArrow(_sketch(keys, slice_bits), "slice long, cells binary")
     merged = (sketches.groupBy("slice").applyInArrow(_merge(slice_bits, filter_bits), "first long, bits binary"))
     bitmap = np.zeros(1 << (filter_bits - 3), np.uint8)
-    for row in merged.collect():  # together one bitmap of fixed size
+    for row in merged.collect():  # together one filter of fixed size
         part = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
         bitmap[row["first"]:row["first"] + len(part)] |= part
-    return Repeated(texts.sparkSession.sparkContext.broadcast(bitmap.tobytes()), filter_bits)
+    return Repeated(texts.sparkSession.sparkContext.broadcast(bitmap.tobytes()), slice_bits, filter_bits)
