@@ -3,10 +3,10 @@
 Both tokenizers cut a text into tokens whose bytes, joined, are the text.
 Wherever a token of either ends at the same byte, a group of tokens ends, and
 every token of a group is linked with every token of the other side in it.
-Within a word, the cumulative ends of both sides are keys of two dictionaries
-that lead to token numbers, and the keys they share, in order, slice both id
-lists.  Tokens never run across a blank that follows a word, so each distinct
-word is aligned once and texts are put together from words.
+The cumulative ends of both sides are keys of two dictionaries that lead to
+token numbers, and the keys they share, in order, slice both id lists.  Tokens
+never run across a blank that follows a word, so each distinct word is aligned
+once and texts are put together from words.
 
 How many texts hold an id pair linked says how usual the link is.  The counts
 of the most frequent pairs go to every task; the few remaining links are
@@ -37,15 +37,12 @@ from judicata.sources.tables import read_table
 FREQUENT_PAIRS = 1 << 20  # pairs whose counts every task gets, 13 MB in all
 
 
-def align(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Groups of ids between the byte offsets at which a token of both sides ends."""
-    a_at = {end: i for i, end in enumerate(a_ends, 1)}
-    b_at = {end: i for i, end in enumerate(b_ends, 1)}
-    groups, i, j = [], 0, 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        groups.append((a[i:a_at[end]], b[j:b_at[end]]))
-        i, j = a_at[end], b_at[end]
-    return groups
+def align(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of either side lie before each offset at which a token of both sides ends, the start included."""
+    a_at = dict(zip([0, *a_ends], range(len(a_ends) + 1)))
+    b_at = dict(zip([0, *b_ends], range(len(b_ends) + 1)))
+    shared = sorted(a_at.keys() & b_at.keys())
+    return np.array([a_at[end] for end in shared]), np.array([b_at[end] for end in shared])
 
 
 class _Words:
@@ -54,15 +51,17 @@ class _Words:
     def __init__(self, tokenizer_json: str, model: bytes):
         import sentencepiece
 
-        self.encode_a = PieceIds(tokenizer_json).encoding.encode_ordinary
-        self.bytes_a = PieceIds(tokenizer_json).encoding.decode_single_token_bytes
+        encoding = PieceIds(tokenizer_json).encoding
+        self.encode_a = encoding.encode_ordinary
+        self.bytes_a = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)].__getitem__
         b = self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size_b = b.get_piece_size()
-        self.bytes_b = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i)
-                        else b.id_to_piece(i).replace(WORD_START, " ").encode() for i in range(self.size_b)]
+        bytes_b = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i)
+                   else b.id_to_piece(i).replace(WORD_START, " ").encode() for i in range(self.size_b)]
+        self.bytes_b = bytes_b.__getitem__
         self.blank = b.piece_to_id(WORD_START)
         # A piece with a blank inside could join two words.
-        self.apart = not any(b" " in p.lstrip(b" ") for p in self.bytes_b)
+        self.apart = not any(b" " in p.lstrip(b" ") for p in bytes_b)
         self.table = W.WordTable(self._compute, self._reset, 1 << 18)
         self._reset()
 
@@ -72,29 +71,44 @@ class _Words:
         self.links, self.edge = np.zeros(1 << 14, np.int64), np.zeros((1 << 12) + 1, np.int64)
 
     def _compute(self, new: list[bytes]) -> np.ndarray:
-        first = len(self.groups)
-        counts, links, sizes = [], [], []
-        for word in new:
-            text = word.decode()
-            a, b = self.encode_a(text), self.b.encode(text[1:]) or [self.blank]
-            parts_a, parts_b = [self.bytes_a(i) for i in a], [self.bytes_b[i] for i in b]
-            groups, before = [], len(links)
-            differs = b"".join(parts_a) != word or b"".join(parts_b) != word
-            if not differs:
-                groups = align(a, b, list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
-                links += [x * self.size_b + y for left, right in groups for x in left for y in right]
-            self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-            counts.append((len(a), len(b), len(groups), differs))
-            sizes.append(len(links) - before)
+        """Align words that follow each other in one text; a word's end is an end of both sides."""
+        texts = [word.decode() for word in new]
+        a = [self.encode_a(text) for text in texts]
+        b = [ids or [self.blank] for ids in self.b.encode([text[1:] for text in texts], num_threads=1)]
+        differs = np.array([b"".join(map(self.bytes_a, x)) != word or b"".join(map(self.bytes_b, y)) != word
+                            for word, x, y in zip(new, a, b)])
+        for i in np.flatnonzero(differs).tolist():
+            a[i], b[i] = [], []
+        ids_a, ids_b = ([i for ids in side for i in ids] for side in (a, b))
+        cut_a, cut_b = align(list(accumulate(map(len, map(self.bytes_a, ids_a)))),
+                             list(accumulate(map(len, map(self.bytes_b, ids_b)))))
+        n_a, n_b = (np.array([len(ids) for ids in side]) for side in (a, b))
+        edge = np.searchsorted(cut_a, np.concatenate([[0], np.cumsum(n_a)]))  # of each word's groups
+
+        # All pairs within each group.
+        left, right = np.diff(cut_a), np.diff(cut_b)
+        links = np.concatenate([[0], np.cumsum(left * right)])
+        of = np.repeat(np.arange(len(left)), left * right)
+        pair = np.arange(links[-1]) - links[of]
+        keys = (np.array(ids_a, np.int64)[cut_a[of] + pair // right[of]] * self.size_b
+                + np.array(ids_b, np.int64)[cut_b[of] + pair % right[of]])
+
+        names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
+        ends_a, ends_b = cut_a.tolist(), cut_b.tolist()
+        named = [f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}"
+                 for i, j, k, m in zip(ends_a, ends_a[1:], ends_b, ends_b[1:])]
+        bounds, first = edge.tolist(), len(self.groups)
+        self.groups += [";".join(named[i:j]) for i, j in zip(bounds, bounds[1:])]
+
         last = len(self.groups)
         while len(self.counts) < last:
             self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
             self.edge = np.concatenate([self.edge, np.zeros(len(self.edge) - 1, np.int64)])
-        self.counts[first:last] = counts
-        self.edge[first + 1:last + 1] = self.edge[first] + np.cumsum(sizes)
+        self.counts[first:last] = np.stack([n_a, n_b, np.diff(edge), differs], axis=1)
+        self.edge[first + 1:last + 1] = self.edge[first] + links[edge[1:]]
         while len(self.links) < self.edge[last]:
             self.links = np.concatenate([self.links, np.zeros_like(self.links)])
-        self.links[self.edge[first]:self.edge[last]] = links
+        self.links[self.edge[first]:self.edge[last]] = keys
         return np.arange(first, last)
 
     def __call__(self, s: W.Slice) -> Iterator[tuple[list[int], str, np.ndarray, np.ndarray]]:
