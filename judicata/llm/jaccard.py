@@ -252,7 +252,10 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
     central = F.struct((-F.size("signatures")).alias("offered"), F.col("id").alias("a"))
     offers = profiles.select("id", central.alias("central"), F.explode("signatures").alias("signature"))
     heads = offers.groupBy("signature").agg(F.min("central").alias("head")).select("signature", "head.a")
-    pairs = offers.join(heads, "signature").where("id != a").select("a", F.col("id").alias("b")).distinct()
+    shared = (offers.join(heads, "signature").where("id != a").groupBy("a", F.col("id").alias("b"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    # Of these, only the one it shares most signatures with: one pair a document, however large its group.
+    pairs = shared.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b")
     copies = profiles.where("same_as is not null").select(F.col("same_as").alias("a"), F.col("id").alias("b"))
     links = verified(pairs).unionByName(copies)
     groups = _grouped(profiles, links)

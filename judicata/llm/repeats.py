@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 U = np.uint64
 FILTER_BITS = 28          # 32 MB; a fuller bitmap lets more keys pass, and loses none
-KEYS_PER_SKETCH = 1 << 22
+KEYS_PER_SKETCH = 1 << 21
 SLICE_BYTES = 1 << 26     # text behind one slice of the merged sketch
 
 
@@ -36,7 +36,10 @@ def _unpack(raw: bytes) -> np.ndarray:
 
 def _sketch(keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], slice_bits: int):
     def flush(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        address = np.sort(np.concatenate(held) >> U(32 - slice_bits))
+        address = np.concatenate(held)
+        held.clear()
+        address >>= U(32 - slice_bits)
+        address.sort()
         new = np.ones(len(address), bool)
         new[1:] = address[1:] != address[:-1]
         again = ~new
