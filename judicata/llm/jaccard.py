@@ -7,7 +7,9 @@ use the same segmentation (a *band*).  How many signatures a set must offer
 follows from how many differences a partner may have, and it offers the cheapest ones
 first: those that no other document has cost nothing.  Very small sets allow
 one difference at most; they use one segment and its one-deletion
-neighbourhood.  Every candidate pair is then verified on the sets themselves.
+neighbourhood.  Similar sets agree on all offered signatures but for as many
+as they differ in elements, so a pair that shares fewer is no candidate.
+Every candidate pair is then verified on the sets themselves.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from judicata.session import stored
 from judicata.sources.tables import read_table
 
 U = np.uint64
+FIRST = 8         # signatures by which a document looks for the centre of its group
 FEW = 32          # offers of one signature that are simply paired
 BLOCK_ROWS = 4096  # of a frequent signature, compared in one task
 EACH = 1 << 62  # a segment for every n-gram
@@ -79,14 +82,17 @@ class Bands:
         used = np.flatnonzero(np.bincount(segment, minlength=segments))
         return W.mix(total[used] + W.mix(used.astype(U) + tag))
 
-    def groups(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """(signatures, how many must be offered), for each segmentation that the set takes part in."""
+    def groups(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
+        """(signatures, how many must be offered, base), for each segmentation that the set takes part in.
+
+        Similar sets share at least the smaller of their bases less the elements in which they differ.
+        """
         size = len(grams)
         if size == 0:
             return
         if size <= self.small * self.q // self.p:
             whole = grams.sum(dtype=U)
-            yield W.mix(np.append(whole - grams, whole) if size > 1 else whole[None]), size + 1
+            yield W.mix(np.append(whole - grams, whole) if size > 1 else whole[None]), size + 1, 0
         if size <= self.small:
             return
         band = bisect_right(self.low, size) - 1
@@ -95,15 +101,16 @@ class Bands:
             takes.append((band - 1, self._differences(size, self.low[band] - 1)))
         for band, differences in takes:
             found = self._signatures(grams, band, -(-self.low[band + 1] // 2))
-            yield found, differences + 1
+            yield found, differences + 1, min(differences + 1, len(found))
             if len(found) <= differences:  # too few segments to be sure that one agrees
-                yield self._signatures(grams, band, EACH), differences + 1
+                each = self._signatures(grams, band, EACH)
+                yield each, differences + 1, min(differences + 1, len(each))
 
 
 def _all_signatures(bands: Bands, n: int):
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, grams in shingle_sets(batch.column(0), n):
-            for found, _ in bands.groups(grams):
+            for found, *_ in bands.groups(grams):
                 yield W.distinct(found)
     return keys
 
@@ -113,29 +120,35 @@ def _profiles(bands: Bands, repeated: Repeated, n: int):
         first: dict[tuple, int] = {}
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            size, same, offered, sets, parity = [], [], [], [], []
+            size, same, offered, bases, sets, parity, digest = [], [], [], [], [], [], []
             for i, grams in shingle_sets(batch.column(1), n):
                 size.append(len(grams))
                 # Two independent 64-bit sums stand for the whole set.
                 key = (int(grams.sum(dtype=U)), int(W.mix(grams).sum(dtype=U)), len(grams))
                 twin = first.setdefault(key, row + i) if len(grams) else row + i
-                keep = []
+                keep, base = [np.zeros(0, U)], [np.zeros(0, np.int32)]
                 if twin == row + i:
-                    for found, needed in bands.groups(grams):
+                    for found, needed, least in bands.groups(grams):
                         shared = repeated.seen(found)
                         left = needed - int((~shared).sum())  # the cheapest are those of this document alone
                         if left > 0:
                             keep.append(np.sort(found[shared])[:left])
-                keep = W.distinct(np.concatenate(keep)).view(np.int64) if keep else np.zeros(0, np.int64)
+                            base.append(np.full(len(keep[-1]), least, np.int32))
+                keep, base = np.concatenate(keep), np.concatenate(base)
+                order = np.argsort(keep)
+                keep = keep[order].view(np.int64)
                 same.append(None if twin == row + i else twin)
+                digest.append(b"".join(k.to_bytes(8, "little") for k in key) if len(keep) else None)
                 offered.append(keep)
+                bases.append(base[order])
                 sets.append(grams.tobytes() if len(keep) else None)
                 parity.append(_parity(grams) if len(keep) else None)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(size))), batch.column(0), pa.array(size, pa.int64()),
-                 pa.array(same, pa.int64()), pa.array(offered, pa.list_(pa.int64())), pa.array(sets, pa.binary()),
-                 pa.array(parity, pa.binary())],
-                ["row", "id", "n", "same_as", "signatures", "grams", "parity"])
+                 pa.array(same, pa.int64()), pa.array(offered, pa.list_(pa.int64())),
+                 pa.array(bases, pa.list_(pa.int32())), pa.array(sets, pa.binary()), pa.array(parity, pa.binary()),
+                 pa.array(digest, pa.binary())],
+                ["row", "id", "n", "same_as", "signatures", "bases", "grams", "parity", "digest"])
             row += len(size)
     return run
 
@@ -230,7 +243,8 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
     repeated = repeated_keys(source.select("text"), "text", _all_signatures(bands, n))
     profiles = stored(source.mapInArrow(
         _profiles(bands, repeated, n),
-        f"row long, id {id_type}, n long, same_as long, signatures array<long>, grams binary, parity binary"), "profiles")
+        f"row long, id {id_type}, n long, same_as long, signatures array<long>, bases array<int>, grams binary, "
+        "parity binary, digest binary"), "profiles")
     names = profiles.select("row", "id", "n")
     profiles = profiles.drop("id").withColumnRenamed("row", "id")  # from here on, rows stand for documents
     sets = profiles.where(F.col("grams").isNotNull()).select("id", "n", "grams", "parity")
@@ -247,31 +261,42 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
         x, y = sides(sets.join(asked, "id", "left_semi"), "grams")
         return stored(likely.join(x, "a").join(y, "b").where(verify("x", "y")).select("a", "b"), "links")
 
+    # Equal sets link without a comparison, and only the first of them takes part in the search.
+    digests = profiles.where("digest is not null").select("id", "digest")
+    equal = digests.groupBy("digest").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
+    copies = stored(digests.join(equal, "digest").where("id != a").select("a", F.col("id").alias("b")), "copies")
     # First every document against the most central one that offers the same signature.  The source of a
-    # group of copies has few signatures to itself, so it offers the most.
+    # group of copies has few signatures to itself, so it offers the most.  A few signatures will do here,
+    # since whatever they miss is found below.
     central = F.struct((-F.size("signatures")).alias("offered"), F.col("id").alias("a"))
-    offers = profiles.select("id", central.alias("central"), F.explode("signatures").alias("signature"))
+    offers = profiles.select("id", central.alias("central"), F.explode(F.slice("signatures", 1, FIRST)).alias("signature"))
     heads = offers.groupBy("signature").agg(F.min("central").alias("head")).select("signature", "head.a")
     shared = (offers.join(heads, "signature").where("id != a").groupBy("a", F.col("id").alias("b"))
               .agg(F.count(F.lit(1)).alias("n")))
     # Of these, only the one it shares most signatures with: one pair a document, however large its group.
     pairs = shared.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b")
-    copies = profiles.where("same_as is not null").select(F.col("same_as").alias("a"), F.col("id").alias("b"))
-    links = verified(pairs).unionByName(copies)
+    nearby = profiles.where("same_as is not null").select(F.col("same_as").alias("a"), F.col("id").alias("b"))
+    links = verified(pairs.join(copies, "b", "left_anti").select("a", "b")).unionByName(copies).unionByName(nearby)
     groups = _grouped(profiles, links)
     # Then, where a signature still spans several groups, all pairs across them.
-    members = profiles.where("grams is not null").join(groups, profiles["id"] == groups["node"]).select(
-        "id", "n", "component", "signatures")
-    spread = members.select(F.explode("signatures").alias("signature"), "id", "n", "component")
+    firsts = groups.join(copies, groups["node"] == copies["b"], "left_anti")
+    members = profiles.where("grams is not null").join(firsts, profiles["id"] == firsts["node"]).select(
+        "id", "n", "component", F.explode(F.arrays_zip("signatures", "bases")).alias("offer"))
+    spread = members.select("offer.signatures", "offer.bases", "id", "n", "component").toDF(
+        "signature", "base", "id", "n", "component")
     open_ = (spread.groupBy("signature")
              .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("offers"))
              .where("lo < hi").select("signature", "offers"))
     rest = stored(spread.join(open_, "signature"), "offers")
     few = rest.where(F.col("offers") <= FEW)
-    x = few.select("signature", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    y = few.select("signature", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    x, y = (few.select("signature", F.col("id").alias(side), F.col("n").alias("n" + side),
+                       F.col("component").alias("c" + side), F.col("base").alias("base_" + side)) for side in "ab")
+    # Pairs that also share a frequent signature may miss the count here; they are found by that one.
+    differ = F.floor((100 - percent) * (F.col("na") + F.col("nb")) / (100 + percent))
     across = (x.join(y, "signature").where((F.col("ca") < F.col("cb"))
                                           & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
+              .groupBy("a", "b", "na", "nb", F.least("base_a", "base_b").alias("base"))
+              .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= F.col("base") - differ)
               .select("a", "b"))
     # A frequent signature is dealt out in blocks, and every pair of its blocks is compared in some task.
     parts = F.ceil(F.col("offers") / BLOCK_ROWS).cast("int")

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from judicata.llm.worker import release
+
 U = np.uint64
 FILTER_BITS = 28          # 32 MB; a fuller bitmap lets more keys pass, and loses none
 KEYS_PER_SKETCH = 1 << 21
@@ -53,6 +55,7 @@ def _sketch(keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], slice_bits:
                                           pa.array([r[1] for r in rows], pa.binary())], ["slice", "cells"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         held, size = [], 0
         for batch in batches:
             for found in keys(batch):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+import pyarrow as pa
+
 T = TypeVar("T")
 _held: dict[Hashable, object] = {}
 
@@ -19,3 +21,9 @@ def held(key: Hashable, build: Callable[[], T]) -> T:
         _held.clear()
         _held[key] = build()
     return _held[key]
+
+
+def release() -> None:
+    """Forget what is held and hand unused Arrow memory back; for tasks that need room and hold nothing."""
+    _held.clear()
+    pa.default_memory_pool().release_unused()

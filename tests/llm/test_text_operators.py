@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -108,8 +109,19 @@ def test_similar_sets_share_an_offered_signature(common, left, right, seed):
     if 100 * common < 75 * len(x):
         return
     bands = jaccard.Bands(75)
-    a_groups, b_groups = ([set(np.sort(s)[:k].tolist()) for s, k in bands.groups(v)] for v in (a, b))
-    assert set().union(*a_groups) & set().union(*b_groups)
+    every = [set(np.concatenate([k for k, *_ in bands.groups(v)]).tolist()) for v in (a, b)]
+
+    def offers(v):  # signatures of one set alone come first and are not offered, unless the filter lets them pass
+        out = {}
+        for found, needed, base in bands.groups(v):
+            passes = [k for k in sorted(found.tolist()) if k in every[0] & every[1] or k % 3 == 0]
+            out |= dict.fromkeys(passes[:max(0, needed - len(found) + len(passes))], base)
+        return out
+
+    a_offers, b_offers = offers(a), offers(b)
+    shared = Counter(min(a_offers[k], b_offers[k]) for k in a_offers.keys() & b_offers.keys())
+    differ = 25 * (len(a) + len(b)) // 175
+    assert any(count >= base - differ for base, count in shared.items())
 
 
 def test_repeated_passages(docs, by_id):
