@@ -280,9 +280,10 @@ def similar_groups(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str =
     groups = _grouped(profiles, links)
     # Then, where a signature still spans several groups, all pairs across them.
     firsts = groups.join(copies, groups["node"] == copies["b"], "left_anti")
-    members = profiles.where("grams is not null").join(firsts, profiles["id"] == firsts["node"]).select(
-        "id", "n", "component", F.explode(F.arrays_zip("signatures", "bases")).alias("offer"))
-    spread = members.select("offer.signatures", "offer.bases", "id", "n", "component").toDF(
+    members = stored(profiles.where("grams is not null").join(firsts, profiles["id"] == firsts["node"]).select(
+        "id", "n", "component", "signatures", "bases"), "members")  # read twice, moved once
+    offer = F.explode(F.arrays_zip("signatures", "bases")).alias("offer")
+    spread = members.select("id", "n", "component", offer).select("offer.signatures", "offer.bases", "id", "n", "component").toDF(
         "signature", "base", "id", "n", "component")
     open_ = (spread.groupBy("signature")
              .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("offers"))
