@@ -82,6 +82,9 @@ MIDDOT = "·"
 
 # Bracketed asides: '(' or '（' to the nearest ')' or '）'; widths may mix.
 ROUND_ASIDE_RE = "[(（][^)）]*[)）]"
+# White space inside titles: ASCII, no-break and ideographic.
+TITLE_SPACE_RE = "[ \\t\\n\\x0B\\f\\r\\u00A0\\u3000]"
+
 # Counsel profile: the round asides, then ASCII white space and backslashes.
 COUNSEL_SPACING_RE = "[ \\t\\n\\x0B\\f\\r\\\\]"
 # Officer profile: one left-to-right pass over these alternatives.

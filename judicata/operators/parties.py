@@ -185,6 +185,18 @@ def match_cause(phrases: DataFrame, taxonomy: DataFrame) -> DataFrame:
             .select(*cols, F.col("best.cause").alias("cause"), F.col("best.level").cast("int").alias("cause_level")))
 
 
+def causes_in_titles(titles: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """(doc_id, title_cause): the taxonomy name that each title contains, white space apart.
+
+    Of several, the deepest counts, then the longest, then the smallest.
+    """
+    phrase = F.regexp_replace("title", R.TITLE_SPACE_RE, "")
+    near = with_cause_candidates(titles.select("doc_id", phrase.alias("phrase")), taxonomy)
+    rank = F.struct(-F.col("cand_level"), -F.length("cand_cause"), F.col("cand_cause").alias("cause"))
+    best = F.min(F.when(F.contains("phrase", "cand_cause"), rank))
+    return near.groupBy("doc_id").agg(best.alias("best")).select("doc_id", F.col("best.cause").alias("title_cause"))
+
+
 # -------------------------------------------------------------------- P4 --
 
 def classify_party_rows(rows: DataFrame, surnames: DataFrame, companies: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from judicata.functions import rules as R
 from judicata.functions import text as T
 from judicata.functions.dates import crawl_date
+from judicata.operators import documents as D
+from judicata.operators import masking as MK
 from judicata.operators import parties as P
 from judicata.operators import versions as V
 from judicata.operators.sketches import add_daily_sketches, distinct_by_period
@@ -195,3 +197,32 @@ def distinct_litigants_by_period(spark: SparkSession, base_dir: str, sketch_dir:
     names = _case_parties(Inputs(spark, base_dir)).select(day, F.explode_outer("parties.name").alias("name"))
     add_daily_sketches(names, path, "crawl_date", "name")
     return distinct_by_period(spark, path).withColumnRenamed("n_distinct", "n_names_approx")
+
+
+def compare_causes_with_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each cause found in a text meets each cause named in the metadata title, and whether they agree.
+
+    They agree when one name contains the other, or when there is none on
+    either side.  Judgments without metadata are left out.
+    """
+    inp = Inputs(spark, base_dir)
+    titles = P.causes_in_titles(inp.metadata_upsert.select("doc_id", "title"), inp.taxonomy)
+    pairs = current_causes(inp).select("doc_id", "cause").join(titles, "doc_id")
+    a, b = F.col("title_cause"), F.col("cause")
+    agree = F.coalesce(F.contains(a, b) | F.contains(b, a), a.isNull() & b.isNull())
+    return (pairs.groupBy("title_cause", "cause").agg(F.count(F.lit(1)).alias("n_cases"))
+            .select("title_cause", "cause", "n_cases", agree.alias("agree")))
+
+
+def publish_masked_judgments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every current judgment's text with the names of its private individuals masked.
+
+    Only the surname stays of a name, wherever the name occurs in the text.
+    The texts are also written as lines doc_id|text to ``out_dir/text``.
+    """
+    inp = Inputs(spark, base_dir)
+    table, text = output_paths(spark, "masked_judgments", out_dir)
+    masks = MK.name_masks(current_case_parties(inp), inp.surnames)
+    out = SK.materialize(MK.mask_names(D.with_text(inp.judgments), masks), table)
+    SK.write_delimited(out, text, ["doc_id", "text"])
+    return out

@@ -25,6 +25,7 @@ from judicata.operators import versions as V
 from judicata.plans.inputs import Inputs
 
 KEY = ["source_file", "line_no"]
+LINE_RESULTS = ["cause", "cause_level", "parties", "fees", "lawyers", "panel"]
 
 
 def profile_lines(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame, companies: DataFrame) -> DataFrame:
@@ -61,16 +62,23 @@ def profile_lines(judgments: DataFrame, taxonomy: DataFrame, surnames: DataFrame
 
 def case_profile_frame(judgments: DataFrame, metadata_upsert: DataFrame,
                        taxonomy: DataFrame, surnames: DataFrame, companies: DataFrame) -> DataFrame:
-    lines = profile_lines(judgments, taxonomy, surnames, companies)
-    lines = V.current_rows(lines, ["cause", "cause_level", "parties", "fees", "lawyers", "panel"])
-    meta_cols = ["title", "court", "case_number", "year", "date", "trial_stage", "case_type", "doc_type"]
-    meta = metadata_upsert.select("doc_id", *meta_cols)
+    lines = V.current_rows(profile_lines(judgments, taxonomy, surnames, companies), LINE_RESULTS)
+    return with_metadata(lines, metadata_upsert).drop("refreshed_on")
+
+
+def with_metadata(lines: DataFrame, metadata_upsert: DataFrame) -> DataFrame:
+    """The profile of each document from its current line's results and its current metadata, if any.
+
+    ``refreshed_on`` is the later of the crawl dates of the two.
+    """
+    meta = metadata_upsert.select("doc_id", *V.METADATA_VALUES, F.col("source_file").alias("metadata_file"))
     return lines.join(meta, "doc_id", "left").select(
-        "doc_id", *KEY, *meta_cols, "cause", "cause_level", "parties",
+        "doc_id", *KEY, *V.METADATA_VALUES, "cause", "cause_level", "parties",
         "fees.claim_amount", "fees.acceptance_fee", "fees.burden_text", "fees.cost_text",
         "fees.payer_text", "fees.amount_rule",
         F.coalesce("lawyers", F.array().cast("array<struct<lawyer:string,firm:string,side:string>>")).alias("lawyers"),
-        F.coalesce("panel", F.array().cast(O.PANEL_TYPE)).alias("panel"))
+        F.coalesce("panel", F.array().cast(O.PANEL_TYPE)).alias("panel"),
+        F.greatest(crawl_date(F.col("source_file")), crawl_date(F.col("metadata_file"))).alias("refreshed_on"))
 
 
 def case_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ processed are not read again and no row is lost or written twice.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -222,27 +222,48 @@ def start_metadata_upsert(spark: SparkSession, landing_dir: str, table_root: str
     ``COMPACT_EVERY`` batches, all rows so far are merged into one table, so a reader
     never has more folders than that to merge.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = V.case_metadata_upsert(M.case_metadata(RD.read_case_metadata(batch)))
-        rows.write.mode("overwrite").parquet(os.path.join(table_root, f"batch-{batch_id}"))
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            merged = _merged_metadata(spark, table_root, batch_id - COMPACT_EVERY, batch_id)
-            merged.write.mode("overwrite").parquet(os.path.join(table_root, f"merged-{batch_id}"))
+    def build(batch: DataFrame) -> DataFrame:
+        return V.case_metadata_upsert(M.case_metadata(RD.read_case_metadata(batch)))
 
     stream = raw_line_stream(spark, landing_dir, max_files_per_trigger)
-    return _foreach(stream, merge, checkpoint_dir, available_now)
+    return _foreach(stream, keyed_batches(table_root, build, V.merge_upserts), checkpoint_dir, available_now)
 
 
-def _merged_metadata(spark: SparkSession, table_root: str, merged: int, last: int) -> DataFrame:
+def keyed_batches(table_root: str, build: Callable[[DataFrame], DataFrame],
+                  merge: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function keeping a keyed table: ``build`` gives a batch's rows, ``merge`` one row per key of many."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        build(batch).write.mode("overwrite").parquet(os.path.join(table_root, f"batch-{batch_id}"))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            merged = _merged(batch.sparkSession, table_root, merge, batch_id - COMPACT_EVERY, batch_id)
+            merged.write.mode("overwrite").parquet(os.path.join(table_root, f"merged-{batch_id}"))
+    return write
+
+
+def _merged(spark: SparkSession, table_root: str, merge: Callable[[DataFrame], DataFrame], merged: int,
+            last: int) -> DataFrame:
     """The table merged up to one batch (none if negative) with the batches after it."""
     parts = [f"merged-{merged}"] if merged >= 0 else []
     parts += [f"batch-{i}" for i in range(max(merged, -1) + 1, last + 1)]
-    return V.merge_upserts(spark.read.parquet(*[os.path.join(table_root, part) for part in parts]))
+    return merge(spark.read.parquet(*[os.path.join(table_root, part) for part in parts]))
+
+
+def keyed_version(spark: SparkSession, table_root: str, merge: Callable[[DataFrame], DataFrame],
+                  batch_id: int) -> DataFrame:
+    """A table kept by ``keyed_batches`` as of ``batch_id``."""
+    return _merged(spark, table_root, merge, (batch_id + 1) // COMPACT_EVERY * COMPACT_EVERY - 1, batch_id)
+
+
+def newest_batch(spark: SparkSession, table_root: str) -> int | None:
+    """The last batch that was written whole, None before the first."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(table_root, "batch-*", "_SUCCESS"))
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return max((int(f.getPath().getParent().getName().split("-")[-1]) for f in found), default=None)
 
 
 def metadata_upsert_version(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame:
     """The keyed metadata table as of ``batch_id``."""
-    return _merged_metadata(spark, table_root, (batch_id + 1) // COMPACT_EVERY * COMPACT_EVERY - 1, batch_id)
+    return keyed_version(spark, table_root, V.merge_upserts, batch_id)
 
 
 def run_to_end(queries) -> None:
