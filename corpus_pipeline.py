@@ -7,6 +7,9 @@ of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,24 @@ from judicata.llm.storage import free_name, own_columns
 from judicata.session import fresh_path
 from judicata.sources.tables import read_table
 
+# Whole texts are handed to Python workers in small batches: large ones take most of an executor's memory
+# outside the heap, and the longer the texts, the more of it.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+           "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Use ``BATCHES`` for the jobs inside, and put the session's own settings back afterwards."""
+    before = {key: spark.conf.get(key) for key in BATCHES}
+    try:
+        for key, value in BATCHES.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts, texts without letters, and those no language claims.
@@ -84,8 +105,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; the stored results lie in the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     root = fresh_path(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{root}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with small_batches(spark):
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{root}/{number}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
