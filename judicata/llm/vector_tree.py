@@ -15,13 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from judicata.llm.vectors import matrix, search_blocks, usable
 from judicata.sources.tables import read_table
 
 BLOCK_ROWS = 20_000  # vectors of a leaf searched together; larger leaves are split
+FOUND = "query_id long, vec_id long, score double"
 
 
 class Tree(NamedTuple):
@@ -133,17 +134,27 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     score is the cosine in double precision; ties go to the smaller id, and a
     row is no neighbour of itself.  The tree is learned on about ``sample`` vectors
     and calibrated with about ``trials`` exactly answered queries.  Vectors that are null, zero or hold null
-    or non-finite components take no part, nor do those whose length is not
-    the most frequent one.  A query with fewer than k candidates gets all of them.
+    or non-finite components take no part.  Vectors are compared with those of their own
+    length, and each length has a tree of its own.  A query with fewer than k candidates gets all of them.
     """
-    spark = vectors.sparkSession
     rows = usable(vectors, id_col, vector_col, is_query.alias("is_query"))
-    lengths = rows.groupBy(F.size("vector").alias("length")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("queries"))
-    common = lengths.orderBy(F.desc("n"), "length").first()
-    if common is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == common["length"])
+    length = F.size("vector")
+    large = (rows.groupBy(length.alias("length")).agg(F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("queries"))
+             .where(F.col("n") >= 2 * leaf_rows).collect())
+    # The tree of any other length would be a single leaf, so each is one block.
+    small = rows.where(~length.isin([r["length"] for r in large])).withColumn("block", length.cast("long"))
+    blocks = small.withColumn("query", F.lit(False)).unionByName(small.where("is_query").withColumn("query", F.lit(True)))
+    found = search_blocks(blocks, *_nearest(k), FOUND)
+    for r in large:
+        if r["queries"]:
+            found = found.unionByName(_through_tree(rows.where(length == r["length"]), r, k, recall, leaf_rows, sample, trials))
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _through_tree(rows: DataFrame, common: Row, k: int, recall: float, leaf_rows: int, sample: int,
+                  trials: int) -> DataFrame:
+    """Each query's nearest rows in every block it visits, for vectors of one length (``common``: length, n, queries)."""
+    spark = rows.sparkSession
     parts = 1 << 20
     draw = F.pmod(F.xxhash64("id"), F.lit(parts))
 
@@ -190,8 +201,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     schema = "block long, id long, vector array<double>"
     everything = (stored.mapInArrow(blocks, schema).withColumn("query", F.lit(False))
                   .unionByName(queries.mapInArrow(visiting, schema).withColumn("query", F.lit(True))))
-    found = search_blocks(everything, *_nearest(k), "query_id long, vec_id long, score double")
-    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+    return search_blocks(everything, *_nearest(k), FOUND)
 
 
 def _calibrated(stored: DataFrame, trials: pa.Table, tree: Tree, k: int, recall: float) -> int:

@@ -90,3 +90,20 @@ def test_few_and_no_vectors(table):
     none = table.where("vec_id < 0")
     assert vector_tree.nearest_neighbours(none, F.col("vec_id") == 0).count() == 0
     assert vector_graph.near_duplicates(none).count() == 0
+
+
+def test_neighbours_of_every_length(spark):
+    """Two lengths with trees of their own and a rare one; all get their nearest neighbours."""
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=(4, 4, 6, 6, 6)[i % 5] if i < 500 else 3)) for i in range(507)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>").repartition(3)
+    found = vector_tree.nearest_neighbours(df, F.col("vec_id") % 50 < 2, k=3, recall=1.0, leaf_rows=50).collect()
+    near: dict[int, set] = {}
+    for r in found:
+        near.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q, x in rows:
+        if q % 50 < 2:
+            cosine = {i: x @ y / np.linalg.norm(x) / np.linalg.norm(y) for i, y in rows if len(y) == len(x) and i != q}
+            hits += len(near.pop(q) & set(sorted(cosine, key=cosine.get)[-3:]))
+    assert not near and hits >= 0.9 * 3 * 22
