@@ -44,14 +44,23 @@ def _distinct(n: int):
 def _passing(repeated: Repeated, n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for s, doc, position, h in _windows(batch.column(1), n):
+            for s, doc, _, h in _windows(batch.column(1), n):
                 ok = repeated.seen(h)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(h[ok].view(np.int64)), batch.column(0).take(pa.array(doc[ok] + s.first)),
-                     pa.array(position[ok].astype(np.int32))], ["window", "id", "position"])
+                    [pa.array(h[ok].view(np.int64)), batch.column(0).take(pa.array(doc[ok] + s.first))], ["window", "id"])
     return run
 
 
+def _found(s: W.Slice, spans: W.Spans, unwanted: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+    """The first word's number of every window that its own document is to lose; ``doc``: whose each unwanted hash is."""
+    if not len(unwanted):
+        return np.zeros(0, np.int64)
+    at, h = W.ngrams(W.hashes(s.data, spans), spans.edge, n)
+    own = np.searchsorted(spans.edge, at, "right") - 1
+    tag = W.mix(np.arange(1, len(s.off), dtype=np.uint64))
+    return at[np.isin(h + tag[own], unwanted + tag[doc])]
+
+
 def _without(s: W.Slice, spans: W.Spans, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(bytes left, their number per document) after cutting each run of unwanted words from first to last letter."""
     first, last = ~keep, ~keep
@@ -70,13 +79,13 @@ def _without(s: W.Slice, spans: W.Spans, keep: np.ndarray) -> tuple[np.ndarray,
 def _cut(n: int, keep_space: bool):
     def run(text: pa.Array, removed: pa.Array) -> pa.Array:
         kept, n_words, n_removed = [], [], []
-        flat = removed.flatten().to_numpy(zero_copy_only=False)
+        flat = removed.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         size = removed.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         edge = np.concatenate([[0], np.cumsum(size)])
         for s in W.slices(text):
             spans = W.words(s)
             docs = np.arange(s.first, s.first + len(s.off) - 1)
-            at = flat[edge[docs[0]]:edge[docs[-1] + 1]] + np.repeat(spans.edge[:-1], size[docs])
+            at = _found(s, spans, flat[edge[docs[0]]:edge[docs[-1] + 1]], np.repeat(docs - s.first, size[docs]), n)
             covered = np.zeros(len(spans.start) + 1, np.int64)
             np.add.at(covered, at, 1)
             np.add.at(covered, at + n, -1)
@@ -119,20 +128,21 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, id_col: str = "do
     the texts as given.  The struct's text holds the kept words joined by one
     blank; with ``keep_space`` it is the given text without the removed
     passages, and all white space around them stays.  Documents shorter than a window, and null or empty texts, lose nothing; a null text counts as empty.
-    Rows that repeat an id share their removals.  All input columns stay.
+    Of rows that repeat an id, each loses the passages that it holds itself.  Without an id, a
+    document loses nothing.  All input columns stay.
     """
     from pyspark.sql.functions import arrow_udf
 
     repeated = repeated_keys(docs.select(text_col), text_col, _distinct(words))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    windows = source.mapInArrow(_passing(repeated, words), f"window long, id {id_type}, position int")
+    windows = source.mapInArrow(_passing(repeated, words), f"window long, id {id_type}")
     first = windows.groupBy("window").agg(F.min("id").alias("first"))
     removed = (windows.join(first, "window").where("id > first")
-               .groupBy(F.col("id").alias("__id")).agg(F.collect_set("position").alias("__removed")))
+               .groupBy(F.col("id").alias("__id")).agg(F.collect_set("window").alias("__removed")))
     schema = "text string, n_words long, n_removed long"
     cut = arrow_udf(_cut(words, keep_space), schema)
-    starts = F.coalesce(removed["__removed"], F.array().cast("array<int>"))
+    starts = F.coalesce(removed["__removed"], F.array().cast("array<long>"))
     return docs.join(removed, docs[id_col] == removed["__id"], "left").select(
         *[docs["`" + c.replace("`", "``") + "`"] for c in docs.columns], cut(docs[text_col], starts).alias(into))
 

@@ -401,3 +401,17 @@ def test_similar_groups_of_rows_without_or_with_one_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in jaccard.similar_groups(docs).collect())
     assert found == sorted([(0, 36, 7), (7, 36, 7), (9, 37, 7), (5, 36, 5), (5, 2, 5), (8, 36, 5), (0, 1, 0)])
+
+
+def test_passages_of_rows_with_one_id(spark):
+    """A long and a short text share an id: each loses its own passages, and no other document changes."""
+    from judicata.llm.passages import remove_repeated_passages
+
+    shared = " ".join(f"s{i}" for i in range(20))
+    own = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcd"]
+    rows = [(1, shared), (2, f"{own[0]} {shared}"), (2, "short text"), (2, f"{shared} {own[1]}"), (3, own[2]), (None, f"{shared} x"),
+            (4, own[3])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted((r.text, r.passages.text) for r in remove_repeated_passages(df).collect())
+    left = {rows[1][1]: own[0], rows[3][1]: own[1]}
+    assert found == sorted((t, left.get(t, t)) for _, t in rows)
