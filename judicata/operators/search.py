@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 BLOCK_DOCS = 2048
 BLOCK_CHARS = 1 << 21
 K1, B = 1.2, 0.75  # usual weights of term frequency and document length
+# A block is a row of several megabytes, and Spark reads a row group of up to 4,096 rows at once.
+GROUP_ROWS = {"parquet.block.row.count.limit": "4"}
 
 
 def terms(text: str) -> np.ndarray:
@@ -58,7 +60,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def write_index(docs: DataFrame, path: str) -> None:
     """Index (doc_id, text) under ``path``: the blocks, and how many documents hold each term."""
-    docs.select("doc_id", "text").mapInArrow(_blocks, BLOCK_TYPE).write.parquet(os.path.join(path, "blocks"))
+    docs.select("doc_id", "text").mapInArrow(_blocks, BLOCK_TYPE).write.options(**GROUP_ROWS).parquet(os.path.join(path, "blocks"))
     blocks = docs.sparkSession.read.parquet(os.path.join(path, "blocks"))
     counts = (blocks.select(F.explode(F.arrays_zip("terms", "df")).alias("t")).groupBy(F.col("t.terms").alias("term"))
               .agg(F.sum("t.df").alias("df")))

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,14 @@ def test_search_equals_a_full_scan(spark, tmp_path, monkeypatch):
         assert all(abs(s + w) < 2e-6 for (_, s), (w, _) in zip(got[q], want))
 
 
+def test_index_is_read_a_few_blocks_at_a_time(spark, tmp_path):
+    docs = spark.range(0, 10 * S.BLOCK_DOCS, 1, 1).selectExpr("cast(id as string) doc_id", "concat('借款', id) text")
+    S.write_index(docs, str(tmp_path / "index"))
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index" / "blocks").glob("*.parquet")]
+    rows = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(rows) == 10 and max(rows) <= 4
+
+
 def test_as_of_keeps_every_line(spark, odd_dir):
     lines = Inputs(spark, odd_dir).judgments
     found = metadata_reports.metadata_as_of_crawl(spark, odd_dir)
