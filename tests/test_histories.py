@@ -134,6 +134,14 @@ def test_names_one_character_apart(spark):
     assert len(got) == len(set(got)) and set(got) == {(a, b) for a, b in combinations(names, 2) if one_apart(a, b)}
 
 
+def test_one_edit_pairs_hold_no_table_of_all_keys(spark):
+    names = spark.createDataFrame([("甲甲乙",), ("甲乙",), ("甲甲甲乙",)], "name string")
+    pairs = one_edit_pairs(names)
+    assert {tuple(sorted(r)) for r in pairs.collect()} == {tuple(sorted(p)) for p in (("甲乙", "甲甲乙"), ("甲甲乙", "甲甲甲乙"))}
+    assert pairs.count() == 2
+    assert "Aggregate" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_distinct_counts_of_periods(spark, tmp_path):
     rng = random.Random(6)
     days = [dt.date(2019, m, d) for m in (1, 2, 4, 9) for d in (3, 17)]
