@@ -1,10 +1,10 @@
 """Find license statements in documents: full texts, notices and short names.
 
-Full license texts are found by the runs of words they share with a document.
-A text compresses well after a template that it resembles, so the candidates
-for one place are ranked by how much it shrinks after each of them, and those that tie
-are compared word by word.  Notices and short forms are found by the words
-that name a license, whatever customary words stand between these.
+A text compresses well after a template that it resembles, so the licenses for
+one place are ranked by how much it shrinks after the wordings of each of them,
+and a word by word comparison confirms the choice.  The places are found first:
+full license texts by the runs of words they share with a document, notices and
+short forms by words that may name a license, with customary words between these.
 """
 
 from __future__ import annotations
@@ -92,6 +92,8 @@ FILLER = {"a", "an", "and", "are", "as", "at", "available", "by", "code", "conte
           "this", "to", "under", "v", "version", "work"}
 LICENSING = {"available", "distributed", "licence", "licenced", "license", "licensed", "licenses", "released"}
 AFTER = {"bsd", "international", "licence", "licenced", "license", "licensed", "public", "universal"}
+# A notice may differ from a license's wording in these.
+CUSTOMARY = BETWEEN | FILLER | AFTER - {"bsd"}
 # A text that differs from a template in one of these is another license.
 TELLING = {"affero", "lesser", "noncommercial", "noderivatives", "sharealike"}
 RUN = 5          # words that a document and a full text share, for a first sign
@@ -103,6 +105,7 @@ TIE = 0.1        # templates whose reductions differ by less are compared word b
 
 _WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
 _BREAK = re.compile("\r\n|[\n\x0b\f\r\x85\u2028\u2029]")
+_DENIED = re.compile(r"(?i)(?:\b(?:not|never|cannot|no\s+longer)|n['\u2019]t)\s+\Z")
 
 
 @lru_cache(1 << 16)
@@ -128,7 +131,10 @@ def _matched(have: list[str], want: list[str]) -> list[difflib.Match]:
 
 def differences(text: str, template: str) -> tuple[list[str], list[str]]:
     """(template words missing from the text, words between its matched parts that the template lacks)."""
-    have, want = _words(text), _words(template)
+    return _differences(_words(text), _words(template))
+
+
+def _differences(have: list[str], want: list[str]) -> tuple[list[str], list[str]]:
     blocks = _matched(have, want)
     if not blocks:
         return want, have
@@ -161,15 +167,18 @@ class Scanner:
     def __init__(self, statements: dict[str, str], texts: dict[str, str]):
         import zstandard as zstd
 
-        def after(text: str) -> zstd.ZstdCompressor:
+        def after(text: str, level: int = 3) -> zstd.ZstdCompressor:
             data = zstd.ZstdCompressionDict(text.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT)
-            return zstd.ZstdCompressor(level=3, dict_data=data, write_content_size=False)
+            return zstd.ZstdCompressor(level=level, dict_data=data, write_content_size=False)
 
         self.alone = zstd.ZstdCompressor(level=3, write_content_size=False)
-        # Notices are compared with the customary sentence and the short forms, texts with the full text.
-        self.statements = {name: [(x, after(x)) for x in (text, f"License: {name}", name, *HEADERS.get(name, ()))]
-                           for name, text in statements.items()}
-        self.texts = {name: [(text, after(text))] for name, text in texts.items()}
+        # Notices are compared with the customary sentences and the short forms, texts with the full text.
+        self.statements = {name: [text, f"License: {name}", name, *HEADERS.get(name, ())] for name, text in statements.items()}
+        forms = {name: [x.lstrip("?") for x in NAMES[name].split("|")] for name in statements}
+        self.wordings = {name: [_words(x) for x in (*found, *forms[name])] for name, found in self.statements.items()}
+        # A notice is short: only a high level finds its short matches.
+        self.notices = {name: after("\n".join([*forms[name], *found[::-1]]), 19) for name, found in self.statements.items()}
+        self.texts = {name: (text, after(text)) for name, text in texts.items()}
         self.names: dict[str, list[tuple[list[str], str, bool]]] = {}
         for name in statements:
             for form in NAMES[name].split("|"):
@@ -186,21 +195,30 @@ class Scanner:
             for i, run in enumerate(runs):
                 if count[run] == 1:
                     self.runs.setdefault(run, []).append((name, i))
-        self.known: dict[tuple[str, str], tuple[float, list[str], list[str]]] = {}
+        self.known: dict[str, tuple[str, float, list[str], list[str]] | None] = {}
 
     def _reduction(self, text: str, after) -> float:
         data = text.encode()
         return 1 - len(after.compress(data)) / len(self.alone.compress(data))
 
-    def _compare(self, text: str, name: str, templates: dict) -> tuple[float, list[str], list[str]]:
-        key = (name, text)
-        if key not in self.known:
+    def notice(self, text: str) -> tuple[str, float, list[str], list[str]] | None:
+        """(license, reduction, missing, added) of a notice, or None if it has no license's wording.
+
+        The text is compressed after the wordings of every license.  Of those
+        that differ from it in customary words only, the best ranked is stated.
+        """
+        if text not in self.known:
             if len(self.known) >= 1_000:
                 self.known.clear()
-            found = [(*differences(text, template), after) for template, after in templates[name]]
-            missing, added, after = min(found, key=lambda x: len(x[0]) + len(x[1]))
-            self.known[key] = self._reduction(text, after), missing, added
-        return self.known[key]
+            self.known[text] = None
+            have = _words(text)
+            saved = {name: self._reduction(text, after) for name, after in self.notices.items()}
+            for name in sorted(saved, key=saved.get, reverse=True):
+                if any({w for side in _differences(have, want) for w in side} <= CUSTOMARY for want in self.wordings[name]):
+                    missing, added = min((differences(text, x) for x in self.statements[name]), key=lambda x: len(x[0]) + len(x[1]))
+                    self.known[text] = name, saved[name], missing, added
+                    break
+        return self.known[text]
 
     def _full(self, text: str, words: list[str], at: list[re.Match]) -> list[tuple[int, int, Statement]]:
         """(first word, word after the last, statement) of each full license text."""
@@ -224,13 +242,14 @@ class Scanner:
             rivals = [x for x in spans if 2 * (min(x[1], end) - max(x[0], first)) > min(x[1] - x[0], end - first)]
             first, end = min(x[0] for x in rivals), max(x[1] for x in rivals)
             whole = text[at[first].start():at[end - 1].end()]
-            saved = {name: self._reduction(whole, self.texts[name][0][1]) for _, _, name in rivals}
+            saved = {name: self._reduction(whole, self.texts[name][1]) for _, _, name in rivals}
             fit = []
             for a, b, name in rivals:
                 if saved[name] >= max(saved.values()) - TIE:
                     start, stop = at[a].start(), at[b - 1].end()
-                    reduction, missing, added = self._compare(text[start:stop], name, self.texts)
-                    template = self.texts[name][0][0]
+                    template, after = self.texts[name]
+                    reduction = self._reduction(text[start:stop], after)
+                    missing, added = differences(text[start:stop], template)
                     changed = len(missing) + len(added) + (end - first) - (b - a)
                     if (changed <= CHANGED * len(_words(template)) and not TELLING & {*missing, *added}
                             and not _other_clauses(text[start:stop], template)):
@@ -306,10 +325,13 @@ class Scanner:
             if not sure or ".org" in words[i] and i - told.get(name, -100) < 50 or any(
                     s.license == name and 0 <= a - end < 50 for a, _, s in full):
                 continue
-            told[name] = end
             start = at[first].start()
             stop = re.compile(r"[^\w\s]*").match(text, at[last - 1].end()).end()
-            out.append(Statement(start, stop, name, *self._compare(text[start:stop], name, self.statements)))
+            stated = None if first and not ends(first) and _DENIED.search(text, at[max(first - 2, 0)].start(), start) else (
+                self.notice(text[start:stop]))
+            if stated:
+                told[name] = end
+                out.append(Statement(start, stop, *stated))
         return sorted(out)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -313,6 +314,33 @@ def test_customary_notices_and_short_forms():
     assert not any(found_licenses(["He studied at MIT. License fees rose.", "Apache/2.0 (Unix)", "the GNU General Public License. 3 people"]))
 
 
+def tried_with_every_template(sentence: str) -> str | None:
+    """The license with a template whose words are all in the sentence, nothing between them; the best compressed one wins."""
+    def size(template: str) -> int:
+        packer = zlib.compressobj(9, wbits=-15, zdict=template.encode())
+        return len(packer.compress(sentence.encode()) + packer.flush())
+
+    templates = [(name, x) for name, text in licenses.TEMPLATES.items()
+                 for x in (text, text.split(" the ", 1)[-1], f"License: {name}", *licenses.HEADERS.get(name, ()))]
+    fit = [(size(x), name) for name, x in templates if licenses.differences(sentence, x) == ([], [])]
+    return min(fit)[1] if fit else None
+
+
+def test_notices_agree_with_every_template_on_every_sentence():
+    stated = [x for name, text in licenses.TEMPLATES.items() for x in (text, f"License: {name}.", *licenses.HEADERS.get(name, ()))]
+    sentences = [s for x in stated for s in (x, f"As a rule: {x}", x.upper(), "The museum opens at nine.", "They passed the license exam.")]
+    expected = [name for s in sentences if (name := tried_with_every_template(s))]
+    assert len(expected) == 3 * len(stated)
+    assert found_licenses(["\n".join(sentences)]) == [expected]
+
+
+def test_a_notice_saves_bytes_and_a_denied_one_is_none():
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.full_texts())
+    assert [s.license for s in scanner.scan("Licensed under the MIT license.") if s.reduction > 0.2] == ["MIT"]
+    assert found_licenses(["Not licensed under the MIT License.", "This isn't released under the MIT License.",
+                           "It is not. Released under the MIT License."]) == [[], [], ["MIT"]]
+
+
 def test_full_license_texts():
     texts = licenses.full_texts()
     assert found_licenses(list(texts.values())) == [[name] for name in texts]
