@@ -142,6 +142,8 @@ OFFICER_TITLE_RE = (
 OFFICER_SKIP_WORDS = ("独任", "批示")
 # Characters of which every title holds at least one.
 OFFICER_TITLE_CHARS_RE = "[员长理陪]"
+# Every title holds one of these, and whatever holds one of them holds a title.
+OFFICER_TITLE_STEMS = ("院长", "审判长", "审判员", "审理员", "助审员", "法官助理", "执行员", "书记员", "陪审", "陪判")
 
 # ---------------------------------------------------------------- lawyers --
 

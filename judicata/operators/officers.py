@@ -27,12 +27,13 @@ def officer_occurrences(sentences: Column) -> Column:
     candidates = F.filter(numbered, lambda x: x["s"].rlike(R.OFFICER_TITLE_CHARS_RE))
     per_sentence = F.transform(candidates, lambda x: F.struct(
         x["sentence_no"].alias("sentence_no"), T.officer_form(x["s"]).alias("o")))
-    per_sentence = F.filter(per_sentence, lambda x: ~T.contains_any(x["o"], R.OFFICER_SKIP_WORDS))
+    # Few candidates hold a title, and looking for its stem costs far less than cutting the sentence at titles.
+    per_sentence = F.filter(per_sentence, lambda x: T.contains_any(x["o"], R.OFFICER_TITLE_STEMS)
+                            & ~T.contains_any(x["o"], R.OFFICER_SKIP_WORDS))
     found = F.transform(per_sentence, lambda x: F.struct(
         x["sentence_no"].alias("sentence_no"),
         F.regexp_extract_all(x["o"], F.lit(R.OFFICER_TITLE_RE), 0).alias("titles"),
         F.split(x["o"], R.OFFICER_TITLE_RE, -1).alias("pieces")))
-    found = F.filter(found, lambda x: F.size(x["titles"]) > 0)
     pairs = F.transform(found, lambda x: F.transform(x["titles"], lambda t, j: F.struct(
         x["sentence_no"].alias("sentence_no"), j.cast("int").alias("pos"), t.alias("title"),
         F.regexp_replace(F.get(x["pieces"], j + 1), "^[:：]", "").alias("raw_name"))))

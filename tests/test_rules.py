@@ -6,11 +6,15 @@ tests.
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from judicata.functions import rules as R
 from judicata.operators import documents as D
 from judicata.operators import fees as FE
 from judicata.operators import lawyers as L
@@ -276,3 +280,8 @@ def test_carriage_return_endings(spark):
     assert [r.date for r in meta.collect()] == ["\r"]
     words = W.explode_words(lines_df(spark, ["a \r"])).orderBy("word_no").collect()
     assert [w.word for w in words] == ["a", "\r"]
+
+
+@given(st.text(alphabet="院长审判理员助法官执行书记人民代陪", max_size=12))
+def test_title_stems_tell_whether_a_text_holds_a_title(text):
+    assert any(stem in text for stem in R.OFFICER_TITLE_STEMS) == bool(re.search(R.OFFICER_TITLE_RE, text))
