@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from judicata.operators import versions as V
 from judicata.plans.profile import LINE_RESULTS, profile_lines, with_metadata
+from judicata.session import stored
 from judicata.sources import readers as RD
 from judicata.streaming import jobs as S
 
@@ -32,7 +33,8 @@ def start_profile_refresh(spark: SparkSession, judgment_dir: str, metadata_dir:
     before its judgment waits in the table.  A stopped job resumes from its
     checkpoint; a batch cut off half-way is written anew.
     """
-    dictionaries = [d.cache() for d in (taxonomy, surnames, companies)]
+    # Stored tables have a known size and few partitions; every batch joins them several times.
+    dictionaries = [stored(d, "dictionary") for d in (taxonomy, surnames, companies)]
 
     def extract(batch: DataFrame) -> DataFrame:
         return _newest_lines(profile_lines(RD.read_judgments(batch), *dictionaries))
