@@ -7,8 +7,9 @@ of ``documents``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,35 @@ BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
            "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with ``BATCHES`` set.
+
+    They stay set in the session, because most of the stage's work is done
+    when the caller stores its result; ``settings_kept`` puts the old ones back.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in BATCHES.items():
+            spark.conf.set(key, value)
+        return stage(spark, docs, sf_dir)
+    return run_stage
+
+
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Use ``BATCHES`` for the jobs inside, and put the session's own settings back afterwards."""
+def settings_kept(spark: SparkSession) -> Iterator[None]:
+    """Put the session's own batch sizes back afterwards."""
     before = {key: spark.conf.get(key) for key in BATCHES}
     try:
-        for key, value in BATCHES.items():
-            spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
 
 
+@in_small_batches
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts, texts without letters, and those no language claims.
 
@@ -52,6 +69,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.select(own_columns(docs))
 
 
+@in_small_batches
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies.
 
@@ -66,6 +84,7 @@ def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str)
             .dropDuplicates(["doc_id", name]).select(own_columns(docs)))
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document has; a document of which nothing is left goes.
 
@@ -78,6 +97,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select([new[c].alias(c) if c in new else old for c, old in zip(docs.columns, own_columns(docs))])
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as its source's weight asks for."""
     name = free_name(docs, "positions")
@@ -87,6 +107,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return placed.orderBy(name, "doc_id").select(own_columns(docs))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 2,048, in the order in which the documents are stored."""
     return packing.pack(docs, packing.read_tokenizer(), as_stored=True)
@@ -105,7 +126,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; the stored results lie in the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     root = fresh_path(spark, "corpus")
-    with small_batches(spark):
+    with settings_kept(spark):
         for number, (_, stage) in enumerate(STAGES):
             path = f"{root}/{number}"
             stage(spark, docs, sf_dir).write.parquet(path)

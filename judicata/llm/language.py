@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from judicata.llm import words as W
 from judicata.llm.word_pieces import WORD_START, read_pieces
-from judicata.llm.worker import held
+from judicata.llm.worker import held, release
 from judicata.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -136,6 +136,7 @@ def _short_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[n
 
 def _expected_pieces(model, languages: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         pieces, prob = model.value
         lattice, prob = _Lattice(pieces), _padded(prob)
         total = np.zeros(prob.shape)

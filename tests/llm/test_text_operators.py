@@ -443,3 +443,16 @@ def test_passages_of_rows_with_one_id(spark):
     found = sorted((r.text, r.passages.text) for r in remove_repeated_passages(df).collect())
     left = {rows[1][1]: own[0], rows[3][1]: own[1]}
     assert found == sorted((t, left.get(t, t)) for _, t in rows)
+
+
+def test_a_stage_alone_hands_texts_over_in_small_batches(spark):
+    import corpus_pipeline
+
+    before = {key: spark.conf.get(key) for key in corpus_pipeline.BATCHES}
+    df = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    with corpus_pipeline.settings_kept(spark):
+        for key in before:
+            spark.conf.unset(key)
+        assert corpus_pipeline.keep_languages(spark, df, "").count() == 1
+        assert {key: spark.conf.get(key) for key in before} == corpus_pipeline.BATCHES
+    assert {key: spark.conf.get(key) for key in before} == before
